@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field: a quoted run (with "" escapes) or an unquoted run without commas,
-# each preceded by the start of the line or a comma.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One field: a quoted run (with "" escapes) or an unquoted run without commas.
+# The line gets a leading comma so every field is preceded by one and no
+# match is empty (an empty match would make the scan skip a character).
+_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def strip_cr(line: Column) -> Column:
@@ -22,7 +23,7 @@ def strip_cr(line: Column) -> Column:
 
 def csv_fields(line: Column) -> Column:
     """array<string> of the line's fields, quotes removed, empty as null."""
-    raw = F.regexp_extract_all(strip_cr(line), F.lit(_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), strip_cr(line)), F.lit(_FIELD), 1)
 
     def unquote(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)

@@ -30,21 +30,28 @@ def parsed_current_pages(page_captures: DataFrame) -> DataFrame:
     return with_parsed_page(current_pages(page_captures))
 
 
-def json_verdict(ruleset: R.RuleSet = R.JSON_RULES):
-    """Column pair (remarks, expiry) over a roster row joined to a parsed JSON answer."""
+def json_verdict(ruleset: R.RuleSet = R.JSON_RULES, prefix: str = "", reconciled: bool = True):
+    """Column pair (remarks, expiry) over a roster row joined to a parsed JSON answer.
+
+    ``prefix`` names the answer columns (``capture_id``, ``unreadable``, ...)
+    when several answers sit in one row.
+    """
+    def a(name: str):
+        return F.col(prefix + name)
+
     key_ok = id_ok(F.col("nric")) & dob_ok(F.col("birth")) if ruleset.validate_keys else F.lit(True)
     allowed = allowed_types(F.col("type"), F.col("car_type"))
-    v = licence_verdict(F.col("licences"), allowed, ruleset, check_null_licence=True)
-    missing = F.col("capture_id").isNull() | F.col("unreadable")
+    v = licence_verdict(a("licences"), allowed, ruleset, check_null_licence=True)
+    missing = a("capture_id").isNull() | a("unreadable")
     remarks = (
         F.when(~key_ok, F.lit(R.INVALID_KEY))
         .when(missing, F.lit(R.ERROR))
-        .when(F.col("no_record"), F.lit(R.NO_RECORD))
-        .when(F.col("no_licences"), F.lit(R.NO_VL_RECORD))
+        .when(a("no_record"), F.lit(R.NO_RECORD))
+        .when(a("no_licences"), F.lit(R.NO_VL_RECORD))
         .otherwise(v["remarks"])
     )
-    expiry = F.when(key_ok & ~missing & ~F.col("no_record") & ~F.col("no_licences"), v["expiry"])
-    if ruleset.reconcile:
+    expiry = F.when(key_ok & ~missing & ~a("no_record") & ~a("no_licences"), v["expiry"])
+    if ruleset.reconcile and reconciled:
         remarks = reconcile(remarks, F.col("vl_expiry_date"), expiry)
     return remarks, expiry
 
@@ -62,19 +69,23 @@ def verify_json(drivers: DataFrame, api_captures: DataFrame) -> DataFrame:
     return check_json(drivers, parsed_current_responses(api_captures))
 
 
-def html_verdict(ruleset: R.RuleSet = R.HTML_RULES):
+def html_verdict(ruleset: R.RuleSet = R.HTML_RULES, prefix: str = ""):
+    """Column pair (remarks, expiry) over a roster row joined to a parsed page."""
+    def a(name: str):
+        return F.col(prefix + name)
+
     key_ok = id_ok(F.col("nric")) & dob_ok(F.col("birth"))
     allowed = allowed_types(F.col("type"), F.col("car_type"))
-    v = licence_verdict(F.col("licences"), allowed, ruleset, check_null_licence=False)
-    no_div = F.col("capture_id").isNull() | ~F.col("has_div")
+    v = licence_verdict(a("licences"), allowed, ruleset, check_null_licence=False)
+    no_div = a("capture_id").isNull() | ~a("has_div")
     remarks = (
         F.when(~key_ok, F.lit(R.INVALID_KEY))
         .when(no_div, F.lit(R.ERROR))
-        .when(F.col("no_record"), F.lit(R.NO_RECORD))
-        .when(~F.col("readable"), F.lit(R.UNREADABLE_TABLE))
+        .when(a("no_record"), F.lit(R.NO_RECORD))
+        .when(~a("readable"), F.lit(R.UNREADABLE_TABLE))
         .otherwise(v["remarks"])
     )
-    expiry = F.when(key_ok & ~no_div & ~F.col("no_record") & F.col("readable"), v["expiry"])
+    expiry = F.when(key_ok & ~no_div & ~a("no_record") & a("readable"), v["expiry"])
     return reconcile(remarks, F.col("vl_expiry_date"), expiry), expiry
 
 
@@ -109,3 +120,52 @@ def verify_preview(drivers: DataFrame, api_captures: DataFrame, n: int = R.PREVI
     keys = F.broadcast(head.select("nric", "birth").distinct())
     parsed = parsed_current_responses(api_captures.join(keys, ["nric", "birth"], "left_semi"))
     return check_json(head, parsed, R.PREVIEW_RULES, remark_col="remark")
+
+
+def _prefixed(df: DataFrame, prefix: str, keep: tuple[str, ...] = ("nric", "birth")) -> DataFrame:
+    return df.select(*[F.col(c) if c in keep else F.col(c).alias(prefix + c) for c in df.columns])
+
+
+def compare_json_html(drivers: DataFrame, api_captures: DataFrame, page_captures: DataFrame) -> DataFrame:
+    """Rows with both a JSON answer and a page whose verdicts differ in remarks or expiry.
+
+    Both answers are joined on the same key, so the roster is shuffled once
+    and the second join reuses the first one's partitioning.
+    """
+    j = _prefixed(parsed_current_responses(api_captures).select("nric", "birth", *_PARSED), "j_")
+    h = _prefixed(
+        parsed_current_pages(page_captures).select("nric", "birth", "capture_id", "has_div", "no_record", "readable", "licences"),
+        "h_",
+    )
+    joined = drivers.join(j, ["nric", "birth"], "inner").join(h, ["nric", "birth"], "inner")
+    j_remarks, j_expiry = json_verdict(R.JSON_RULES, prefix="j_")
+    h_remarks, h_expiry = html_verdict(R.HTML_RULES, prefix="h_")
+    out = joined.select(
+        "row_no",
+        j_remarks.alias("json_remarks"),
+        j_expiry.alias("json_expiry"),
+        h_remarks.alias("html_remarks"),
+        h_expiry.alias("html_expiry"),
+    )
+    same = F.col("json_remarks").eqNullSafe(F.col("html_remarks")) & F.col("json_expiry").eqNullSafe(F.col("html_expiry"))
+    return out.filter(~same)
+
+
+def strict_date(text: Column, fmt: str) -> Column:
+    """Date when ``text`` is exactly ``fmt`` and a real date, else null."""
+    d = F.try_to_date(text, fmt)
+    return F.when(F.date_format(d, fmt) == text, d)
+
+
+def latest_valid_expiry_by_date(drivers: DataFrame, api_captures: DataFrame, expiry_format: str = "yyyy-MM-dd") -> DataFrame:
+    """For rows reaching the Valid step: the string-maximum expiry and the latest real date in ``expiry_format``."""
+    answers = parsed_current_responses(api_captures).select("nric", "birth", *_PARSED)
+    joined = lookup(drivers, answers)
+    remarks, expiry = json_verdict(R.JSON_RULES, reconciled=False)
+    allowed = allowed_types(F.col("type"), F.col("car_type"))
+    valid = F.filter(
+        F.filter(F.col("licences"), lambda l: F.coalesce(F.array_contains(allowed, l["type"]), F.lit(False))),
+        lambda l: l["status"] == R.VALID,
+    )
+    latest = F.array_max(F.filter(F.transform(valid, lambda l: strict_date(l["expiryDate"], expiry_format)), lambda d: d.isNotNull()))
+    return joined.filter(remarks.isNull()).select("row_no", expiry.alias("expiry_string"), latest.alias("expiry_date"))
