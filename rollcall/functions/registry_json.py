@@ -13,14 +13,19 @@ absent member, a JSON null and a value of the wrong type stay distinct:
 
 Repeated member names resolve to the last one, which needs the session
 setting ``spark.sql.variant.allowDuplicateKeys=true`` (see ``enable_json``).
+
+``with_parsed_body`` applies the stages as separate projections so that each
+intermediate value (the parsed document, its members) is computed once per
+row rather than inlined into every expression that reads it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LICENCE_TYPE = "array<struct<type:string,status:string,expiryDate:string>>"
+PARSED_COLUMNS = ("unreadable", "no_record", "no_licences", "licences")
 _OBJ = "map<string,variant>"
 
 
@@ -29,50 +34,77 @@ def enable_json(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def _string_member(obj: Column, name: str) -> Column:
+def as_object(value: Column) -> Column:
+    """The members of a JSON object; null for any other JSON value."""
+    return F.try_variant_get(value, "$", _OBJ)
+
+
+def string_member(obj: Column, name: str) -> Column:
+    """Member ``name`` of an object when it is a JSON string, else null."""
     value = obj[name]
     return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
-def _licence(element: Column) -> Column:
-    obj = F.try_variant_get(element, "$", _OBJ)
-    return F.when(
-        obj.isNotNull(),
-        F.struct(
-            _string_member(obj, "type").alias("type"),
-            _string_member(obj, "status").alias("status"),
-            _string_member(obj, "expiryDate").alias("expiryDate"),
+def licence_list(elements: Column) -> Column:
+    """array<variant> of licence elements -> array of (type, status, expiryDate) structs."""
+    objects = F.transform(elements, as_object)
+    return F.transform(
+        objects,
+        lambda o: F.when(
+            o.isNotNull(),
+            F.struct(
+                string_member(o, "type").alias("type"),
+                string_member(o, "status").alias("status"),
+                string_member(o, "expiryDate").alias("expiryDate"),
+            ),
         ),
     )
 
 
-def parse_body(body: Column) -> Column:
-    """Struct of unreadable, no_record, no_licences and licences for one body."""
-    doc = F.try_variant_get(F.try_parse_json(body), "$", _OBJ)
-    status = doc["status"]
-    vl = doc["vlInfos"]
-    status_obj = F.try_variant_get(status, "$", _OBJ)
-    vl_array = F.try_variant_get(vl, "$", "array<variant>")
-    vl_object = F.when(vl_array.isNull(), F.try_variant_get(vl, "$", _OBJ))
-    vl_null = F.is_variant_null(vl)
-
+def with_parsed_body(df: DataFrame, body: str = "body") -> DataFrame:
+    """Adds unreadable, no_record, no_licences and licences from the JSON text in ``body``."""
+    enable_json(df.sparkSession)
+    cols = df.columns
+    s1 = df.withColumn("_doc", as_object(F.try_parse_json(F.col(body))))
+    s2 = s1.select(*cols, "_doc", F.col("_doc")["status"].alias("_status"), F.col("_doc")["vlInfos"].alias("_vl"))
+    s3 = s2.select(
+        *cols,
+        "_doc",
+        "_status",
+        "_vl",
+        as_object(F.col("_status")).alias("_status_obj"),
+        F.try_variant_get(F.col("_vl"), "$", "array<variant>").alias("_vl_array"),
+    )
+    s4 = s3.select(
+        *cols,
+        "_doc",
+        "_status",
+        "_status_obj",
+        "_vl",
+        "_vl_array",
+        F.is_variant_null(F.col("_vl")).alias("_vl_null"),
+        F.when(F.col("_vl_array").isNull(), as_object(F.col("_vl"))).alias("_vl_object"),
+        F.col("_status_obj")["statusCode"].alias("_code"),
+    )
+    vl, vl_array, vl_object = F.col("_vl"), F.col("_vl_array"), F.col("_vl_object")
     unreadable = (
-        doc.isNull()
-        | (status.isNotNull() & status_obj.isNull())
-        | (vl.isNotNull() & ~vl_null & vl_array.isNull() & F.coalesce(F.size(vl_object) != 0, F.lit(True)))
+        F.col("_doc").isNull()
+        | (F.col("_status").isNotNull() & F.col("_status_obj").isNull())
+        | (vl.isNotNull() & ~F.col("_vl_null") & vl_array.isNull() & F.coalesce(F.size(vl_object) != 0, F.lit(True)))
     )
-    code = status_obj["statusCode"]
+    code = F.col("_code")
     no_record = F.coalesce(
-        (F.schema_of_variant(code) != "STRING") & (F.try_variant_get(code, "$", "double") == 0),
-        F.lit(False),
+        (F.schema_of_variant(code) != "STRING") & (F.try_variant_get(code, "$", "double") == 0), F.lit(False)
+    )
+    no_licences = F.coalesce(
+        vl.isNull() | F.col("_vl_null") | (F.size(vl_array) == 0) | (F.size(vl_object) == 0), F.lit(False)
     )
-    no_licences = vl.isNull() | vl_null | (F.size(vl_array) == 0) | (F.size(vl_object) == 0)
-    licences = F.when(F.size(vl_array) > 0, F.transform(vl_array, _licence))
-
-    readable = ~unreadable
-    return F.struct(
-        unreadable.alias("unreadable"),
-        (readable & no_record).alias("no_record"),
-        (readable & F.coalesce(no_licences, F.lit(False))).alias("no_licences"),
-        F.when(readable, licences).cast(LICENCE_TYPE).alias("licences"),
+    s5 = s4.select(*cols, unreadable.alias("unreadable"), no_record.alias("_no_record"), no_licences.alias("_no_licences"), "_vl_array")
+    readable = ~F.col("unreadable")
+    return s5.select(
+        *cols,
+        "unreadable",
+        (readable & F.col("_no_record")).alias("no_record"),
+        (readable & F.col("_no_licences")).alias("no_licences"),
+        F.when(readable & (F.size("_vl_array") > 0), licence_list(F.col("_vl_array"))).cast(LICENCE_TYPE).alias("licences"),
     )

@@ -45,14 +45,14 @@ def first_held_status(eligible: Column, ruleset: R.RuleSet) -> Column:
     return F.get(F.filter(priority, lambda s: F.array_contains(held, s)), 0)
 
 
-def licence_verdict(licences: Column, allowed: Column, ruleset: R.RuleSet, check_null_licence: bool) -> Column:
+def licence_verdict(licences: Column, allowed: Column, eligible: Column, ruleset: R.RuleSet, check_null_licence: bool) -> Column:
     """(remarks, expiry) from a readable answer with at least one licence.
 
-    Steps: unknown category, a non-object licence (JSON only), nothing
-    eligible, any Valid (expiry = string maximum), first listed status, else
-    unknown status.
+    ``eligible`` is ``eligible_licences(licences, allowed)``, computed once
+    in an earlier projection. Steps: unknown category, a non-object licence
+    (JSON only), nothing eligible, any Valid (expiry = string maximum),
+    first listed status, else unknown status.
     """
-    eligible = eligible_licences(licences, allowed)
     has_valid = F.exists(eligible, lambda l: F.coalesce(l["status"] == R.VALID, F.lit(False)))
     status = first_held_status(eligible, ruleset)
     remark = F.when(allowed.isNull(), F.lit(R.INVALID_TYPE))

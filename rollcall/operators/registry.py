@@ -5,34 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.html_page import parse_page
-from rollcall.functions.registry_json import enable_json, parse_body
+from rollcall.functions.html_page import with_parsed_page
+from rollcall.functions.registry_json import with_parsed_body
 from rollcall.operators.captures import KEY
 
 
-def with_parsed_body(captures: DataFrame, body: str = "body") -> DataFrame:
-    """Adds unreadable, no_record, no_licences and licences from the JSON body."""
-    enable_json(captures.sparkSession)
-    parsed = parse_body(F.col(body))
-    return captures.withColumn("_p", parsed).select(
-        *captures.columns, *[F.col("_p")[c].alias(c) for c in ("unreadable", "no_record", "no_licences", "licences")]
-    )
-
-
 def parse_responses(api_captures: DataFrame) -> DataFrame:
     """One row per distinct capture_id with its readability flags and licence list."""
     distinct = api_captures.select("capture_id", "body").dropDuplicates(["capture_id"])
     return with_parsed_body(distinct).drop("body")
 
 
-def with_parsed_page(pages: DataFrame, html: str = "html") -> DataFrame:
-    """Adds has_div, no_record, readable and licences from the page HTML."""
-    parsed = parse_page(F.col(html))
-    return pages.withColumn("_p", parsed).select(
-        *pages.columns, *[F.col("_p")[c].alias(c) for c in ("has_div", "no_record", "readable", "licences")]
-    )
-
-
 def extract_html_tables(page_captures: DataFrame) -> DataFrame:
     """One row per distinct capture_id with the results area's flags and licence list."""
     distinct = page_captures.select("capture_id", "html").dropDuplicates(["capture_id"])

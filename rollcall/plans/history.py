@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollcall.operators.captures import current_by_key
 from rollcall.operators.registry import with_parsed_body
-from rollcall.plans.verify import json_verdict
+from rollcall.plans.verify import json_verdict, with_eligible
 
 _PAYLOAD = ["unreadable", "no_record", "no_licences", "licences"]
 
@@ -46,6 +46,6 @@ def verify_json_as_of_runs(drivers: DataFrame, api_captures: DataFrame, run_date
     )
     current = current_by_key(landed, _PAYLOAD, key=["run_date", "nric", "birth"])
     roster = drivers.withColumn("run_date", F.explode(date_array))
-    joined = roster.join(current, ["run_date", "nric", "birth"], "left")
+    joined = with_eligible(roster.join(current, ["run_date", "nric", "birth"], "left"))
     remarks, expiry = json_verdict()
     return joined.select("run_date", "row_no", expiry.alias("expiry"), remarks.alias("remarks"))

@@ -13,13 +13,19 @@ from pyspark.sql import functions as F
 
 from rollcall import rules as R
 from rollcall.functions.validate import dob_ok, id_ok
-from rollcall.functions.verdict import allowed_types, licence_verdict, missing_reason, reconcile
+from rollcall.functions.verdict import allowed_types, eligible_licences, licence_verdict, missing_reason, reconcile
 from rollcall.operators.captures import current_pages, current_responses
 from rollcall.operators.registry import lookup, with_parsed_body, with_parsed_page
 
 _PARSED = ("capture_id", "unreadable", "no_record", "no_licences", "licences")
 
 
+def with_eligible(joined: DataFrame, prefix: str = "") -> DataFrame:
+    """Adds ``<prefix>_eligible``: the answer's licences that fit the row's driver (computed once)."""
+    allowed = allowed_types(F.col("type"), F.col("car_type"))
+    return joined.withColumn(prefix + "_eligible", eligible_licences(F.col(prefix + "licences"), allowed))
+
+
 def parsed_current_responses(api_captures: DataFrame) -> DataFrame:
     """current_responses with its body parsed (body kept)."""
     return with_parsed_body(current_responses(api_captures))
@@ -41,7 +47,7 @@ def json_verdict(ruleset: R.RuleSet = R.JSON_RULES, prefix: str = "", reconciled
 
     key_ok = id_ok(F.col("nric")) & dob_ok(F.col("birth")) if ruleset.validate_keys else F.lit(True)
     allowed = allowed_types(F.col("type"), F.col("car_type"))
-    v = licence_verdict(a("licences"), allowed, ruleset, check_null_licence=True)
+    v = licence_verdict(a("licences"), allowed, a("_eligible"), ruleset, check_null_licence=True)
     missing = a("capture_id").isNull() | a("unreadable")
     remarks = (
         F.when(~key_ok, F.lit(R.INVALID_KEY))
@@ -59,7 +65,7 @@ def json_verdict(ruleset: R.RuleSet = R.JSON_RULES, prefix: str = "", reconciled
 def check_json(roster: DataFrame, parsed: DataFrame, ruleset: R.RuleSet = R.JSON_RULES, remark_col: str = "remarks") -> DataFrame:
     """Roster columns plus expiry and remarks, from parsed current answers."""
     answers = parsed.select("nric", "birth", *_PARSED)
-    joined = lookup(roster, answers)
+    joined = with_eligible(lookup(roster, answers))
     remarks, expiry = json_verdict(ruleset)
     return joined.select(*roster.columns, expiry.alias("expiry"), remarks.alias(remark_col))
 
@@ -76,7 +82,7 @@ def html_verdict(ruleset: R.RuleSet = R.HTML_RULES, prefix: str = ""):
 
     key_ok = id_ok(F.col("nric")) & dob_ok(F.col("birth"))
     allowed = allowed_types(F.col("type"), F.col("car_type"))
-    v = licence_verdict(a("licences"), allowed, ruleset, check_null_licence=False)
+    v = licence_verdict(a("licences"), allowed, a("_eligible"), ruleset, check_null_licence=False)
     no_div = a("capture_id").isNull() | ~a("has_div")
     remarks = (
         F.when(~key_ok, F.lit(R.INVALID_KEY))
@@ -92,7 +98,7 @@ def html_verdict(ruleset: R.RuleSet = R.HTML_RULES, prefix: str = ""):
 def check_html(roster: DataFrame, parsed_pages: DataFrame) -> DataFrame:
     """Roster columns plus expiry, source, remarks and missing_reason, from parsed current pages."""
     answers = parsed_pages.select("nric", "birth", "capture_id", "has_div", "no_record", "readable", "licences")
-    joined = lookup(roster, answers)
+    joined = with_eligible(lookup(roster, answers))
     remarks, expiry = html_verdict()
     return joined.select(
         *roster.columns,
@@ -137,7 +143,7 @@ def compare_json_html(drivers: DataFrame, api_captures: DataFrame, page_captures
         parsed_current_pages(page_captures).select("nric", "birth", "capture_id", "has_div", "no_record", "readable", "licences"),
         "h_",
     )
-    joined = drivers.join(j, ["nric", "birth"], "inner").join(h, ["nric", "birth"], "inner")
+    joined = with_eligible(with_eligible(drivers.join(j, ["nric", "birth"], "inner").join(h, ["nric", "birth"], "inner"), "j_"), "h_")
     j_remarks, j_expiry = json_verdict(R.JSON_RULES, prefix="j_")
     h_remarks, h_expiry = html_verdict(R.HTML_RULES, prefix="h_")
     out = joined.select(
@@ -160,12 +166,8 @@ def strict_date(text: Column, fmt: str) -> Column:
 def latest_valid_expiry_by_date(drivers: DataFrame, api_captures: DataFrame, expiry_format: str = "yyyy-MM-dd") -> DataFrame:
     """For rows reaching the Valid step: the string-maximum expiry and the latest real date in ``expiry_format``."""
     answers = parsed_current_responses(api_captures).select("nric", "birth", *_PARSED)
-    joined = lookup(drivers, answers)
+    joined = with_eligible(lookup(drivers, answers))
     remarks, expiry = json_verdict(R.JSON_RULES, reconciled=False)
-    allowed = allowed_types(F.col("type"), F.col("car_type"))
-    valid = F.filter(
-        F.filter(F.col("licences"), lambda l: F.coalesce(F.array_contains(allowed, l["type"]), F.lit(False))),
-        lambda l: l["status"] == R.VALID,
-    )
+    valid = F.filter(F.col("_eligible"), lambda l: l["status"] == R.VALID)
     latest = F.array_max(F.filter(F.transform(valid, lambda l: strict_date(l["expiryDate"], expiry_format)), lambda d: d.isNotNull()))
     return joined.filter(remarks.isNull()).select("row_no", expiry.alias("expiry_string"), latest.alias("expiry_date"))
