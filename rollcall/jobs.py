@@ -24,9 +24,9 @@ from rollcall.operators.registry import parse_responses as _parse_responses
 from rollcall.operators.registry import with_parsed_body
 from rollcall.operators.shards import assign_shards as _assign_shards
 from rollcall.operators.shards import shard_manifest as _shard_manifest
-from rollcall.plans import history, reports, verify
-from rollcall.session import configure
-from rollcall.sources import exports
+from rollcall.plans import history, monthly, reports, verify
+from rollcall.session import configure, job_dir
+from rollcall.sources import exports, protect
 from rollcall.sources.tables import read_table
 
 RUN_DATES = [dt.date(2026, 7, 6), dt.date(2026, 8, 3), dt.date(2026, 9, 7), dt.date(2026, 10, 5), dt.date(2026, 11, 2), dt.date(2026, 12, 7)]
@@ -218,3 +218,40 @@ def unreadable_export_files(spark: SparkSession, root: str) -> DataFrame:
 def run_completeness(spark: SparkSession, root: str) -> DataFrame:
     """Missing, empty, unreadable and rerun shard files per run folder."""
     return exports.run_completeness(_t(spark, root, "export_lines"))
+
+
+def extract_roster(spark: SparkSession, root: str, run_date: dt.date = RUN_DATES[-1]) -> DataFrame:
+    """Write the dated roster extract below the work folder and return it as written."""
+    out = job_dir(spark, "monthly", root)
+    return monthly.extract_roster(_t(spark, root, "drivers"), run_date, out)
+
+
+def monthly_vl_check(spark: SparkSession, root: str, run_date: dt.date = RUN_DATES[-1], encrypt: bool = True) -> DataFrame:
+    """A whole monthly cycle (extract, check, shard files, report) with nric and birth encrypted in the files."""
+    out = job_dir(spark, "monthly", root)
+    keys = _t(spark, root, "cipher_keys") if encrypt else None
+    return monthly.monthly_vl_check(_t(spark, root, "drivers"), _t(spark, root, "api_captures"), run_date, out, keys)
+
+
+def rerun_shards(spark: SparkSession, root: str, run_date: dt.date = RUN_DATES[-1], shards: frozenset[int] = frozenset({3, 17})) -> DataFrame:
+    """Rerun two shards of a finished JSON run and return the run's whole results folder."""
+    out = job_dir(spark, "rerun", root)
+    drivers, caps = _t(spark, root, "drivers"), _t(spark, root, "api_captures")
+    monthly.write_shard_results(monthly.checked_shards(drivers, caps, run_date), out)
+    return monthly.rerun_shards(drivers, caps, run_date, set(shards), out)
+
+
+def resume_verify_html(spark: SparkSession, root: str, run_date: dt.date = RUN_DATES[-1]) -> DataFrame:
+    """Finish (or start) the browser-page run of a date, skipping shards already recorded as done."""
+    out = job_dir(spark, "html_run", root)
+    return monthly.resume_verify_html(_t(spark, root, "drivers"), _t(spark, root, "page_captures"), run_date, out)
+
+
+def encrypt_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The roster with nric and birth sealed under the active key."""
+    return protect.encrypt_columns(_t(spark, root, "drivers"), _t(spark, root, "cipher_keys"))
+
+
+def decrypt_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The sealed roster opened again; equals the roster."""
+    return protect.decrypt_columns(encrypt_columns(spark, root), _t(spark, root, "cipher_keys"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -22,9 +25,22 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or stage outputs write below it, so every executor
-    sees the same files. It must be set; there is no machine-local fallback.
+    sees the same files. On a cluster it must be set. Only a local-mode
+    session (one machine, where a local folder is shared by definition) gets
+    a fresh temporary folder when it is unset.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not path:
+    if path:
+        return path.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.conf.set("spark.checkpoint.dir", path)
+    spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def job_dir(spark: SparkSession, job: str, inputs: str) -> str:
+    """Output folder of ``job`` for the input folder ``inputs``, below the work folder."""
+    tag = hashlib.sha1(inputs.rstrip("/").encode()).hexdigest()[:12]
+    return f"{work_dir(spark)}/rollcall/{job}/{tag}"
