@@ -8,6 +8,7 @@ Each job is a lazy DataFrame; nothing is collected.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -255,3 +256,9 @@ def encrypt_columns(spark: SparkSession, root: str) -> DataFrame:
 def decrypt_columns(spark: SparkSession, root: str) -> DataFrame:
     """The sealed roster opened again; equals the roster."""
     return protect.decrypt_columns(encrypt_columns(spark, root), _t(spark, root, "cipher_keys"))
+
+
+def merge_new_captures(spark: SparkSession, root: str, cutoff: dt.datetime = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Stored current responses built up to ``cutoff`` with later captures merged in by key."""
+    store = f"{job_dir(spark, 'merge', root)}/{uuid.uuid4().hex}/current"
+    return history.merge_new_captures(_t(spark, root, "api_captures"), cutoff, store)

@@ -42,4 +42,5 @@ def merge_current(stored: DataFrame, landed: DataFrame) -> DataFrame:
     nothing, because the merge is a max over a total order.
     """
     cols = stored.columns
-    return current_by_key(stored.unionByName(landed.select(*cols)), [c for c in cols if c not in KEY])
+    merged = current_by_key(stored.unionByName(landed.select(*cols)), [c for c in cols if c not in KEY])
+    return merged.select(*cols)

@@ -7,9 +7,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.captures import current_by_key
+from rollcall.operators.captures import current_by_key, current_responses
 from rollcall.operators.registry import with_parsed_body
 from rollcall.plans.verify import json_verdict, with_eligible
+from rollcall.sources.stores import read_store, upsert_current
 
 _PAYLOAD = ["unreadable", "no_record", "no_licences", "licences"]
 
@@ -49,3 +50,19 @@ def verify_json_as_of_runs(drivers: DataFrame, api_captures: DataFrame, run_date
     joined = with_eligible(roster.join(current, ["run_date", "nric", "birth"], "left"))
     remarks, expiry = json_verdict()
     return joined.select("run_date", "row_no", expiry.alias("expiry"), remarks.alias("remarks"))
+
+
+def merge_new_captures(api_captures: DataFrame, cutoff, store_path: str, buckets: int = 64) -> DataFrame:
+    """Build the stored current-response table from captures landed by ``cutoff``, then upsert the later ones.
+
+    Returns the stored table after the merge; it equals current_responses
+    over all captures for any cutoff, and merging the same rows again
+    changes nothing.
+    """
+    cols = ["nric", "birth", "capture_id", "captured_at", "http_status", "body"]
+    landed_by = api_captures.filter(F.col("received_at") <= F.lit(cutoff))
+    later = api_captures.filter(F.col("received_at") > F.lit(cutoff)).select(*cols)
+    first = current_responses(landed_by).select(*cols)
+    upsert_current(first, store_path, buckets)
+    upsert_current(later, store_path, buckets)
+    return read_store(api_captures.sparkSession, store_path, first.schema).select(*cols)

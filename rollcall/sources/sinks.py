@@ -51,7 +51,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
-def read_table_if_exists(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+def read_table_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The parquet table at ``path``, or None when nothing has been written there yet."""
     try:
         reader = spark.read.schema(schema) if schema else spark.read
