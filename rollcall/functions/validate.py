@@ -20,17 +20,11 @@ def id_ok(nric: Column) -> Column:
 def dob_ok(birth: Column) -> Column:
     """True when the birth date is a real Gregorian date written day-month-year.
 
-    The calendar check is arithmetic (days per month, leap years), so no
-    parser leniency can creep in; year 0000 is rejected.
+    The shape is checked by one pattern; the date itself by a strict parse of
+    the same fields rewritten year first (invalid days such as 29-02-1991
+    and year 0000 give null). Null is false.
     """
     shaped = F.coalesce(birth.rlike(_DOB_PATTERN), F.lit(False))
-    day = F.trim(F.regexp_extract(birth, _DOB_PATTERN, 1)).cast("int")
-    month = F.regexp_extract(birth, _DOB_PATTERN, 2).cast("int")
-    year = F.regexp_extract(birth, _DOB_PATTERN, 3).cast("int")
-    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
-    month_days = (
-        F.when(month == 2, F.when(leap, 29).otherwise(28))
-        .when(month.isin(4, 6, 9, 11), 30)
-        .otherwise(31)
-    )
-    return F.when(shaped, (year >= 1) & (day <= month_days)).otherwise(F.lit(False))
+    year_first = F.regexp_replace(birth, r"^ ?([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})\z", "$3-$2-$1")
+    parsed = F.try_to_date(year_first, "yyyy-M-d")
+    return F.when(shaped, parsed.isNotNull() & ~year_first.startswith("0000")).otherwise(F.lit(False))

@@ -45,31 +45,23 @@ def first_held_status(eligible: Column, ruleset: R.RuleSet) -> Column:
     return F.get(F.filter(priority, lambda s: F.array_contains(held, s)), 0)
 
 
-def licence_verdict(licences: Column, allowed: Column, eligible: Column, ruleset: R.RuleSet, check_null_licence: bool) -> Column:
-    """(remarks, expiry) from a readable answer with at least one licence.
+def licence_remark(licences: Column, allowed: Column, eligible: Column, ruleset: R.RuleSet, check_null_licence: bool) -> Column:
+    """Remark from a readable answer with at least one licence; null means the Valid step.
 
     ``eligible`` is ``eligible_licences(licences, allowed)``, computed once
     in an earlier projection. Steps: unknown category, a non-object licence
-    (JSON only), nothing eligible, any Valid (expiry = string maximum),
-    first listed status, else unknown status.
+    (JSON only), nothing eligible, any Valid, first listed status, else
+    unknown status. The expiry of the Valid step is ``valid_expiry``.
     """
     has_valid = F.exists(eligible, lambda l: F.coalesce(l["status"] == R.VALID, F.lit(False)))
-    status = first_held_status(eligible, ruleset)
     remark = F.when(allowed.isNull(), F.lit(R.INVALID_TYPE))
     if check_null_licence:
         remark = remark.when(F.exists(licences, lambda l: l.isNull()), F.lit(R.ERROR))
-    remark = (
+    return (
         remark.when(F.size(eligible) == 0, F.lit(R.NO_ELIGIBLE))
-        .when(has_valid, F.lit(None))
-        .when(status.isNotNull(), status)
-        .otherwise(F.lit(R.UNKNOWN_STATUS))
-    )
-    expiry = F.when(
-        allowed.isNotNull() & (F.size(eligible) > 0) & has_valid
-        & (F.lit(not check_null_licence) | ~F.exists(licences, lambda l: l.isNull())),
-        valid_expiry(eligible, ruleset),
+        .when(has_valid, F.lit(None).cast("string"))
+        .otherwise(F.coalesce(first_held_status(eligible, ruleset), F.lit(R.UNKNOWN_STATUS)))
     )
-    return F.struct(remark.cast("string").alias("remarks"), expiry.cast("string").alias("expiry"))
 
 
 def reconcile(remarks: Column, stored: Column, found: Column) -> Column:

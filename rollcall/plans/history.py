@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from rollcall.operators.captures import current_by_key, current_responses
 from rollcall.operators.registry import with_parsed_body
-from rollcall.plans.verify import json_verdict, with_eligible
+from rollcall import rules as R
+from rollcall.plans.verify import json_remark, resolve, stage
 from rollcall.sources.stores import read_store, upsert_current
 
 _PAYLOAD = ["unreadable", "no_record", "no_licences", "licences"]
@@ -47,9 +48,8 @@ def verify_json_as_of_runs(drivers: DataFrame, api_captures: DataFrame, run_date
     )
     current = current_by_key(landed, _PAYLOAD, key=["run_date", "nric", "birth"])
     roster = drivers.withColumn("run_date", F.explode(date_array))
-    joined = with_eligible(roster.join(current, ["run_date", "nric", "birth"], "left"))
-    remarks, expiry = json_verdict()
-    return joined.select("run_date", "row_no", expiry.alias("expiry"), remarks.alias("remarks"))
+    staged = stage(roster.join(current, ["run_date", "nric", "birth"], "left"), R.JSON_RULES)
+    return resolve(staged, json_remark(), R.JSON_RULES).select("run_date", "row_no", "expiry", "remarks")
 
 
 def merge_new_captures(api_captures: DataFrame, cutoff, store_path: str, buckets: int = 64) -> DataFrame:

@@ -8,12 +8,12 @@ only data movement is the de-duplication shuffle and the join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall import rules as R
 from rollcall.functions.validate import dob_ok, id_ok
-from rollcall.functions.verdict import allowed_types, eligible_licences, licence_verdict, missing_reason, reconcile
+from rollcall.functions.verdict import allowed_types, eligible_licences, licence_remark, missing_reason, reconcile, valid_expiry
 from rollcall.operators.captures import current_pages, current_responses
 from rollcall.operators.registry import lookup, with_parsed_body, with_parsed_page
 
@@ -36,75 +36,86 @@ def parsed_current_pages(page_captures: DataFrame) -> DataFrame:
     return with_parsed_page(current_pages(page_captures))
 
 
-def json_verdict(ruleset: R.RuleSet = R.JSON_RULES, prefix: str = "", reconciled: bool = True):
-    """Column pair (remarks, expiry) over a roster row joined to a parsed JSON answer.
+def key_check(ruleset: R.RuleSet) -> Column:
+    return id_ok(F.col("nric")) & dob_ok(F.col("birth")) if ruleset.validate_keys else F.lit(True)
+
+
+def json_remark(ruleset: R.RuleSet = R.JSON_RULES, prefix: str = "") -> Column:
+    """Pre-reconciliation remark over a row staged by ``stage`` (null means the Valid step)."""
 
-    ``prefix`` names the answer columns (``capture_id``, ``unreadable``, ...)
-    when several answers sit in one row.
-    """
     def a(name: str):
         return F.col(prefix + name)
 
-    key_ok = id_ok(F.col("nric")) & dob_ok(F.col("birth")) if ruleset.validate_keys else F.lit(True)
     allowed = allowed_types(F.col("type"), F.col("car_type"))
-    v = licence_verdict(a("licences"), allowed, a("_eligible"), ruleset, check_null_licence=True)
-    missing = a("capture_id").isNull() | a("unreadable")
-    remarks = (
-        F.when(~key_ok, F.lit(R.INVALID_KEY))
-        .when(missing, F.lit(R.ERROR))
+    return (
+        F.when(~F.col("_key_ok"), F.lit(R.INVALID_KEY))
+        .when(a("capture_id").isNull() | a("unreadable"), F.lit(R.ERROR))
         .when(a("no_record"), F.lit(R.NO_RECORD))
         .when(a("no_licences"), F.lit(R.NO_VL_RECORD))
-        .otherwise(v["remarks"])
+        .otherwise(licence_remark(a("licences"), allowed, a("_eligible"), ruleset, check_null_licence=True))
     )
-    expiry = F.when(key_ok & ~missing & ~a("no_record") & ~a("no_licences"), v["expiry"])
-    if ruleset.reconcile and reconciled:
-        remarks = reconcile(remarks, F.col("vl_expiry_date"), expiry)
-    return remarks, expiry
-
-
-def check_json(roster: DataFrame, parsed: DataFrame, ruleset: R.RuleSet = R.JSON_RULES, remark_col: str = "remarks") -> DataFrame:
-    """Roster columns plus expiry and remarks, from parsed current answers."""
-    answers = parsed.select("nric", "birth", *_PARSED)
-    joined = with_eligible(lookup(roster, answers))
-    remarks, expiry = json_verdict(ruleset)
-    return joined.select(*roster.columns, expiry.alias("expiry"), remarks.alias(remark_col))
 
 
-def verify_json(drivers: DataFrame, api_captures: DataFrame) -> DataFrame:
-    """Every roster row with its JSON licence verdict (remarks) and found expiry."""
-    return check_json(drivers, parsed_current_responses(api_captures))
+def html_remark(ruleset: R.RuleSet = R.HTML_RULES, prefix: str = "") -> Column:
+    """Pre-reconciliation remark over a row joined to a parsed page and staged by ``stage``."""
 
-
-def html_verdict(ruleset: R.RuleSet = R.HTML_RULES, prefix: str = ""):
-    """Column pair (remarks, expiry) over a roster row joined to a parsed page."""
     def a(name: str):
         return F.col(prefix + name)
 
-    key_ok = id_ok(F.col("nric")) & dob_ok(F.col("birth"))
     allowed = allowed_types(F.col("type"), F.col("car_type"))
-    v = licence_verdict(a("licences"), allowed, a("_eligible"), ruleset, check_null_licence=False)
-    no_div = a("capture_id").isNull() | ~a("has_div")
-    remarks = (
-        F.when(~key_ok, F.lit(R.INVALID_KEY))
-        .when(no_div, F.lit(R.ERROR))
+    return (
+        F.when(~F.col("_key_ok"), F.lit(R.INVALID_KEY))
+        .when(a("capture_id").isNull() | ~a("has_div"), F.lit(R.ERROR))
         .when(a("no_record"), F.lit(R.NO_RECORD))
         .when(~a("readable"), F.lit(R.UNREADABLE_TABLE))
-        .otherwise(v["remarks"])
+        .otherwise(licence_remark(a("licences"), allowed, a("_eligible"), ruleset, check_null_licence=False))
+    )
+
+
+def stage(joined: DataFrame, ruleset: R.RuleSet, prefixes: tuple[str, ...] = ("",)) -> DataFrame:
+    """Adds ``_key_ok`` and each answer's ``_eligible`` in their own projection."""
+    staged = joined.withColumn("_key_ok", key_check(ruleset))
+    for p in prefixes:
+        staged = with_eligible(staged, p)
+    return staged
+
+
+def resolve(staged: DataFrame, remark: Column, ruleset: R.RuleSet, prefix: str = "", name: str = "") -> DataFrame:
+    """Adds ``<name>_pre`` (remark before reconciliation) and ``<name>expiry``, then ``<name>remarks``."""
+    pre = staged.withColumn(f"_{name}pre", remark)
+    found = F.when(F.col(f"_{name}pre").isNull(), valid_expiry(F.col(prefix + "_eligible"), ruleset))
+    with_expiry = pre.withColumn(f"{name}expiry", found)
+    final = (
+        reconcile(F.col(f"_{name}pre"), F.col("vl_expiry_date"), F.col(f"{name}expiry"))
+        if ruleset.reconcile
+        else F.col(f"_{name}pre")
     )
-    expiry = F.when(key_ok & ~no_div & ~a("no_record") & a("readable"), v["expiry"])
-    return reconcile(remarks, F.col("vl_expiry_date"), expiry), expiry
+    return with_expiry.withColumn(f"{name}remarks", final)
+
+
+def check_json(roster: DataFrame, parsed: DataFrame, ruleset: R.RuleSet = R.JSON_RULES, remark_col: str = "remarks") -> DataFrame:
+    """Roster columns plus expiry and remarks, from parsed current answers."""
+    answers = parsed.select("nric", "birth", *_PARSED)
+    staged = stage(lookup(roster, answers), ruleset)
+    out = resolve(staged, json_remark(ruleset), ruleset)
+    return out.select(*roster.columns, "expiry", F.col("remarks").alias(remark_col))
+
+
+def verify_json(drivers: DataFrame, api_captures: DataFrame) -> DataFrame:
+    """Every roster row with its JSON licence verdict (remarks) and found expiry."""
+    return check_json(drivers, parsed_current_responses(api_captures))
 
 
 def check_html(roster: DataFrame, parsed_pages: DataFrame) -> DataFrame:
     """Roster columns plus expiry, source, remarks and missing_reason, from parsed current pages."""
     answers = parsed_pages.select("nric", "birth", "capture_id", "has_div", "no_record", "readable", "licences")
-    joined = with_eligible(lookup(roster, answers))
-    remarks, expiry = html_verdict()
-    return joined.select(
+    staged = stage(lookup(roster, answers), R.HTML_RULES)
+    out = resolve(staged, html_remark(R.HTML_RULES), R.HTML_RULES)
+    return out.select(
         *roster.columns,
-        expiry.alias("expiry"),
+        "expiry",
         F.lit(R.HTML_SOURCE).alias("source"),
-        remarks.alias("remarks"),
+        "remarks",
         missing_reason(F.col("nric"), F.col("birth")).alias("missing_reason"),
     )
 
@@ -143,16 +154,10 @@ def compare_json_html(drivers: DataFrame, api_captures: DataFrame, page_captures
         parsed_current_pages(page_captures).select("nric", "birth", "capture_id", "has_div", "no_record", "readable", "licences"),
         "h_",
     )
-    joined = with_eligible(with_eligible(drivers.join(j, ["nric", "birth"], "inner").join(h, ["nric", "birth"], "inner"), "j_"), "h_")
-    j_remarks, j_expiry = json_verdict(R.JSON_RULES, prefix="j_")
-    h_remarks, h_expiry = html_verdict(R.HTML_RULES, prefix="h_")
-    out = joined.select(
-        "row_no",
-        j_remarks.alias("json_remarks"),
-        j_expiry.alias("json_expiry"),
-        h_remarks.alias("html_remarks"),
-        h_expiry.alias("html_expiry"),
-    )
+    joined = drivers.join(j, ["nric", "birth"], "inner").join(h, ["nric", "birth"], "inner")
+    staged = stage(joined, R.JSON_RULES, ("j_", "h_"))
+    both = resolve(resolve(staged, json_remark(R.JSON_RULES, "j_"), R.JSON_RULES, "j_", "json_"), html_remark(R.HTML_RULES, "h_"), R.HTML_RULES, "h_", "html_")
+    out = both.select("row_no", "json_remarks", "json_expiry", "html_remarks", "html_expiry")
     same = F.col("json_remarks").eqNullSafe(F.col("html_remarks")) & F.col("json_expiry").eqNullSafe(F.col("html_expiry"))
     return out.filter(~same)
 
@@ -166,8 +171,8 @@ def strict_date(text: Column, fmt: str) -> Column:
 def latest_valid_expiry_by_date(drivers: DataFrame, api_captures: DataFrame, expiry_format: str = "yyyy-MM-dd") -> DataFrame:
     """For rows reaching the Valid step: the string-maximum expiry and the latest real date in ``expiry_format``."""
     answers = parsed_current_responses(api_captures).select("nric", "birth", *_PARSED)
-    joined = with_eligible(lookup(drivers, answers))
-    remarks, expiry = json_verdict(R.JSON_RULES, reconciled=False)
+    staged = stage(lookup(drivers, answers), R.JSON_RULES)
+    out = resolve(staged, json_remark(R.JSON_RULES), R.JSON_RULES)
     valid = F.filter(F.col("_eligible"), lambda l: l["status"] == R.VALID)
     latest = F.array_max(F.filter(F.transform(valid, lambda l: strict_date(l["expiryDate"], expiry_format)), lambda d: d.isNotNull()))
-    return joined.filter(remarks.isNull()).select("row_no", expiry.alias("expiry_string"), latest.alias("expiry_date"))
+    return out.filter(F.col("_pre").isNull()).select("row_no", F.col("expiry").alias("expiry_string"), latest.alias("expiry_date"))
