@@ -192,13 +192,15 @@ def read_roster_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def collate_report(spark: SparkSession, root: str, run_date: dt.date = RUN_DATES[-1]) -> DataFrame:
-    """One run's shard results gathered into a dated report."""
-    return exports.collate_report(_t(spark, root, "export_lines"), run_date).rows
+    """One run's shard results gathered into a dated report, written as header CSV (quarantine beside it)."""
+    out = job_dir(spark, "collate", root)
+    return reports.publish(exports.collate_report(_t(spark, root, "export_lines"), run_date), out)
 
 
 def backfill_reports(spark: SparkSession, root: str) -> DataFrame:
-    """Every past run's collated report."""
-    return reports.backfill_reports(_t(spark, root, "export_lines"))
+    """Every past run's collated report, written as one report per run date."""
+    out = job_dir(spark, "backfill", root)
+    return reports.publish(exports.collate(_t(spark, root, "export_lines")), out)
 
 
 def latest_report(spark: SparkSession, root: str) -> DataFrame:
@@ -208,7 +210,7 @@ def latest_report(spark: SparkSession, root: str) -> DataFrame:
 
 def run_over_run_changes(spark: SparkSession, root: str) -> DataFrame:
     """Rows whose outcome changed between the two newest reports."""
-    return reports.run_over_run_changes(backfill_reports(spark, root))
+    return reports.run_over_run_changes(reports.backfill_reports(_t(spark, root, "export_lines")))
 
 
 def unreadable_export_files(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.sources.exports import collate, file_headers, run_date_of, shard_result_lines
+from rollcall.sources.exports import Split, collate, file_headers, run_date_of, shard_result_lines
+from rollcall.sources.sinks import read_csv, write_csv, write_table
 
 
 def backfill_reports(lines: DataFrame) -> DataFrame:
@@ -50,3 +51,29 @@ def run_over_run_changes(reports: DataFrame) -> DataFrame:
         "prev_remarks",
         "new_remarks",
     )
+
+
+REPORT_SCHEMA = (
+    "file string, line_no bigint, row_no bigint, name string, nric string, birth string, type string, "
+    "car_type bigint, vl_expiry_date string, company string, vehicle_no string, expiry string, source string, "
+    "remarks string, run_date date"
+)
+REPORT_COLUMNS = [c.split()[0] for c in REPORT_SCHEMA.split(", ")]
+
+
+def publish(split: Split, out_root: str) -> DataFrame:
+    """Write collated rows as header CSV per run_date and the quarantined files beside them.
+
+    Inputs are only read; the output root is separate from them. Only the
+    run dates present are replaced. Returns the written report as read back.
+    """
+    spark = split.rows.sparkSession
+    write_csv(split.rows.select(*REPORT_COLUMNS), f"{out_root}/reports", ["run_date"])
+    quarantined = split.quarantine.withColumn("run_date", run_date_of(F.col("file")))
+    write_table(quarantined, f"{out_root}/quarantine", ["run_date"])
+    dates = split.rows.select("run_date").distinct()
+    back = read_csv(spark, f"{out_root}/reports", REPORT_SCHEMA)
+    # the run dates written (one per run) bound this broadcast
+    return back.join(F.broadcast(dates), "run_date", "left_semi").select(
+        "file", "line_no", "run_date", *[c for c in REPORT_COLUMNS if c not in ("file", "line_no", "run_date")]
+    )
