@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from importlib import resources
 
+from rollcall import rules as R
+
 
 def load(package: str, name: str) -> str:
     """Text of ``<name>.sql`` in ``rollcall.<package>``."""
@@ -32,6 +34,39 @@ def remark_summary() -> str:
     )
 
 
+def explode_licences() -> str:
+    return load("operators", "explode_licences")
+
+
+def licence_status_counts() -> str:
+    return (
+        f"WITH x AS ({explode_licences()})\n"
+        "SELECT type, status, count(*) AS n_licences, count(DISTINCT nric || chr(0) || birth) AS n_keys FROM x GROUP BY type, status"
+    )
+
+
+def unlisted_registry_values() -> str:
+    types = ", ".join("'" + t.replace("'", "''") + "'" for t in R.LICENCE_TYPES)
+    statuses = ", ".join("'" + s + "'" for s in (R.VALID, *R.STATUSES_FULL))
+    return (
+        f"WITH x AS ({explode_licences()})\n"
+        f"SELECT 'type' AS kind, type AS value, count(*) AS n FROM x WHERE type IS NULL OR type NOT IN ({types}) GROUP BY type\n"
+        "UNION ALL\n"
+        f"SELECT 'status' AS kind, status AS value, count(*) AS n FROM x WHERE status IS NULL OR status NOT IN ({statuses}) GROUP BY status"
+    )
+
+
+def expiry_format_profile() -> str:
+    return (
+        f"WITH x AS ({explode_licences()})\n"
+        "SELECT status, CASE WHEN expiryDate IS NULL THEN 'null' WHEN expiryDate = '' THEN 'empty' "
+        "WHEN expiryDate = 'N.A.' THEN 'N.A.' "
+        "WHEN regexp_full_match(expiryDate, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN 'yyyy-MM-dd' "
+        "WHEN regexp_full_match(expiryDate, '[0-9]{2}-[0-9]{2}-[0-9]{4}') THEN 'dd-MM-yyyy' ELSE 'other' END AS shape, "
+        "count(*) AS n FROM x GROUP BY ALL"
+    )
+
+
 def all_statements() -> dict[str, str]:
     """Query name -> reference SQL."""
     out = {
@@ -47,5 +82,9 @@ def all_statements() -> dict[str, str]:
         "verify_json": verify_json(),
         "expiry_corrections": expiry_corrections(),
         "remark_summary": remark_summary(),
+        "explode_licences": explode_licences(),
+        "licence_status_counts": licence_status_counts(),
+        "unlisted_registry_values": unlisted_registry_values(),
+        "expiry_format_profile": expiry_format_profile(),
     }
     return out

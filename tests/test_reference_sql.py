@@ -20,6 +20,10 @@ KEYS = {
     "verify_json": ["row_no"],
     "expiry_corrections": ["row_no"],
     "remark_summary": ["type", "remarks"],
+    "explode_licences": ["capture_id", "pos"],
+    "licence_status_counts": ["type", "status"],
+    "unlisted_registry_values": ["kind", "value"],
+    "expiry_format_profile": ["status", "shape"],
 }
 
 
