@@ -31,9 +31,12 @@ def _first_run(received: Column, ends: list[int]) -> Column:
 def verify_json_as_of_runs(drivers: DataFrame, api_captures: DataFrame, run_dates: list[dt.date]) -> DataFrame:
     """run_date, row_no, expiry, remarks: each run's verdict from the captures landed by the end of that day.
 
-    Each capture is parsed once and then copied to every run it had landed
-    for (at most the number of runs), so the current answer per (run, key)
-    is one partial aggregate; no inequality join is needed.
+    Each capture is parsed once and copied to every run it had landed for
+    (at most the number of runs), the current answer per (run, key) is one
+    partial aggregate, and each key's answers are gathered into a map with
+    at most one entry per run. The roster is then joined once on the key
+    and only afterwards fanned out to the run dates, so it is shuffled once
+    rather than once per run.
     """
     dates = sorted(run_dates)
     epoch = dt.date(1970, 1, 1)
@@ -47,8 +50,13 @@ def verify_json_as_of_runs(drivers: DataFrame, api_captures: DataFrame, run_date
         .withColumn("run_date", F.explode(F.slice(date_array, F.col("_first") + 1, len(dates))))
     )
     current = current_by_key(landed, _PAYLOAD, key=["run_date", "nric", "birth"])
-    roster = drivers.withColumn("run_date", F.explode(date_array))
-    staged = stage(roster.join(current, ["run_date", "nric", "birth"], "left"), R.JSON_RULES)
+    answer = F.struct("capture_id", *_PAYLOAD)
+    per_key = current.groupBy("nric", "birth").agg(F.map_from_entries(F.collect_list(F.struct("run_date", answer))).alias("_runs"))
+    joined = drivers.join(per_key, ["nric", "birth"], "left").withColumn("run_date", F.explode(date_array))
+    picked = joined.withColumn("_a", F.element_at(F.col("_runs"), F.col("run_date"))).select(
+        *drivers.columns, "run_date", *[F.col("_a")[c].alias(c) for c in ("capture_id", *_PAYLOAD)]
+    )
+    staged = stage(picked, R.JSON_RULES)
     return resolve(staged, json_remark(), R.JSON_RULES).select("run_date", "row_no", "expiry", "remarks")
 
 
