@@ -36,15 +36,30 @@ def explode_licences(parsed_current: DataFrame) -> DataFrame:
     )
 
 
-def lookup(roster: DataFrame, answers: DataFrame) -> DataFrame:
+def lookup(roster: DataFrame, answers: DataFrame, spread_by: str = "row_no") -> DataFrame:
     """Left join each roster row to the answer for its exact (nric, birth).
 
     Repeated roster rows stay; null keys never match. ``answers`` must be
     unique per key (a current-capture table), so no row is added. The join
     is sort-merge at scale, broadcast when adaptive execution measures the
-    answer side small; null-key rows are spread by adaptive skew handling.
+    answer side small.
+
+    Roster rows with a null key part would all hash to one reducer. Their
+    join key is replaced by a salt (a hash of ``spread_by``) so they scatter
+    over all reducers, and the join condition requires both key parts to be
+    non-null, so a salted row matches nothing whatever the salt. The answer
+    side keeps its plain key, so its partitioning from the de-duplication is
+    reused. A hot non-null key on the roster side is split by adaptive skew
+    handling, as the answer side holds one row per key.
     """
-    return roster.join(answers, on=KEY, how="left")
+    salt = F.concat(F.lit("\u0000"), F.xxhash64(spread_by).cast("string"))
+    left = roster.withColumn("_kn", F.coalesce(F.col("nric"), salt)).withColumn("_kb", F.coalesce(F.col("birth"), salt))
+    right = answers.withColumnRenamed("nric", "_an").withColumnRenamed("birth", "_ab")
+    cond = (
+        (left["_kn"] == right["_an"]) & (left["_kb"] == right["_ab"])
+        & left["nric"].isNotNull() & left["birth"].isNotNull()
+    )
+    return left.join(right, cond, "left").drop("_kn", "_kb", "_an", "_ab")
 
 
 def lookup_registry(drivers: DataFrame, current: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.captures import current_by_key, current_responses
-from rollcall.operators.registry import with_parsed_body
+from rollcall.operators.registry import lookup, with_parsed_body
 from rollcall import rules as R
 from rollcall.plans.verify import json_remark, resolve, stage
 from rollcall.sources.stores import read_store, upsert_current
@@ -52,7 +52,7 @@ def verify_json_as_of_runs(drivers: DataFrame, api_captures: DataFrame, run_date
     current = current_by_key(landed, _PAYLOAD, key=["run_date", "nric", "birth"])
     answer = F.struct("capture_id", *_PAYLOAD)
     per_key = current.groupBy("nric", "birth").agg(F.map_from_entries(F.collect_list(F.struct("run_date", answer))).alias("_runs"))
-    joined = drivers.join(per_key, ["nric", "birth"], "left").withColumn("run_date", F.explode(date_array))
+    joined = lookup(drivers, per_key).withColumn("run_date", F.explode(date_array))
     picked = joined.withColumn("_a", F.element_at(F.col("_runs"), F.col("run_date"))).select(
         *drivers.columns, "run_date", *[F.col("_a")[c].alias(c) for c in ("capture_id", *_PAYLOAD)]
     )
