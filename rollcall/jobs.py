@@ -264,3 +264,8 @@ def merge_new_captures(spark: SparkSession, root: str, cutoff: dt.datetime = dt.
     """Stored current responses built up to ``cutoff`` with later captures merged in by key."""
     store = f"{job_dir(spark, 'merge', root)}/{uuid.uuid4().hex}/current"
     return history.merge_new_captures(_t(spark, root, "api_captures"), cutoff, store)
+
+
+def expiring_licences(spark: SparkSession, root: str, run_date: dt.date = RUN_DATES[-1], days: int = 60) -> DataFrame:
+    """Drivers whose valid licence runs out within ``days`` of the run date."""
+    return verify.expiring_licences(_t(spark, root, "drivers"), _t(spark, root, "api_captures"), run_date, days)

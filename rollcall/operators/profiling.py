@@ -75,7 +75,8 @@ def orphan_captures(drivers: DataFrame, api_captures: DataFrame) -> DataFrame:
     per_key = api_captures.groupBy(*KEY).agg(
         F.countDistinct("capture_id").alias("n_captures"), F.max("captured_at").alias("last_captured_at")
     )
-    roster_keys = drivers.select(*KEY).filter(F.col("nric").isNotNull() & F.col("birth").isNotNull())
+    # distinct first: a key repeated on many roster rows is reduced map-side before the anti join
+    roster_keys = drivers.select(*KEY).filter(F.col("nric").isNotNull() & F.col("birth").isNotNull()).distinct()
     return per_key.join(roster_keys, KEY, "left_anti")
 
 

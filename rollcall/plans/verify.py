@@ -176,3 +176,18 @@ def latest_valid_expiry_by_date(drivers: DataFrame, api_captures: DataFrame, exp
     valid = F.filter(F.col("_eligible"), lambda l: l["status"] == R.VALID)
     latest = F.array_max(F.filter(F.transform(valid, lambda l: strict_date(l["expiryDate"], expiry_format)), lambda d: d.isNotNull()))
     return out.filter(F.col("_pre").isNull()).select("row_no", F.col("expiry").alias("expiry_string"), latest.alias("expiry_date"))
+
+
+def expiring_licences(drivers: DataFrame, api_captures: DataFrame, run_date, days: int = 60, expiry_format: str = "yyyy-MM-dd") -> DataFrame:
+    """Rows whose latest valid licence expires within ``days`` after ``run_date`` (inclusive), for renewal reminders.
+
+    Uses the chronological expiry of ``latest_valid_expiry_by_date``; rows
+    whose expiries do not parse in ``expiry_format`` are left out.
+    """
+    dated = latest_valid_expiry_by_date(drivers, api_captures, expiry_format)
+    start = F.lit(run_date).cast("date")
+    soon = dated.filter((F.col("expiry_date") >= start) & (F.col("expiry_date") <= F.date_add(start, days)))
+    roster = drivers.select("row_no", "nric", "name", "type", "company")
+    return roster.join(soon, "row_no").select(
+        "row_no", "nric", "name", "type", "company", "expiry_date", F.datediff("expiry_date", start).alias("days_left")
+    )
