@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.sources.exports import Split, collate, file_headers, run_date_of, shard_result_lines
+from rollcall.sources.exports import Split, collate, file_headers, lines_from_files, run_date_of, shard_result_lines
 from rollcall.sources.sinks import read_csv, write_csv, write_table
 
 
@@ -77,3 +77,8 @@ def publish(split: Split, out_root: str) -> DataFrame:
     return back.join(F.broadcast(dates), "run_date", "left_semi").select(
         "file", "line_no", "run_date", *[c for c in REPORT_COLUMNS if c not in ("file", "line_no", "run_date")]
     )
+
+
+def collate_files(spark, files_root: str, out_root: str) -> DataFrame:
+    """Collate the shard result files found below ``files_root`` (a tree of ``data/<run date>/...`` folders) into ``out_root``."""
+    return publish(collate(lines_from_files(spark, files_root)), out_root)

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.csv_text import csv_fields, field, to_long
@@ -211,3 +211,39 @@ def run_completeness(lines: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(ok, F.col("data_lines"))), F.lit(0)).cast("bigint").alias("data_rows"),
         F.max(F.col("is_extract")).alias("has_extract"),
     )
+
+
+def _without_scheme(path: Column) -> Column:
+    """A file URI or path without its scheme and authority (``file:``, ``hdfs://host``)."""
+    return F.regexp_replace(path, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+
+
+def lines_from_files(spark, root: str, pattern: str = "*.csv") -> DataFrame:
+    """(file, line_no, line) for every line of the files matching ``pattern`` below ``root``.
+
+    ``file`` is the path below ``root``. Files are read as text splits in
+    parallel; a line's number is its rank within its split (ordered as
+    read) plus the lines of the file's earlier splits, so no task has to
+    hold a whole file. A record whose quoted field spans lines becomes
+    several lines (such records are not supported).
+    """
+    text = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern).text(root)
+    raw = text.select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_seq"),
+        F.col("value").alias("line"),
+    )
+    ranked = raw.withColumn("_rank", F.row_number().over(Window.partitionBy("_path", "_start").orderBy("_seq")))
+    splits = raw.groupBy("_path", "_start").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    base = _without_scheme(F.lit(root.rstrip("/") + "/"))
+    path = _without_scheme(F.col("_path"))
+    rel = F.when(path.startswith(base), F.expr("substring(_p, length(_b) + 1)")).otherwise(path)
+    return (
+        ranked.join(offsets, ["_path", "_start"])
+        .withColumn("_p", path)
+        .withColumn("_b", base)
+        .select(rel.alias("file"), (F.col("_offset") + F.col("_rank")).cast("bigint").alias("line_no"), "line")
+    )
