@@ -67,6 +67,36 @@ def expiry_format_profile() -> str:
     )
 
 
+def parse_responses() -> str:
+    return load("operators", "parse_responses")
+
+
+def capture_outcome_daily() -> str:
+    return (
+        f"WITH p AS ({parse_responses()}),\n"
+        "c AS (SELECT capture_id, any_value(nric) AS nric, any_value(birth) AS birth, any_value(captured_at) AS captured_at FROM api_captures GROUP BY capture_id)\n"
+        "SELECT CAST(c.captured_at AT TIME ZONE 'UTC' AS DATE) AS day,\n"
+        "  CASE WHEN p.unreadable THEN 'unreadable' WHEN p.no_record THEN 'no_record' WHEN p.no_licences THEN 'no_licences' ELSE 'licences' END AS outcome,\n"
+        "  count(*) AS n, count(DISTINCT c.nric || chr(0) || c.birth) AS n_keys\n"
+        "FROM c JOIN p USING (capture_id) GROUP BY ALL"
+    )
+
+
+def lookup_queue() -> str:
+    return (
+        f"WITH p AS ({parse_responses()}),\n"
+        f"v AS ({load('functions', 'validate_id')}),\n"
+        f"b AS ({load('functions', 'validate_dob')}),\n"
+        f"cur AS ({load('operators', 'current_responses')}),\n"
+        "keys AS (SELECT d.nric, d.birth, count(*) AS n_rows FROM drivers d JOIN v USING (row_no) JOIN b USING (row_no)\n"
+        "         WHERE v.id_ok AND b.dob_ok GROUP BY d.nric, d.birth)\n"
+        "SELECT k.nric, k.birth, CASE WHEN cur.capture_id IS NULL THEN 'no capture' ELSE 'unreadable' END AS reason, k.n_rows\n"
+        "FROM keys k LEFT JOIN cur ON cur.nric = k.nric AND cur.birth = k.birth\n"
+        "LEFT JOIN p ON p.capture_id = cur.capture_id\n"
+        "WHERE cur.capture_id IS NULL OR p.unreadable"
+    )
+
+
 def all_statements() -> dict[str, str]:
     """Query name -> reference SQL."""
     out = {
@@ -86,5 +116,8 @@ def all_statements() -> dict[str, str]:
         "licence_status_counts": licence_status_counts(),
         "unlisted_registry_values": unlisted_registry_values(),
         "expiry_format_profile": expiry_format_profile(),
+        "parse_responses": parse_responses(),
+        "capture_outcome_daily": capture_outcome_daily(),
+        "lookup_queue": lookup_queue(),
     }
     return out

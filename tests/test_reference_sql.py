@@ -24,6 +24,9 @@ KEYS = {
     "licence_status_counts": ["type", "status"],
     "unlisted_registry_values": ["kind", "value"],
     "expiry_format_profile": ["status", "shape"],
+    "parse_responses": ["capture_id"],
+    "capture_outcome_daily": ["day", "outcome"],
+    "lookup_queue": ["nric", "birth"],
 }
 
 
@@ -31,7 +34,11 @@ def norm(v):
     if isinstance(v, float) and math.isnan(v):
         return None
     if hasattr(v, "tolist"):
-        return v.tolist()
+        v = v.tolist()
+    if isinstance(v, dict):
+        return tuple(norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return type(v)(norm(x) for x in v) if isinstance(v, list) else tuple(norm(x) for x in v)
     if hasattr(v, "to_pydatetime"):
         v = v.to_pydatetime()
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
@@ -51,8 +58,8 @@ def test_matches_reference_sql(spark, sf001, name):
     df = getattr(jobs, name)(spark, sf001)
     cols = df.columns
     got = canon([r.asDict() for r in df.collect()], cols, KEYS[name])
-    ref = duck(sf001).sql(statements[name]).df()
-    ref = ref.astype(object).where(ref.notna(), None)
-    want = canon(ref.to_dict("records"), cols, KEYS[name])
+    rel = duck(sf001).sql(statements[name])
+    records = [dict(zip(rel.columns, row)) for row in rel.fetchall()]
+    want = canon(records, cols, KEYS[name])
     assert len(got) == len(want)
     assert got == want
