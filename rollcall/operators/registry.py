@@ -66,3 +66,9 @@ def lookup_registry(drivers: DataFrame, current: DataFrame) -> DataFrame:
     """row_no, nric, birth and the matched current capture's id and time."""
     answers = current.select(*KEY, "capture_id", "captured_at")
     return lookup(drivers.select("row_no", *KEY), answers).select("row_no", *KEY, "capture_id", "captured_at")
+
+
+def unreadable_captures(api_captures: DataFrame) -> DataFrame:
+    """Quarantine: each distinct capture whose body cannot be read, with its key, time, status and body."""
+    distinct = api_captures.dropDuplicates(["capture_id"]).select("capture_id", "nric", "birth", "captured_at", "http_status", "body")
+    return with_parsed_body(distinct).filter(F.col("unreadable")).select("capture_id", "nric", "birth", "captured_at", "http_status", "body")
