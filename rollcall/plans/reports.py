@@ -73,8 +73,8 @@ def publish(split: Split, out_root: str) -> DataFrame:
     write_table(quarantined, f"{out_root}/quarantine", ["run_date"])
     dates = split.rows.select("run_date").distinct()
     back = read_csv(spark, f"{out_root}/reports", REPORT_SCHEMA)
-    # the run dates written (one per run) bound this broadcast
-    return back.join(F.broadcast(dates), "run_date", "left_semi").select(
+    # run_date is the partition column, so this semi join prunes the report folders read
+    return back.join(dates, "run_date", "left_semi").select(
         "file", "line_no", "run_date", *[c for c in REPORT_COLUMNS if c not in ("file", "line_no", "run_date")]
     )
 

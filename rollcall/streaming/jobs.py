@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -150,13 +152,19 @@ def remark_counts_stream(
         upsert(_counts(read_store(spark, verdicts)), counts, GROUP, _replace_groups, 1)
 
     def before(fresh: DataFrame, batch_id: int) -> DataFrame:
+        # The groups this batch's rows leave or enter are recorded under the batch id before the
+        # verdict table changes. A replay of the batch (after a failure past that change) sees the
+        # new verdicts only, so it also reads what earlier attempts recorded.
         left = read_store(spark, verdicts).join(fresh.select("row_no"), "row_no", "left_semi").select(*GROUP)
-        return left.unionByName(fresh.select(*GROUP)).distinct().checkpoint(eager=True)
+        groups = left.unionByName(fresh.select(*GROUP)).distinct()
+        pending = f"{counts}_pending/batch={batch_id}"
+        groups.write.mode("overwrite").parquet(f"{pending}/attempt={uuid.uuid4().hex}")
+        return spark.read.schema(groups.schema).parquet(f"{pending}/attempt=*").distinct()
 
     def after(fresh: DataFrame, groups: DataFrame, batch_id: int) -> None:
         match = [F.col("v." + g).eqNullSafe(F.col("g." + g)) for g in GROUP]
-        # groups has at most (driver types x remarks) rows
-        touched = read_store(spark, verdicts).alias("v").join(F.broadcast(groups.alias("g")), match, "left_semi")
+        # groups is a written table, so its size is measured and adaptive execution broadcasts it when small
+        touched = read_store(spark, verdicts).alias("v").join(groups.alias("g"), match, "left_semi")
         recounted = groups.alias("g").join(_counts(touched).alias("c"), [F.col("g." + g).eqNullSafe(F.col("c." + g)) for g in GROUP], "left")
         update = recounted.select(
             *[F.col("g." + g).alias(g) for g in GROUP],
