@@ -97,6 +97,62 @@ def lookup_queue() -> str:
     )
 
 
+RUN_DATES = ("2026-07-06", "2026-08-03", "2026-09-07", "2026-10-05", "2026-11-02", "2026-12-07")
+
+
+def _replace_once(text: str, old: str, new: str) -> str:
+    if text.count(old) != 1:
+        raise ValueError(f"expected one occurrence of {old!r}")
+    return text.replace(old, new)
+
+
+def verify_json_as_of_runs() -> str:
+    """The JSON check once per run date, each over the captures landed by the end of that day (UTC)."""
+    parts = []
+    for d in RUN_DATES:
+        shadow = (
+            "WITH api_captures AS (SELECT * FROM main.api_captures "
+            f"WHERE received_at < CAST(DATE '{d}' + INTERVAL 1 DAY AS TIMESTAMP) AT TIME ZONE 'UTC'),\ncur AS ("
+        )
+        body = _replace_once(verify_json(), "WITH cur AS (", shadow)
+        parts.append(f"SELECT DATE '{d}' AS run_date, row_no, expiry, remarks FROM ({body})")
+    return "\nUNION ALL\n".join(parts)
+
+
+def verify_preview() -> str:
+    """The trial run: first 50 rows, no key validation, five statuses, no reconciliation, ``remark``."""
+    text = verify_json()
+    text = _replace_once(text, "    FROM drivers d\n),", "    FROM (SELECT * FROM drivers ORDER BY row_no LIMIT 50) d\n),")
+    text = _replace_once(text, "            WHEN NOT (r.id_ok AND r.dob_ok) THEN 'Invalid NRIC or DOB'\n", "")
+    text = _replace_once(
+        text,
+        "('Approved to Attend Course', 5), ('Pending Licence Issuance', 6),\n           ('Application Withdrawn', 7), ('Expired', 8)",
+        "('Approved to Attend Course', 5)",
+    )
+    return f"WITH v AS ({text})\nSELECT row_no, name, nric, birth, type, car_type, vl_expiry_date, company, vehicle_no, " \
+        "CASE WHEN remarks = 'Mismatched expiry' OR remarks IS NULL THEN expiry END AS expiry, " \
+        "CASE WHEN remarks = 'Mismatched expiry' THEN NULL ELSE remarks END AS remark FROM v"
+
+
+def match_eligible() -> str:
+    return (
+        f"WITH p AS ({parse_responses()}),\n"
+        f"cur AS ({load('operators', 'current_responses')}),\n"
+        "j AS (SELECT d.row_no, d.type, d.car_type, p.licences FROM drivers d\n"
+        "      JOIN cur ON cur.nric = d.nric AND cur.birth = d.birth JOIN p ON p.capture_id = cur.capture_id\n"
+        "      WHERE NOT p.unreadable AND p.licences IS NOT NULL),\n"
+        "a AS (SELECT *, CASE WHEN type IN ('PRIVATE_HIRE', 'HOURLY_RENTAL') AND coalesce(car_type = 3001, FALSE)\n"
+        f"                THEN ['{R.BDVL.replace(chr(39), chr(39) * 2)}']\n"
+        "           WHEN type IN ('PRIVATE_HIRE', 'HOURLY_RENTAL')\n"
+        f"                THEN ['{R.TDVL.replace(chr(39), chr(39) * 2)}', '{R.PDVL.replace(chr(39), chr(39) * 2)}']\n"
+        f"           WHEN type = 'TAXI' THEN ['{R.TDVL.replace(chr(39), chr(39) * 2)}'] END AS allowed FROM j)\n"
+        "SELECT row_no, allowed IS NOT NULL AS type_ok, CAST(len(licences) AS INTEGER) AS n_licences,\n"
+        "  CASE WHEN allowed IS NOT NULL THEN list_filter(licences, lambda x: x IS NOT NULL AND list_contains(allowed, x.type)) END AS eligible,\n"
+        "  CASE WHEN allowed IS NOT NULL THEN CAST(len(list_filter(licences, lambda x: x IS NOT NULL AND list_contains(allowed, x.type))) AS INTEGER) END AS n_eligible\n"
+        "FROM a"
+    )
+
+
 def all_statements() -> dict[str, str]:
     """Query name -> reference SQL."""
     out = {
@@ -119,5 +175,8 @@ def all_statements() -> dict[str, str]:
         "parse_responses": parse_responses(),
         "capture_outcome_daily": capture_outcome_daily(),
         "lookup_queue": lookup_queue(),
+        "verify_json_as_of_runs": verify_json_as_of_runs(),
+        "verify_preview": verify_preview(),
+        "match_eligible": match_eligible(),
     }
     return out

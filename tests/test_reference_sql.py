@@ -27,6 +27,9 @@ KEYS = {
     "parse_responses": ["capture_id"],
     "capture_outcome_daily": ["day", "outcome"],
     "lookup_queue": ["nric", "birth"],
+    "verify_json_as_of_runs": ["run_date", "row_no"],
+    "verify_preview": ["row_no"],
+    "match_eligible": ["row_no"],
 }
 
 
