@@ -33,56 +33,57 @@ from rollcall.sources.tables import read_table
 RUN_DATES = [dt.date(2026, 7, 6), dt.date(2026, 8, 3), dt.date(2026, 9, 7), dt.date(2026, 10, 5), dt.date(2026, 11, 2), dt.date(2026, 12, 7)]
 
 
-def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
+def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The input table ``name`` under ``root``, with the session configured for the jobs."""
     configure(spark)
     return read_table(spark, root, name)
 
 
 def validate_id(spark: SparkSession, root: str) -> DataFrame:
     """row_no, nric and whether the identity number has the accepted shape."""
-    d = _t(spark, root, "drivers")
+    d = load_table(spark, root, "drivers")
     return d.select("row_no", "nric", id_ok(F.col("nric")).alias("id_ok"))
 
 
 def validate_dob(spark: SparkSession, root: str) -> DataFrame:
     """row_no, birth and whether it is a real day-month-year date."""
-    d = _t(spark, root, "drivers")
+    d = load_table(spark, root, "drivers")
     return d.select("row_no", "birth", dob_ok(F.col("birth")).alias("dob_ok"))
 
 
 def current_responses(spark: SparkSession, root: str) -> DataFrame:
     """The one current JSON capture per lookup key."""
-    return _current_responses(_t(spark, root, "api_captures"))
+    return _current_responses(load_table(spark, root, "api_captures"))
 
 
 def current_pages(spark: SparkSession, root: str) -> DataFrame:
     """The one current HTML page capture per lookup key."""
-    return _current_pages(_t(spark, root, "page_captures"))
+    return _current_pages(load_table(spark, root, "page_captures"))
 
 
 def parse_responses(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct JSON capture's readability and record flags and licence list."""
-    return _parse_responses(_t(spark, root, "api_captures"))
+    return _parse_responses(load_table(spark, root, "api_captures"))
 
 
 def extract_html_tables(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct page capture's results-area flags and licence list."""
-    return _extract_html_tables(_t(spark, root, "page_captures"))
+    return _extract_html_tables(load_table(spark, root, "page_captures"))
 
 
 def lookup_registry(spark: SparkSession, root: str) -> DataFrame:
     """Each roster row with the id and time of its current JSON capture."""
-    return _lookup_registry(_t(spark, root, "drivers"), _current_responses(_t(spark, root, "api_captures")))
+    return _lookup_registry(load_table(spark, root, "drivers"), _current_responses(load_table(spark, root, "api_captures")))
 
 
 def match_eligible(spark: SparkSession, root: str) -> DataFrame:
     """Each roster row's eligible licences from its readable current capture."""
-    return _match_eligible(_t(spark, root, "drivers"), verify.parsed_current_responses(_t(spark, root, "api_captures")))
+    return _match_eligible(load_table(spark, root, "drivers"), verify.parsed_current_responses(load_table(spark, root, "api_captures")))
 
 
 def explode_licences(spark: SparkSession, root: str) -> DataFrame:
     """One row per licence record of the readable current captures."""
-    return _explode(verify.parsed_current_responses(_t(spark, root, "api_captures")))
+    return _explode(verify.parsed_current_responses(load_table(spark, root, "api_captures")))
 
 
 def licence_status_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -102,22 +103,22 @@ def expiry_format_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def verify_json(spark: SparkSession, root: str) -> DataFrame:
     """The JSON licence check of every roster row."""
-    return verify.verify_json(_t(spark, root, "drivers"), _t(spark, root, "api_captures"))
+    return verify.verify_json(load_table(spark, root, "drivers"), load_table(spark, root, "api_captures"))
 
 
 def verify_html(spark: SparkSession, root: str) -> DataFrame:
     """The HTML-page licence check of every roster row."""
-    return verify.verify_html(_t(spark, root, "drivers"), _t(spark, root, "page_captures"))
+    return verify.verify_html(load_table(spark, root, "drivers"), load_table(spark, root, "page_captures"))
 
 
 def verify_preview(spark: SparkSession, root: str) -> DataFrame:
     """The 50-row trial check."""
-    return verify.verify_preview(_t(spark, root, "drivers"), _t(spark, root, "api_captures"))
+    return verify.verify_preview(load_table(spark, root, "drivers"), load_table(spark, root, "api_captures"))
 
 
 def compare_json_html(spark: SparkSession, root: str) -> DataFrame:
     """Rows whose JSON and HTML verdicts disagree."""
-    return verify.compare_json_html(_t(spark, root, "drivers"), _t(spark, root, "api_captures"), _t(spark, root, "page_captures"))
+    return verify.compare_json_html(load_table(spark, root, "drivers"), load_table(spark, root, "api_captures"), load_table(spark, root, "page_captures"))
 
 
 def expiry_corrections(spark: SparkSession, root: str) -> DataFrame:
@@ -137,43 +138,43 @@ def approx_distinct_ids_by_remark(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_valid_expiry_by_date(spark: SparkSession, root: str, expiry_format: str = "yyyy-MM-dd") -> DataFrame:
     """Chronological expiry of passing rows, beside the string maximum."""
-    return verify.latest_valid_expiry_by_date(_t(spark, root, "drivers"), _t(spark, root, "api_captures"), expiry_format)
+    return verify.latest_valid_expiry_by_date(load_table(spark, root, "drivers"), load_table(spark, root, "api_captures"), expiry_format)
 
 
 def lookup_queue(spark: SparkSession, root: str) -> DataFrame:
     """Valid keys that still need a registry call."""
-    return profiling.lookup_queue(_t(spark, root, "drivers"), verify.parsed_current_responses(_t(spark, root, "api_captures")))
+    return profiling.lookup_queue(load_table(spark, root, "drivers"), verify.parsed_current_responses(load_table(spark, root, "api_captures")))
 
 
 def duplicate_roster_keys(spark: SparkSession, root: str) -> DataFrame:
     """IDs on more than one roster row."""
-    return profiling.duplicate_roster_keys(_t(spark, root, "drivers"))
+    return profiling.duplicate_roster_keys(load_table(spark, root, "drivers"))
 
 
 def orphan_captures(spark: SparkSession, root: str) -> DataFrame:
     """Captured keys that match no roster row."""
-    return profiling.orphan_captures(_t(spark, root, "drivers"), _t(spark, root, "api_captures"))
+    return profiling.orphan_captures(load_table(spark, root, "drivers"), load_table(spark, root, "api_captures"))
 
 
 def capture_outcome_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily registry-call outcomes."""
-    a = _t(spark, root, "api_captures").dropDuplicates(["capture_id"])
+    a = load_table(spark, root, "api_captures").dropDuplicates(["capture_id"])
     return profiling.capture_outcome_daily(with_parsed_body(a.select("capture_id", "nric", "birth", "captured_at", "body")))
 
 
 def approx_capture_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Daily approximate landing-delay quantiles."""
-    return profiling.approx_capture_delay_quantiles(_t(spark, root, "api_captures"))
+    return profiling.approx_capture_delay_quantiles(load_table(spark, root, "api_captures"))
 
 
 def approx_distinct_captured_keys(spark: SparkSession, root: str) -> DataFrame:
     """Daily approximate distinct captured keys."""
-    return profiling.approx_distinct_captured_keys(_t(spark, root, "api_captures"))
+    return profiling.approx_distinct_captured_keys(load_table(spark, root, "api_captures"))
 
 
 def assign_shards(spark: SparkSession, root: str, n: int = 40) -> DataFrame:
     """row_no and its export shard."""
-    return _assign_shards(_t(spark, root, "drivers").select("row_no"), n)
+    return _assign_shards(load_table(spark, root, "drivers").select("row_no"), n)
 
 
 def shard_manifest(spark: SparkSession, root: str, n: int = 40) -> DataFrame:
@@ -183,63 +184,63 @@ def shard_manifest(spark: SparkSession, root: str, n: int = 40) -> DataFrame:
 
 def verify_json_as_of_runs(spark: SparkSession, root: str) -> DataFrame:
     """The JSON verdict of every roster row as it stood on each past run date."""
-    return history.verify_json_as_of_runs(_t(spark, root, "drivers"), _t(spark, root, "api_captures"), RUN_DATES)
+    return history.verify_json_as_of_runs(load_table(spark, root, "drivers"), load_table(spark, root, "api_captures"), RUN_DATES)
 
 
 def read_roster_csv(spark: SparkSession, root: str) -> DataFrame:
     """Roster extract CSV lines as typed roster rows."""
-    return exports.read_roster_csv(_t(spark, root, "export_lines")).rows
+    return exports.read_roster_csv(load_table(spark, root, "export_lines")).rows
 
 
 def collate_report(spark: SparkSession, root: str, run_date: dt.date = RUN_DATES[-1]) -> DataFrame:
     """One run's shard results gathered into a dated report, written as header CSV (quarantine beside it)."""
     out = job_dir(spark, "collate", root)
-    return reports.publish(exports.collate_report(_t(spark, root, "export_lines"), run_date), out)
+    return reports.publish(exports.collate_report(load_table(spark, root, "export_lines"), run_date), out)
 
 
 def backfill_reports(spark: SparkSession, root: str) -> DataFrame:
     """Every past run's collated report, written as one report per run date."""
     out = job_dir(spark, "backfill", root)
-    return reports.publish(exports.collate(_t(spark, root, "export_lines")), out)
+    return reports.publish(exports.collate(load_table(spark, root, "export_lines")), out)
 
 
 def latest_report(spark: SparkSession, root: str) -> DataFrame:
     """The newest collated report."""
-    return reports.latest_report(_t(spark, root, "export_lines"))
+    return reports.latest_report(load_table(spark, root, "export_lines"))
 
 
 def run_over_run_changes(spark: SparkSession, root: str) -> DataFrame:
     """Rows whose outcome changed between the two newest reports."""
-    return reports.run_over_run_changes(reports.backfill_reports(_t(spark, root, "export_lines")))
+    return reports.run_over_run_changes(reports.backfill_reports(load_table(spark, root, "export_lines")))
 
 
 def unreadable_export_files(spark: SparkSession, root: str) -> DataFrame:
     """Exported CSV files that cannot be read."""
-    return exports.unreadable_export_files(_t(spark, root, "export_lines"))
+    return exports.unreadable_export_files(load_table(spark, root, "export_lines"))
 
 
 def run_completeness(spark: SparkSession, root: str) -> DataFrame:
     """Missing, empty, unreadable and rerun shard files per run folder."""
-    return exports.run_completeness(_t(spark, root, "export_lines"))
+    return exports.run_completeness(load_table(spark, root, "export_lines"))
 
 
 def extract_roster(spark: SparkSession, root: str, run_date: dt.date = RUN_DATES[-1]) -> DataFrame:
     """Write the dated roster extract below the work folder and return it as written."""
     out = job_dir(spark, "monthly", root)
-    return monthly.extract_roster(_t(spark, root, "drivers"), run_date, out)
+    return monthly.extract_roster(load_table(spark, root, "drivers"), run_date, out)
 
 
 def monthly_vl_check(spark: SparkSession, root: str, run_date: dt.date = RUN_DATES[-1], encrypt: bool = True) -> DataFrame:
     """A whole monthly cycle (extract, check, shard files, report) with nric and birth encrypted in the files."""
     out = job_dir(spark, "monthly", root)
-    keys = _t(spark, root, "cipher_keys") if encrypt else None
-    return monthly.monthly_vl_check(_t(spark, root, "drivers"), _t(spark, root, "api_captures"), run_date, out, keys)
+    keys = load_table(spark, root, "cipher_keys") if encrypt else None
+    return monthly.monthly_vl_check(load_table(spark, root, "drivers"), load_table(spark, root, "api_captures"), run_date, out, keys)
 
 
 def rerun_shards(spark: SparkSession, root: str, run_date: dt.date = RUN_DATES[-1], shards: frozenset[int] = frozenset({3, 17})) -> DataFrame:
     """Rerun two shards of a finished JSON run and return the run's whole results folder."""
     out = job_dir(spark, "rerun", root)
-    drivers, caps = _t(spark, root, "drivers"), _t(spark, root, "api_captures")
+    drivers, caps = load_table(spark, root, "drivers"), load_table(spark, root, "api_captures")
     monthly.write_shard_results(monthly.checked_shards(drivers, caps, run_date), out)
     return monthly.rerun_shards(drivers, caps, run_date, set(shards), out)
 
@@ -247,25 +248,25 @@ def rerun_shards(spark: SparkSession, root: str, run_date: dt.date = RUN_DATES[-
 def resume_verify_html(spark: SparkSession, root: str, run_date: dt.date = RUN_DATES[-1]) -> DataFrame:
     """Finish (or start) the browser-page run of a date, skipping shards already recorded as done."""
     out = job_dir(spark, "html_run", root)
-    return monthly.resume_verify_html(_t(spark, root, "drivers"), _t(spark, root, "page_captures"), run_date, out)
+    return monthly.resume_verify_html(load_table(spark, root, "drivers"), load_table(spark, root, "page_captures"), run_date, out)
 
 
 def encrypt_columns(spark: SparkSession, root: str) -> DataFrame:
     """The roster with nric and birth sealed under the active key."""
-    return protect.encrypt_columns(_t(spark, root, "drivers"), _t(spark, root, "cipher_keys"))
+    return protect.encrypt_columns(load_table(spark, root, "drivers"), load_table(spark, root, "cipher_keys"))
 
 
 def decrypt_columns(spark: SparkSession, root: str) -> DataFrame:
     """The sealed roster opened again; equals the roster."""
-    return protect.decrypt_columns(encrypt_columns(spark, root), _t(spark, root, "cipher_keys"))
+    return protect.decrypt_columns(encrypt_columns(spark, root), load_table(spark, root, "cipher_keys"))
 
 
 def merge_new_captures(spark: SparkSession, root: str, cutoff: dt.datetime = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
     """Stored current responses built up to ``cutoff`` with later captures merged in by key."""
     store = f"{job_dir(spark, 'merge', root)}/{uuid.uuid4().hex}/current"
-    return history.merge_new_captures(_t(spark, root, "api_captures"), cutoff, store)
+    return history.merge_new_captures(load_table(spark, root, "api_captures"), cutoff, store)
 
 
 def expiring_licences(spark: SparkSession, root: str, run_date: dt.date = RUN_DATES[-1], days: int = 60) -> DataFrame:
     """Drivers whose valid licence runs out within ``days`` of the run date."""
-    return verify.expiring_licences(_t(spark, root, "drivers"), _t(spark, root, "api_captures"), run_date, days)
+    return verify.expiring_licences(load_table(spark, root, "drivers"), load_table(spark, root, "api_captures"), run_date, days)

@@ -153,6 +153,21 @@ def match_eligible() -> str:
     )
 
 
+def latest_valid_expiry_by_date() -> str:
+    """Rows reaching the Valid step: string-maximum expiry and the latest strict yyyy-MM-dd date."""
+    text = verify_json()
+    text = _replace_once(
+        text,
+        "        min(p.rank) FILTER (WHERE ru.ltype IS NOT NULL) AS best_rank\n",
+        "        min(p.rank) FILTER (WHERE ru.ltype IS NOT NULL) AS best_rank,\n"
+        "        max(TRY_CAST(l.lexpiry AS DATE)) FILTER (WHERE ru.ltype IS NOT NULL AND l.lstatus = 'Valid'\n"
+        "            AND regexp_full_match(l.lexpiry, '[0-9]{4}-[0-9]{2}-[0-9]{2}')) AS max_date\n",
+    )
+    text = _replace_once(text, "x.max_expiry, x.best_rank,", "x.max_expiry, x.best_rank, x.max_date,")
+    head = text[: text.rindex("SELECT row_no, name, nric, birth, type, car_type, vl_expiry_date, company, vehicle_no,")]
+    return head + "SELECT row_no, max_expiry AS expiry_string, max_date AS expiry_date FROM verdict WHERE pre_remarks IS NULL"
+
+
 def all_statements() -> dict[str, str]:
     """Query name -> reference SQL."""
     out = {
@@ -178,5 +193,6 @@ def all_statements() -> dict[str, str]:
         "verify_json_as_of_runs": verify_json_as_of_runs(),
         "verify_preview": verify_preview(),
         "match_eligible": match_eligible(),
+        "latest_valid_expiry_by_date": latest_valid_expiry_by_date(),
     }
     return out

@@ -17,7 +17,7 @@ def test_approx_distinct_ids_by_remark(spark, sf001):
 
 
 def test_approx_distinct_captured_keys(spark, sf001):
-    caps = jobs._t(spark, sf001, "api_captures")
+    caps = jobs.load_table(spark, sf001, "api_captures")
     exact = {
         r["day"]: (r["n"], r["keys"])
         for r in caps.groupBy(utc_date(F.col("captured_at")).alias("day"))
@@ -32,7 +32,7 @@ def test_approx_distinct_captured_keys(spark, sf001):
 
 
 def test_approx_capture_delay_quantiles(spark, sf001):
-    caps = jobs._t(spark, sf001, "api_captures").dropDuplicates(["capture_id"])
+    caps = jobs.load_table(spark, sf001, "api_captures").dropDuplicates(["capture_id"])
     delays = caps.select(
         utc_date(F.col("received_at")).alias("day"),
         ((F.unix_micros("received_at") - F.unix_micros("captured_at")) / 1e6).alias("d"),

@@ -45,7 +45,7 @@ def by_file(lines):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_read_roster_csv_brute(spark, data_dir, scale):
     root = os.path.join(data_dir, scale)
-    files = by_file(jobs._t(spark, root, "export_lines").collect())
+    files = by_file(jobs.load_table(spark, root, "export_lines").collect())
     want, bad = set(), set()
     for f, lines in files.items():
         if f.rsplit("/", 1)[-1] != "drivers.csv":
@@ -59,7 +59,7 @@ def test_read_roster_csv_brute(spark, data_dir, scale):
                 bad.add((f, n))
             else:
                 want.add((f, n) + typed(header, row, ROSTER))
-    split = exports.read_roster_csv(jobs._t(spark, root, "export_lines"))
+    split = exports.read_roster_csv(jobs.load_table(spark, root, "export_lines"))
     assert {tuple(r) for r in split.rows.collect()} == want
     assert {(r["file"], r["line_no"]) for r in split.quarantine.collect()} == bad
 
@@ -67,7 +67,7 @@ def test_read_roster_csv_brute(spark, data_dir, scale):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_collate_brute(spark, data_dir, scale):
     root = os.path.join(data_dir, scale)
-    files = by_file(jobs._t(spark, root, "export_lines").collect())
+    files = by_file(jobs.load_table(spark, root, "export_lines").collect())
     want = set()
     for f, lines in files.items():
         name = f.rsplit("/", 1)[-1]
@@ -81,5 +81,5 @@ def test_collate_brute(spark, data_dir, scale):
         for n, line in lines.items():
             if n > 1:
                 want.add((f, n, run) + typed(header, fields(line), RESULT))
-    got = {tuple(r) for r in exports.collate(jobs._t(spark, root, "export_lines")).rows.collect()}
+    got = {tuple(r) for r in exports.collate(jobs.load_table(spark, root, "export_lines")).rows.collect()}
     assert got == want

@@ -101,7 +101,7 @@ def brute(html):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_extract_matches_brute_force(spark, data_dir, scale):
     root = os.path.join(data_dir, scale)
-    pages = jobs._t(spark, root, "page_captures").dropDuplicates(["capture_id"]).select("capture_id", "html").collect()
+    pages = jobs.load_table(spark, root, "page_captures").dropDuplicates(["capture_id"]).select("capture_id", "html").collect()
     want = {r["capture_id"]: brute(r["html"]) for r in pages}
     got = {
         r["capture_id"]: (r["has_div"], r["no_record"], r["readable"], None if r["licences"] is None else [tuple(l) for l in r["licences"]])

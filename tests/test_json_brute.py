@@ -42,7 +42,7 @@ def brute(body):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_parse_matches_brute_force(spark, data_dir, scale):
     root = os.path.join(data_dir, scale)
-    caps = jobs._t(spark, root, "api_captures").dropDuplicates(["capture_id"]).select("capture_id", "body").collect()
+    caps = jobs.load_table(spark, root, "api_captures").dropDuplicates(["capture_id"]).select("capture_id", "body").collect()
     want = {r["capture_id"]: brute(r["body"]) for r in caps}
     got = {
         r["capture_id"]: (r["unreadable"], r["no_record"], r["no_licences"], None if r["licences"] is None else [None if l is None else tuple(l) for l in r["licences"]])

@@ -30,6 +30,7 @@ KEYS = {
     "verify_json_as_of_runs": ["run_date", "row_no"],
     "verify_preview": ["row_no"],
     "match_eligible": ["row_no"],
+    "latest_valid_expiry_by_date": ["row_no"],
 }
 
 

@@ -116,7 +116,7 @@ def check_html(d, pages):
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def tables(request, spark, data_dir):
     root = os.path.join(data_dir, request.param)
-    return root, jobs._t(spark, root, "drivers").collect(), jobs._t(spark, root, "api_captures").collect(), jobs._t(spark, root, "page_captures").collect()
+    return root, jobs.load_table(spark, root, "drivers").collect(), jobs.load_table(spark, root, "api_captures").collect(), jobs.load_table(spark, root, "page_captures").collect()
 
 
 def test_verify_json_brute(spark, tables):
