@@ -30,9 +30,20 @@ _CSV = {
 _READ = {**_CSV, "multiLine": "true", "mode": "FAILFAST", "emptyValue": ""}
 
 
+def _rebalanced(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Group rows of one output partition into few tasks before a partitioned write.
+
+    The rebalance hint shuffles by the partition columns and lets adaptive
+    execution merge small partitions and split large ones, so each output
+    folder gets a few files instead of one per task, and no folder is
+    written by a single oversized task.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write header CSV under ``path``; with ``partition_by``, replace only the partitions written."""
-    writer = df.write.mode("overwrite").options(**_CSV)
+    writer = _rebalanced(df, partition_by).write.mode("overwrite").options(**_CSV)
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.csv(path)
@@ -45,7 +56,7 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write parquet; with ``partition_by``, replace only the partitions written."""
-    writer = df.write.mode("overwrite")
+    writer = _rebalanced(df, partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
