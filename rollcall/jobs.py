@@ -270,3 +270,8 @@ def merge_new_captures(spark: SparkSession, root: str, cutoff: dt.datetime = dt.
 def expiring_licences(spark: SparkSession, root: str, run_date: dt.date = RUN_DATES[-1], days: int = 60) -> DataFrame:
     """Drivers whose valid licence runs out within ``days`` of the run date."""
     return verify.expiring_licences(load_table(spark, root, "drivers"), load_table(spark, root, "api_captures"), run_date, days)
+
+
+def verify_html_as_of_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The page verdict of every roster row as it stood on each past run date."""
+    return history.verify_html_as_of_runs(load_table(spark, root, "drivers"), load_table(spark, root, "page_captures"), RUN_DATES)

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.captures import current_by_key, current_responses
-from rollcall.operators.registry import lookup, with_parsed_body
+from rollcall.operators.registry import lookup, with_parsed_body, with_parsed_page
 from rollcall import rules as R
-from rollcall.plans.verify import json_remark, resolve, stage
+from rollcall.plans.verify import html_remark, json_remark, resolve, stage
 from rollcall.sources.stores import read_store, upsert_current
 
 _PAYLOAD = ["unreadable", "no_record", "no_licences", "licences"]
@@ -28,38 +28,51 @@ def _first_run(received: Column, ends: list[int]) -> Column:
     return search(0, len(ends))
 
 
-def verify_json_as_of_runs(drivers: DataFrame, api_captures: DataFrame, run_dates: list[dt.date]) -> DataFrame:
-    """run_date, row_no, expiry, remarks: each run's verdict from the captures landed by the end of that day.
-
-    Each capture is parsed once and copied to every run it had landed for
-    (at most the number of runs), the current answer per (run, key) is one
-    partial aggregate, and each key's answers are gathered into a map with
-    at most one entry per run. The roster is then joined once on the key
-    and only afterwards fanned out to the run dates, so it is shuffled once
-    rather than once per run.
+def _as_of_runs(drivers: DataFrame, parsed: DataFrame, landed_at: str, payload: list[str], run_dates: list[dt.date]) -> DataFrame:
+    """Roster rows once per run date, each joined to its key's newest answer landed by the end of that day.
+
+    Each answer is copied to every run it had landed for (at most the
+    number of runs), the newest per (run, key) is one partial aggregate,
+    and each key's answers are gathered into a map with at most one entry
+    per run. The roster is then joined once on the key and only afterwards
+    fanned out to the run dates, so it is shuffled once rather than once
+    per run.
     """
     dates = sorted(run_dates)
     epoch = dt.date(1970, 1, 1)
     ends = [((d - epoch).days + 1) * 86_400_000_000 for d in dates]
     date_array = F.array(*[F.lit(d) for d in dates])
-    first = _first_run(F.unix_micros("received_at"), ends)
-    parsed = with_parsed_body(api_captures.select("nric", "birth", "capture_id", "captured_at", "received_at", "body"))
+    first = _first_run(F.unix_micros(landed_at), ends)
     landed = (
         parsed.withColumn("_first", first)
         .filter(F.col("_first") < len(dates))
         .withColumn("run_date", F.explode(F.slice(date_array, F.col("_first") + 1, len(dates))))
     )
-    current = current_by_key(landed, _PAYLOAD, key=["run_date", "nric", "birth"])
-    answer = F.struct("capture_id", *_PAYLOAD)
+    current = current_by_key(landed, payload, key=["run_date", "nric", "birth"])
+    answer = F.struct("capture_id", *payload)
     per_key = current.groupBy("nric", "birth").agg(F.map_from_entries(F.collect_list(F.struct("run_date", answer))).alias("_runs"))
     joined = lookup(drivers, per_key).withColumn("run_date", F.explode(date_array))
-    picked = joined.withColumn("_a", F.element_at(F.col("_runs"), F.col("run_date"))).select(
-        *drivers.columns, "run_date", *[F.col("_a")[c].alias(c) for c in ("capture_id", *_PAYLOAD)]
+    return joined.withColumn("_a", F.element_at(F.col("_runs"), F.col("run_date"))).select(
+        *drivers.columns, "run_date", *[F.col("_a")[c].alias(c) for c in ("capture_id", *payload)]
     )
+
+
+def verify_json_as_of_runs(drivers: DataFrame, api_captures: DataFrame, run_dates: list[dt.date]) -> DataFrame:
+    """run_date, row_no, expiry, remarks: each run's JSON verdict from the captures received by the end of that day (UTC)."""
+    parsed = with_parsed_body(api_captures.select("nric", "birth", "capture_id", "captured_at", "received_at", "body"))
+    picked = _as_of_runs(drivers, parsed, "received_at", _PAYLOAD, run_dates)
     staged = stage(picked, R.JSON_RULES)
     return resolve(staged, json_remark(), R.JSON_RULES).select("run_date", "row_no", "expiry", "remarks")
 
 
+def verify_html_as_of_runs(drivers: DataFrame, page_captures: DataFrame, run_dates: list[dt.date]) -> DataFrame:
+    """run_date, row_no, expiry, remarks: each run's page verdict from the pages captured by the end of that day (UTC)."""
+    parsed = with_parsed_page(page_captures.select("nric", "birth", "capture_id", "captured_at", "html"))
+    picked = _as_of_runs(drivers, parsed, "captured_at", ["has_div", "no_record", "readable", "licences"], run_dates)
+    staged = stage(picked, R.HTML_RULES)
+    return resolve(staged, html_remark(R.HTML_RULES), R.HTML_RULES).select("run_date", "row_no", "expiry", "remarks")
+
+
 def merge_new_captures(api_captures: DataFrame, cutoff, store_path: str, buckets: int = 64) -> DataFrame:
     """Build the stored current-response table from captures landed by ``cutoff``, then upsert the later ones.
 

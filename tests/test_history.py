@@ -26,6 +26,23 @@ def test_as_of_runs_matches_brute_force(spark, data_dir):
     got.unpersist()
 
 
+def test_html_as_of_runs_matches_brute_force(spark, data_dir):
+    from rollcall.plans.history import verify_html_as_of_runs
+    from rollcall.plans.verify import verify_html
+
+    root = os.path.join(data_dir, "odd")
+    d, pages = read_table(spark, root, "drivers"), read_table(spark, root, "page_captures")
+    got = verify_html_as_of_runs(d, pages, RUNS).cache()
+    assert got.count() == len(RUNS) * d.count()
+    for rd in RUNS:
+        end = dt.datetime.combine(rd + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
+        want = verify_html(d, pages.filter(F.col("captured_at") < F.lit(end))).select("row_no", "expiry", "remarks")
+        mine = got.filter(F.col("run_date") == F.lit(rd)).select("row_no", "expiry", "remarks")
+        assert mine.exceptAll(want).count() == 0
+        assert want.exceptAll(mine).count() == 0
+    got.unpersist()
+
+
 def test_compare_and_queue_by_composition(spark, data_dir):
     from rollcall.operators.captures import current_pages, current_responses
     from rollcall.operators.profiling import lookup_queue
