@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from rollcall.operators.captures import KEY, current_by_key
 from rollcall.operators.registry import with_parsed_body, with_parsed_page
 from rollcall.plans.verify import check_html, check_json
-from rollcall.sources.sinks import read_table_if_exists
-from rollcall.sources.stores import DEFAULT_BUCKETS, read_store, replace_rows, upsert, upsert_current
+from rollcall.sources.sinks import read_table_if_exists, write_table
+from rollcall.sources.stores import DEFAULT_BUCKETS, bucket_of, read_store, replace_rows, upsert, upsert_current
 
 CAPTURE_COLUMNS = ["nric", "birth", "capture_id", "captured_at", "http_status", "body"]
 PAGE_COLUMNS = ["nric", "birth", "capture_id", "captured_at", "html"]
@@ -62,9 +62,22 @@ def _verdict_store_init(roster: DataFrame, empty_answers: DataFrame, check, verd
         upsert(check(roster, empty_answers), verdicts, ["row_no"], replace_rows(["row_no"]), buckets)
 
 
-def _changed_rows(roster: DataFrame, batch: DataFrame) -> DataFrame:
+def _roster_by_key(drivers: DataFrame, path: str, buckets: int) -> DataFrame:
+    """The roster copied once into a table partitioned by key bucket (reused across restarts)."""
+    spark = drivers.sparkSession
+    stored = read_table_if_exists(spark, path)
+    if stored is None:
+        write_table(drivers.withColumn("bucket", bucket_of(KEY, buckets)), path, ["bucket"])
+        stored = spark.read.parquet(path)
+    return stored
+
+
+def _changed_rows(roster_by_key: DataFrame, batch: DataFrame, columns: list[str], buckets: int) -> DataFrame:
+    """Roster rows whose key occurs in the batch, reading only the roster buckets those keys fall in."""
     keys = batch.select(*KEY).distinct()
-    return roster.join(keys, KEY, "left_semi")
+    # bucket numbers of the batch: at most ``buckets`` rows, so the broadcast is bounded
+    touched = F.broadcast(keys.select(bucket_of(KEY, buckets).alias("bucket")).distinct())
+    return roster_by_key.join(touched, "bucket", "left_semi").join(keys, KEY, "left_semi").select(*columns)
 
 
 def verify_json_stream(
@@ -80,11 +93,12 @@ def verify_json_stream(
     spark = drivers.sparkSession
     empty = with_parsed_body(spark.createDataFrame([], "nric string, birth string, capture_id bigint, body string"))
     _verdict_store_init(drivers, empty, check_json, verdicts, buckets)
+    roster = _roster_by_key(drivers, f"{store}_roster", buckets)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(*CAPTURE_COLUMNS).persist()
         upsert_current(batch, store, buckets)
-        rows = _changed_rows(drivers, batch)
+        rows = _changed_rows(roster, batch, drivers.columns, buckets)
         current = read_store(spark, store).join(batch.select(*KEY).distinct(), KEY, "left_semi")
         fresh = check_json(rows, with_parsed_body(current)).checkpoint(eager=True)
         token = before(fresh, batch_id) if before is not None else None
@@ -104,11 +118,12 @@ def verify_html_stream(
     spark = drivers.sparkSession
     empty = with_parsed_page(spark.createDataFrame([], "nric string, birth string, capture_id bigint, html string"))
     _verdict_store_init(drivers, empty, check_html, verdicts, buckets)
+    roster = _roster_by_key(drivers, f"{store}_roster", buckets)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(*PAGE_COLUMNS).persist()
         upsert(batch, store, KEY, _newest_page, buckets)
-        rows = _changed_rows(drivers, batch)
+        rows = _changed_rows(roster, batch, drivers.columns, buckets)
         current = read_store(spark, store).join(batch.select(*KEY).distinct(), KEY, "left_semi")
         upsert(check_html(rows, with_parsed_page(current)), verdicts, ["row_no"], replace_rows(["row_no"]), buckets)
         batch.unpersist()
