@@ -1,10 +1,10 @@
 """Stored tables updated in place by key.
 
 A stored table is parquet partitioned by ``bucket = pmod(xxhash64(key), n)``.
-An upsert reads only the buckets its changes touch (a semi join with the
-touched bucket numbers, at most ``n`` rows, prunes partitions), merges them
-with the changes, stages the result and writes it back with dynamic
-partition overwrite, so untouched buckets are never rewritten. The merge
+An upsert reads only the buckets its changes touch (their numbers, at most
+``n`` of them, become a partition filter), merges them with the changes,
+stages the result and writes it back with dynamic partition overwrite, so
+untouched buckets are never read or rewritten. The merge
 functions used here are idempotent, so replaying a batch after a failure
 changes nothing.
 """
@@ -28,6 +28,15 @@ def bucket_of(key: list[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
 
 
+def touched_buckets(rows_with_bucket: DataFrame) -> list[int]:
+    """Bucket numbers present in the rows: at most the bucket count, so safe to bring to the driver.
+
+    Filtering the stored table on them prunes its partition folders
+    statically, so an upsert reads only the buckets it rewrites.
+    """
+    return sorted(r[0] for r in rows_with_bucket.select("bucket").distinct().collect())
+
+
 def _remove_dir(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this module created (through the Hadoop file system of ``path``)."""
     jvm = getattr(spark, "_jvm", None)
@@ -55,8 +64,7 @@ def upsert(
     if stored is None:
         merged = merge(new.limit(0).drop("bucket"), new.drop("bucket"))
     else:
-        touched = F.broadcast(new.select("bucket").distinct())
-        old = stored.join(touched, "bucket", "left_semi").drop("bucket")
+        old = stored.filter(F.col("bucket").isin(touched_buckets(new))).drop("bucket")
         merged = merge(old, new.drop("bucket"))
     stage = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
     staged = merged.withColumn("bucket", bucket_of(key, buckets))

@@ -11,7 +11,7 @@ from rollcall.operators.captures import KEY, current_by_key
 from rollcall.operators.registry import with_parsed_body, with_parsed_page
 from rollcall.plans.verify import check_html, check_json
 from rollcall.sources.sinks import read_table_if_exists, write_table
-from rollcall.sources.stores import DEFAULT_BUCKETS, bucket_of, read_store, replace_rows, upsert, upsert_current
+from rollcall.sources.stores import DEFAULT_BUCKETS, bucket_of, read_store, replace_rows, touched_buckets, upsert, upsert_current
 
 CAPTURE_COLUMNS = ["nric", "birth", "capture_id", "captured_at", "http_status", "body"]
 PAGE_COLUMNS = ["nric", "birth", "capture_id", "captured_at", "html"]
@@ -75,9 +75,8 @@ def _roster_by_key(drivers: DataFrame, path: str, buckets: int) -> DataFrame:
 def _changed_rows(roster_by_key: DataFrame, batch: DataFrame, columns: list[str], buckets: int) -> DataFrame:
     """Roster rows whose key occurs in the batch, reading only the roster buckets those keys fall in."""
     keys = batch.select(*KEY).distinct()
-    # bucket numbers of the batch: at most ``buckets`` rows, so the broadcast is bounded
-    touched = F.broadcast(keys.select(bucket_of(KEY, buckets).alias("bucket")).distinct())
-    return roster_by_key.join(touched, "bucket", "left_semi").join(keys, KEY, "left_semi").select(*columns)
+    touched = touched_buckets(keys.withColumn("bucket", bucket_of(KEY, buckets)))
+    return roster_by_key.filter(F.col("bucket").isin(touched)).join(keys, KEY, "left_semi").select(*columns)
 
 
 def verify_json_stream(
