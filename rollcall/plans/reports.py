@@ -71,10 +71,10 @@ def publish(split: Split, out_root: str) -> DataFrame:
     write_csv(split.rows.select(*REPORT_COLUMNS), f"{out_root}/reports", ["run_date"])
     quarantined = split.quarantine.withColumn("run_date", run_date_of(F.col("file")))
     write_table(quarantined, f"{out_root}/quarantine", ["run_date"])
-    dates = split.rows.select("run_date").distinct()
+    # one value per run folder written; as a partition filter it limits the read-back to those folders
+    dates = sorted(r[0] for r in split.rows.select("run_date").distinct().collect())
     back = read_csv(spark, f"{out_root}/reports", REPORT_SCHEMA)
-    # run_date is the partition column, so this semi join prunes the report folders read
-    return back.join(dates, "run_date", "left_semi").select(
+    return back.filter(F.col("run_date").isin(dates)).select(
         "file", "line_no", "run_date", *[c for c in REPORT_COLUMNS if c not in ("file", "line_no", "run_date")]
     )
 
