@@ -59,18 +59,22 @@ def upsert(
     change (``old`` holds only rows of touched buckets; without ``bucket``).
     """
     spark = changes.sparkSession
-    new = changes.withColumn("bucket", bucket_of(key, buckets))
-    stored = read_table_if_exists(spark, path, new.schema)
-    if stored is None:
-        merged = merge(new.limit(0).drop("bucket"), new.drop("bucket"))
-    else:
-        old = stored.filter(F.col("bucket").isin(touched_buckets(new))).drop("bucket")
-        merged = merge(old, new.drop("bucket"))
-    stage = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    staged = merged.withColumn("bucket", bucket_of(key, buckets))
-    write_table(staged, stage, ["bucket"])
-    write_table(spark.read.schema(staged.schema).parquet(stage), path, ["bucket"])
-    _remove_dir(spark, stage)
+    # the changes are used twice (touched buckets, then the merge); keep them for this call
+    new = changes.withColumn("bucket", bucket_of(key, buckets)).persist()
+    try:
+        stored = read_table_if_exists(spark, path, new.schema)
+        if stored is None:
+            merged = merge(new.limit(0).drop("bucket"), new.drop("bucket"))
+        else:
+            old = stored.filter(F.col("bucket").isin(touched_buckets(new))).drop("bucket")
+            merged = merge(old, new.drop("bucket"))
+        stage = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
+        staged = merged.withColumn("bucket", bucket_of(key, buckets))
+        write_table(staged, stage, ["bucket"])
+        write_table(spark.read.schema(staged.schema).parquet(stage), path, ["bucket"])
+        _remove_dir(spark, stage)
+    finally:
+        new.unpersist()
 
 
 def read_store(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
