@@ -83,3 +83,44 @@ def test_collate_brute(spark, data_dir, scale):
                 want.add((f, n, run) + typed(header, fields(line), RESULT))
     got = {tuple(r) for r in exports.collate(jobs.load_table(spark, root, "export_lines")).rows.collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_file_checks_brute(spark, data_dir, scale):
+    root = os.path.join(data_dir, scale)
+    files = by_file(jobs.load_table(spark, root, "export_lines").collect())
+    bad = {}
+    folders = {}
+    for f, lines in files.items():
+        name = f.rsplit("/", 1)[-1]
+        header = fields(lines[1]) if 1 in lines else []
+        readable = "nric" in header
+        n_bad = sum(1 for n, line in lines.items() if n > 1 and len(fields(line)) != len(header))
+        if name.endswith(".csv") and (not readable or n_bad):
+            bad[f] = ("no header", None) if not readable else ("bad lines", n_bad)
+        m = re.search(r"(?:^|/)data/(\d{4}-\d{2}-\d{2})/([^/]+)/(rerun/)?([^/]*)$", f)
+        m2 = re.search(r"(?:^|/)data/(\d{4}-\d{2}-\d{2})/([^/]+)/", f)
+        if not m2:
+            continue
+        key = (dt.date.fromisoformat(m2.group(1)), m2.group(2))
+        c = folders.setdefault(key, {"n": set(), "header_only": 0, "unreadable": 0, "rerun": 0, "rows": 0, "extract": False})
+        if name == "drivers.csv":
+            c["extract"] = True
+        shard = re.fullmatch(r"vl_check_[A-Za-z]{3}_([0-9]+)\.csv", name)
+        if m and shard:
+            data = sum(1 for n in lines if n > 1)
+            if readable:
+                c["n"].add(int(shard.group(1)))
+                c["header_only"] += data == 0
+                c["rows"] += data
+            else:
+                c["unreadable"] += 1
+            c["rerun"] += m.group(3) is not None
+    got_bad = {r["file"]: (r["reason"], r["n_bad"]) for r in exports.unreadable_export_files(jobs.load_table(spark, root, "export_lines")).collect()}
+    assert got_bad == bad
+    got = {
+        (r["run_date"], r["batch"]): (r["shards_present"], r["header_only"], r["unreadable"], r["rerun_files"], r["data_rows"], r["has_extract"])
+        for r in exports.run_completeness(jobs.load_table(spark, root, "export_lines")).collect()
+    }
+    want = {k: (len(c["n"]), c["header_only"], c["unreadable"], c["rerun"], c["rows"], c["extract"]) for k, c in folders.items()}
+    assert got == want
