@@ -224,8 +224,9 @@ def lines_from_files(spark, root: str, pattern: str = "*.csv") -> DataFrame:
     ``file`` is the path below ``root``. Files are read as text splits in
     parallel; a line's number is its rank within its split (ordered as
     read) plus the lines of the file's earlier splits, so no task has to
-    hold a whole file. A record whose quoted field spans lines becomes
-    several lines (such records are not supported).
+    hold a whole file. An empty file is one empty line, so header checks
+    quarantine it instead of losing it. A record whose quoted field spans
+    lines becomes several lines (such records are not supported).
     """
     text = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern).text(root)
     raw = text.select(
@@ -241,9 +242,20 @@ def lines_from_files(spark, root: str, pattern: str = "*.csv") -> DataFrame:
     base = _without_scheme(F.lit(root.rstrip("/") + "/"))
     path = _without_scheme(F.col("_path"))
     rel = F.when(path.startswith(base), F.expr("substring(_p, length(_b) + 1)")).otherwise(path)
-    return (
+    lines = (
         ranked.join(offsets, ["_path", "_start"])
         .withColumn("_p", path)
         .withColumn("_b", base)
         .select(rel.alias("file"), (F.col("_offset") + F.col("_rank")).cast("bigint").alias("line_no"), "line")
     )
+    # Files without lines give no read split; they are the listed files that produced no line.
+    # The listing is the scan's own file index, which Spark already holds on the driver.
+    listed = spark.createDataFrame([(p,) for p in text.inputFiles()], "_path string").withColumn("_n", _without_scheme(F.col("_path")))
+    with_lines = raw.select(_without_scheme(F.col("_path")).alias("_n")).distinct()
+    empty = (
+        listed.join(with_lines, "_n", "left_anti")
+        .withColumn("_p", path)
+        .withColumn("_b", base)
+        .select(rel.alias("file"), F.lit(1).cast("bigint").alias("line_no"), F.lit("").alias("line"))
+    )
+    return lines.unionByName(empty)
