@@ -90,10 +90,11 @@ def fewest(large):
 
 def test_plan_is_near_the_fewest():
     rng = random.Random(2)
-    for most, least in ((1000, 1), (300, 1), (1000, 350), (340, 330)):
+    # pieces all around a third of the capacity are the hardest: pairs of the longest leave gaps just too small for a third
+    for most, least, slack in ((1000, 1, 1.01), (300, 1, 1.01), (1000, 350, 1.01), (340, 330, 1.25)):
         lengths = [rng.randint(least, most) for _ in range(5000)]
         counts = {n: lengths.count(n) for n in set(lengths)}
         runs = plan(counts, 1000)
         used = max(first + number for _, _, number, first, _ in runs)
         bound = max(sum(lengths) / 1000, fewest([n for n in lengths if n > 333]), len(lengths) / (1000 // least))
-        assert bound <= used <= bound * 1.15 + 1
+        assert bound <= used <= bound * slack + 1
