@@ -72,20 +72,23 @@ def link_near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> D
     at least ``percent`` % of their union (80 or more). Documents without
     words are linked with nothing. Repeated doc_ids keep their rows.
 
-    Equal sets are first reduced to one. Sets that share a band key meet in
-    blocks, where packed minima leave pairs of an estimate within 4 standard
-    errors of the threshold; what these connect is a group. Within a group,
-    again in blocks, full sets confirm each link that could still connect
-    two parts. No step lists the pairs of a group.
+    Equal sets are first reduced to one. Only sets that share a band key with
+    another one go on, with their packed minima. They meet in blocks, which
+    leave pairs of an estimate within 4 standard errors of the threshold;
+    what these connect is a group. Within a group, again in blocks, full
+    sets confirm each link that could still connect two parts. No step lists
+    the pairs of a group.
     """
     measured = saved(small_batches(docs.select(F.col("doc_id").cast("long"), "text")).mapInArrow(_measure(size), "doc_id long, n_shingles long, digest binary, keys array<long>, bits binary"), "signatures")
     some = measured.filter("n_shingles > 0")
     kinds = saved(some.groupBy("digest").agg(F.min(F.struct("doc_id", "keys", "bits")).alias("first")).select("digest", "first.*"), "distinct_sets")
 
-    banded = kinds.select(F.explode("keys").alias("key"), "doc_id", "bits")
+    banded = kinds.select(F.explode("keys").alias("key"), "doc_id")
+    shared = saved(banded.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key"), "shared_keys")
+    meeting = saved(banded.join(shared, "key"), "band_members").join(kinds.select("doc_id", "bits"), "doc_id")
     share = percent / 100
     cutoff = share - 4 * (share * (1 - share) / PERMUTATIONS / (1 - 2.0**-BITS)) ** 0.5
-    near = in_blocks(banded, ["key"], "doc_id", F.lit(1), 2048).select("key", "lo", "hi", "doc_id", "bits")
+    near = in_blocks(meeting, ["key"], "doc_id", F.lit(1), 2048).select("key", "lo", "hi", "doc_id", "bits")
     groups = saved(components(near.mapInArrow(_candidates(cutoff), "a long, b long")), "candidate_groups")
 
     texts = saved(docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(groups, "id"), "candidate_texts")

@@ -28,6 +28,8 @@ FLUSH = 1_500_000
 #: Bytes of text per part of the hash space and of the documents.
 PART_BYTES = 16_000_000
 
+#: Half a hash is enough for anchors: they only nominate windows, which whole hashes then decide.
+ANCHORS = "part int, hash array<int>, doc array<long>, at array<int>"
 PACKED = "part int, hash array<long>, doc array<long>, at array<int>"
 PLACES = "part int, doc array<long>, at array<int>"
 KEPT = "doc_id long, n_words long, n_removed long, kept string"
@@ -46,8 +48,8 @@ def _packed(part: np.ndarray, **columns: np.ndarray) -> pa.Table:
 class _Out:
     """Gathers positions and packs them once there are many."""
 
-    def __init__(self, parts: int):
-        self.parts, self.held, self.size = parts, [], 0
+    def __init__(self, parts: int, kind: type = np.int64):
+        self.parts, self.kind, self.held, self.size = parts, kind, [], 0
 
     def add(self, hashed: np.ndarray, doc: np.ndarray, at: np.ndarray) -> Iterator[pa.RecordBatch]:
         self.held.append((hashed, doc, at))
@@ -60,13 +62,13 @@ class _Out:
             hashed, doc, at = (np.concatenate(x) for x in zip(*self.held))
             # a part is a second hash, so entries of one part still differ in all 64 bits
             part = (mixed(hashed ^ np.uint64(0x5851F42D4C957F2D)) % np.uint64(self.parts)).astype(np.int32)
-            yield from _packed(part, hash=hashed.view(np.int64), doc=doc, at=at).to_batches()
+            yield from _packed(part, hash=hashed.astype(self.kind), doc=doc, at=at).to_batches()
         self.held, self.size = [], 0
 
 
 def _anchors(parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out = _Out(parts)
+        out = _Out(parts, np.int32)
         for batch in batches:
             ids = batch.column(0).to_numpy()
             data, offsets = utf8(batch.column(1))
@@ -186,7 +188,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     parts = next(n for n in range(parts, 2 * parts + 2) if all(n % d for d in range(2, int(n**0.5) + 1)))  # a prime deals regular ids evenly
 
     dealt = texts.withColumn("part", F.pmod("doc_id", F.lit(parts)).cast("int")).groupBy("part")
-    anchors = texts.mapInArrow(_anchors(parts), PACKED).groupBy("part").applyInArrow(_repeats(parts, later=False), PLACES)
+    anchors = texts.mapInArrow(_anchors(parts), ANCHORS).groupBy("part").applyInArrow(_repeats(parts, later=False), PLACES)
     windows = dealt.cogroup(anchors.groupBy("part")).applyInArrow(_windows(parts), PACKED)
     later = saved(windows.groupBy("part").applyInArrow(_repeats(parts, later=True), PLACES), "repeated_windows")
     return dealt.cogroup(later.groupBy("part")).applyInArrow(_keep, KEPT)
