@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 # One field: a quoted run (with "" escapes) or an unquoted run without commas.
 # The line gets a leading comma so every field is preceded by one and no
-# match is empty (an empty match would make the scan skip a character).
-_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# match is empty (an empty match would make the scan skip a character). The
+# quoted run never backtracks, so its length is not limited by the regex stack.
+_FIELD = r',("(?:[^"]|"")*+"|[^,]*)'
 
 
 def strip_cr(line: Column) -> Column:

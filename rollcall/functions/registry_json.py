@@ -39,6 +39,18 @@ def as_object(value: Column) -> Column:
     return F.try_variant_get(value, "$", _OBJ)
 
 
+def sole_document(body: Column) -> Column:
+    """The JSON value that ``body`` consists of; null if anything but white space follows it.
+
+    The parser stops after the first value, so the body is read as the only
+    element of a list and, as a list could be closed and opened again inside
+    it, also as a member of an object.
+    """
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
+    member = F.try_parse_json(F.concat(F.lit('{"b":'), body, F.lit("}")))
+    return F.when((F.size(listed) == 1) & member.isNotNull(), F.get(listed, 0))
+
+
 def string_member(obj: Column, name: str) -> Column:
     """Member ``name`` of an object when it is a JSON string, else null."""
     value = obj[name]
@@ -65,7 +77,7 @@ def with_parsed_body(df: DataFrame, body: str = "body") -> DataFrame:
     """Adds unreadable, no_record, no_licences and licences from the JSON text in ``body``."""
     enable_json(df.sparkSession)
     cols = df.columns
-    s1 = df.withColumn("_doc", as_object(F.try_parse_json(F.col(body))))
+    s1 = df.withColumn("_doc", as_object(sole_document(F.col(body))))
     s2 = s1.select(*cols, "_doc", F.col("_doc")["status"].alias("_status"), F.col("_doc")["vlInfos"].alias("_vl"))
     s3 = s2.select(
         *cols,

@@ -64,15 +64,21 @@ REPORT_COLUMNS = [c.split()[0] for c in REPORT_SCHEMA.split(", ")]
 def publish(split: Split, out_root: str) -> DataFrame:
     """Write collated rows as header CSV per run_date and the quarantined files beside them.
 
-    Inputs are only read; the output root is separate from them. Only the
-    run dates present are replaced. Returns the written report as read back.
+    Inputs are only read; the output root is separate from them. Every run
+    date present in the input is replaced in both outputs, also by nothing:
+    a repaired file leaves quarantine, and a file that became unreadable
+    leaves the report. Returns the written report as read back.
     """
     spark = split.rows.sparkSession
     write_csv(split.rows.select(*REPORT_COLUMNS), f"{out_root}/reports", ["run_date"])
     quarantined = split.quarantine.withColumn("run_date", run_date_of(F.col("file")))
     write_table(quarantined, f"{out_root}/quarantine", ["run_date"])
     # one value per run folder written; as a partition filter it limits the read-back to those folders
-    dates = sorted(r[0] for r in split.rows.select("run_date").distinct().collect())
+    dates, kept_back = (sorted(r[0] for r in d.select("run_date").distinct().collect()) for d in (split.rows, quarantined))
+    for day in set(kept_back) - set(dates):
+        write_csv(split.rows.limit(0).select(*REPORT_COLUMNS).drop("run_date"), f"{out_root}/reports/run_date={day}")
+    for day in set(dates) - set(kept_back):
+        write_table(quarantined.limit(0).drop("run_date"), f"{out_root}/quarantine/run_date={day}")
     back = read_csv(spark, f"{out_root}/reports", REPORT_SCHEMA)
     return back.filter(F.col("run_date").isin(dates)).select(
         "file", "line_no", "run_date", *[c for c in REPORT_COLUMNS if c not in ("file", "line_no", "run_date")]

@@ -168,23 +168,24 @@ def strict_date(text: Column, fmt: str) -> Column:
     return F.when(F.date_format(d, fmt) == text, d)
 
 
-def latest_valid_expiry_by_date(drivers: DataFrame, api_captures: DataFrame, expiry_format: str = "yyyy-MM-dd") -> DataFrame:
-    """For rows reaching the Valid step: the string-maximum expiry and the latest real date in ``expiry_format``."""
+def latest_valid_expiry_by_date(drivers: DataFrame, api_captures: DataFrame, *expiry_formats: str) -> DataFrame:
+    """For rows reaching the Valid step: the string-maximum expiry and the latest real date in one of ``expiry_formats`` (yyyy-MM-dd if none is given)."""
+    formats = expiry_formats or ("yyyy-MM-dd",)
     answers = parsed_current_responses(api_captures).select("nric", "birth", *_PARSED)
     staged = stage(lookup(drivers, answers), R.JSON_RULES)
     out = resolve(staged, json_remark(R.JSON_RULES), R.JSON_RULES)
     valid = F.filter(F.col("_eligible"), lambda l: l["status"] == R.VALID)
-    latest = F.array_max(F.filter(F.transform(valid, lambda l: strict_date(l["expiryDate"], expiry_format)), lambda d: d.isNotNull()))
+    latest = F.array_max(F.filter(F.transform(valid, lambda l: F.coalesce(*(strict_date(l["expiryDate"], f) for f in formats))), lambda d: d.isNotNull()))
     return out.filter(F.col("_pre").isNull()).select("row_no", F.col("expiry").alias("expiry_string"), latest.alias("expiry_date"))
 
 
-def expiring_licences(drivers: DataFrame, api_captures: DataFrame, run_date, days: int = 60, expiry_format: str = "yyyy-MM-dd") -> DataFrame:
+def expiring_licences(drivers: DataFrame, api_captures: DataFrame, run_date, days: int = 60, expiry_formats: tuple[str, ...] = ("yyyy-MM-dd", "dd-MM-yyyy")) -> DataFrame:
     """Rows whose latest valid licence expires within ``days`` after ``run_date`` (inclusive), for renewal reminders.
 
-    Uses the chronological expiry of ``latest_valid_expiry_by_date``; rows
-    whose expiries do not parse in ``expiry_format`` are left out.
+    Uses the chronological expiry of ``latest_valid_expiry_by_date``; dates
+    may be written in any of ``expiry_formats``.
     """
-    dated = latest_valid_expiry_by_date(drivers, api_captures, expiry_format)
+    dated = latest_valid_expiry_by_date(drivers, api_captures, *expiry_formats)
     start = F.lit(run_date).cast("date")
     soon = dated.filter((F.col("expiry_date") >= start) & (F.col("expiry_date") <= F.date_add(start, days)))
     roster = drivers.select("row_no", "nric", "name", "type", "company")

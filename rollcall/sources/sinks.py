@@ -41,11 +41,11 @@ def _rebalanced(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
     return df.hint("rebalance", *partition_by) if partition_by else df
 
 
-def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write header CSV under ``path``; with ``partition_by``, replace only the partitions written."""
+def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None, replace_all: bool = False) -> None:
+    """Write header CSV under ``path``; with ``partition_by``, replace only the partitions written unless ``replace_all``."""
     writer = _rebalanced(df, partition_by).write.mode("overwrite").options(**_CSV)
     if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static" if replace_all else "dynamic")
     writer.csv(path)
 
 
@@ -67,5 +67,7 @@ def read_table_if_exists(spark: SparkSession, path: str, schema=None) -> DataFra
     try:
         reader = spark.read.schema(schema) if schema else spark.read
         return reader.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None

@@ -36,25 +36,20 @@ def current_responses_stream(captures: DataFrame, store: str, checkpoint: str, b
     return run(captures, on_batch, checkpoint, once)
 
 
-def unreadable_captures_stream(captures: DataFrame, out: str, checkpoint: str, delay: str = "1 hour", once: bool = True):
-    """Append each distinct unreadable capture to ``out`` once (parquet file sink, exactly-once).
+def unreadable_captures_stream(captures: DataFrame, store: str, checkpoint: str, buckets: int = DEFAULT_BUCKETS, once: bool = True):
+    """Keep each distinct unreadable capture in ``store`` once, however late it or its copies land.
 
-    Copies of a capture share its received_at, so de-duplication state is
-    kept only for ``delay`` behind the landing-time watermark.
+    The table is keyed by capture_id and a batch replaces the rows it
+    repeats, so nothing is dropped for being late and a replayed batch
+    changes nothing.
     """
-    parsed = with_parsed_body(captures.select("capture_id", "nric", "birth", "captured_at", "received_at", "http_status", "body"))
-    unreadable = (
-        parsed.filter(F.col("unreadable"))
-        .withWatermark("received_at", delay)
-        .dropDuplicatesWithinWatermark(["capture_id"])
-        .select("capture_id", "nric", "birth", "captured_at", "http_status", "body")
-    )
-    writer = unreadable.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint).outputMode("append")
-    writer = writer.trigger(availableNow=True) if once else writer
-    query = writer.start()
-    if once:
-        query.awaitTermination()
-    return query
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        parsed = with_parsed_body(batch.select("capture_id", *(c for c in CAPTURE_COLUMNS if c != "capture_id")))
+        new = parsed.filter(F.col("unreadable")).select("capture_id", "nric", "birth", "captured_at", "http_status", "body").dropDuplicates(["capture_id"])
+        upsert(new, store, ["capture_id"], replace_rows(["capture_id"]), buckets)
+
+    return run(captures, on_batch, checkpoint, once)
 
 
 def _verdict_store_init(roster: DataFrame, empty_answers: DataFrame, check, verdicts: str, buckets: int) -> None:

@@ -35,34 +35,25 @@ def dob_ok(v):
         return False
 
 
-def allowed(dtype, car):
-    if dtype in ("PRIVATE_HIRE", "HOURLY_RENTAL"):
-        return [BDVL] if car == 3001 else [TDVL, PDVL]
-    if dtype == "TAXI":
-        return [TDVL]
-    return None
+#: Licences that count, by driver type and whether the vehicle is a bus.
+FITTING = {
+    ("PRIVATE_HIRE", False): {TDVL, PDVL}, ("PRIVATE_HIRE", True): {BDVL},
+    ("HOURLY_RENTAL", False): {TDVL, PDVL}, ("HOURLY_RENTAL", True): {BDVL},
+    ("TAXI", False): {TDVL}, ("TAXI", True): {TDVL},
+}
 
 
 def resolve(lics, dtype, car, statuses, drop_na, null_is_error):
-    ok = allowed(dtype, car)
-    if ok is None:
-        return ("Invalid driver type", None)
-    if null_is_error and any(l is None for l in lics):
-        return ("Error", None)
-    elig = [l for l in lics if l is not None and l[0] in ok]
-    if not elig:
-        return ("No valid record of corresponding license", None)
-    valid = [l for l in elig if l[1] == "Valid"]
-    if valid:
-        if drop_na:
-            ex = [l[2] for l in valid if l[2] not in (None, "", "N.A.")]
-        else:
-            ex = [l[2] for l in valid if l[2] is not None and l[2].strip() != ""]
-        return (None, max(ex) if ex else None)
-    for s in statuses:
-        if any(l[1] == s for l in elig):
-            return (s, None)
-    return ("Unknown status found", None)
+    """Every licence has a rank, the place of its remark in one list; the lowest decides."""
+    remarks = [None, *statuses, "Unknown status found", "No valid record of corresponding license"]
+    place = dict(zip(["Valid", *statuses], range(len(remarks))))
+    fitting = FITTING.get((dtype, car == 3001), set())
+    ranked = [(place.get(l[1], len(statuses) + 1), l[2] or "") for l in lics if l and l[0] in fitting]
+    rank = min([r for r, _ in ranked], default=len(remarks) - 1)
+    blank = {"", "N.A."} if drop_na else {""}
+    dates = sorted(d for r, d in ranked if r == rank == 0 and (d if drop_na else d.strip()) not in blank)
+    faults = {"Invalid driver type": not fitting, "Error": null_is_error and None in lics}
+    return next(((f, None) for f, found in faults.items() if found), (remarks[rank], dates[-1] if dates else None))
 
 
 def current(rows):
