@@ -41,12 +41,12 @@ def terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.concatenate(codes), np.concatenate(rows), np.diff(first)
 
 
-def lexicon(known: DataFrame, size: int = 1000, least: int = 4, share: float = 0.02) -> np.ndarray:
+def lexicon(known: DataFrame, size: int = 1000, least: int = 4, share: float = 0.015, times: float = 50) -> np.ndarray:
     """Codes of the terms that mark toxic documents of ``known`` (label, text), the most telling first.
 
     A term must be in at least ``least`` toxic documents and in ``share`` of
-    them, as copies of one document also share its rare words, and be eight
-    times as common there as in clean ones.
+    them, as copies of one document also share its rare words, and be ``times``
+    as common there as in clean ones.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,7 +64,7 @@ def lexicon(known: DataFrame, size: int = 1000, least: int = 4, share: float = 0
     toxic, clean = sums[0], sums[1] - sums[0]
     counted = small_batches(known.select("label", "text")).mapInArrow(count, "code long, toxic long, clean long").groupBy("code").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     ratio = ((F.col("toxic") + 0.5) / (toxic + 1)) / ((F.col("clean") + 0.5) / (clean + 1))
-    best = counted.filter(F.col("toxic") >= max(least, share * toxic)).withColumn("ratio", ratio).filter("ratio >= 8").orderBy(F.desc(F.col("toxic") * F.log("ratio")), "code").limit(size)
+    best = counted.filter(F.col("toxic") >= max(least, share * toxic)).withColumn("ratio", ratio).filter(F.col("ratio") >= times).orderBy(F.desc(F.col("toxic") * F.log("ratio")), "code").limit(size)
     return np.array([r["code"] for r in best.select("code").collect()], np.int64).view(np.uint64)
 
 
@@ -124,7 +124,7 @@ def posterior(vote: np.ndarray, rounds: int = 50) -> np.ndarray:
         on = np.clip((p @ vote + 1) / (p.sum() + 2), 0.01, 0.99)
         off = np.clip(((1 - p) @ vote + 0.01) / ((1 - p).sum() + 2), 1e-4, 0.99)
         rest = vote - np.outer(p, on) - np.outer(1 - p, off)
-        spread = np.sqrt((rest**2).mean(0)) + 1e-9
+        spread = np.sqrt((rest**2).mean(0) + 0.01)  # what hardly varies tells nothing about correlation
         together = np.clip((rest.T @ rest) / len(vote) / np.outer(spread, spread), 0, 1)
         weight = 1 / (1 + together.sum(0) - np.diag(together))
         odds = np.log(prior / (1 - prior)) + (vote * np.log(on / off) + (1 - vote) * np.log((1 - on) / (1 - off))) @ weight
