@@ -1,4 +1,4 @@
-"""Current capture per lookup key, and merging newly landed captures.
+"""Current capture per lookup key.
 
 A key (nric, birth) is captured many times; the current capture is the one
 with the greatest captured_at, ties to the greatest capture_id. Repeated
@@ -32,15 +32,3 @@ def current_responses(api_captures: DataFrame) -> DataFrame:
 def current_pages(page_captures: DataFrame) -> DataFrame:
     """Current HTML result page per (nric, birth)."""
     return current_by_key(page_captures, ["html"])
-
-
-def merge_current(stored: DataFrame, landed: DataFrame) -> DataFrame:
-    """Upsert landed captures into a current-response table.
-
-    A key's row is replaced only by a capture newer by (captured_at,
-    capture_id); new keys are inserted; merging the same rows again changes
-    nothing, because the merge is a max over a total order.
-    """
-    cols = stored.columns
-    merged = current_by_key(stored.unionByName(landed.select(*cols)), [c for c in cols if c not in KEY])
-    return merged.select(*cols)

@@ -18,8 +18,7 @@ def parse_responses(api_captures: DataFrame) -> DataFrame:
 
 def extract_html_tables(page_captures: DataFrame) -> DataFrame:
     """One row per distinct capture_id with the results area's flags and licence list."""
-    distinct = page_captures.select("capture_id", "html").dropDuplicates(["capture_id"])
-    return with_parsed_page(distinct).drop("html")
+    return with_parsed_page(page_captures.select("capture_id", "html")).drop("html").dropDuplicates(["capture_id"])
 
 
 def explode_licences(parsed_current: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from rollcall.operators.captures import current_by_key, current_responses
 from rollcall.operators.registry import lookup, with_parsed_body, with_parsed_page
 from rollcall import rules as R
 from rollcall.plans.verify import html_remark, json_remark, resolve, stage
-from rollcall.sources.stores import read_store, upsert_current
+from rollcall.sources.stores import current_table
 
 _PAYLOAD = ["unreadable", "no_record", "no_licences", "licences"]
 
@@ -28,62 +28,61 @@ def _first_run(received: Column, ends: list[int]) -> Column:
     return search(0, len(ends))
 
 
-def _as_of_runs(drivers: DataFrame, parsed: DataFrame, landed_at: str, payload: list[str], run_dates: list[dt.date]) -> DataFrame:
-    """Roster rows once per run date, each joined to its key's newest answer landed by the end of that day.
+def _newest_per_interval(captures: DataFrame, landed_at: str, payload: list[str], run_dates: list[dt.date]) -> DataFrame:
+    """Each key's newest capture among those that landed between two successive run dates.
 
-    Each answer is copied to every run it had landed for (at most the
-    number of runs), the newest per (run, key) is one partial aggregate,
-    and each key's answers are gathered into a map with at most one entry
-    per run. The roster is then joined once on the key and only afterwards
-    fanned out to the run dates, so it is shuffled once rather than once
-    per run.
+    ``first_run`` is the index of the first run that could see it. A key
+    keeps at most one row per run, whatever the number of its captures.
     """
-    dates = sorted(run_dates)
     epoch = dt.date(1970, 1, 1)
-    ends = [((d - epoch).days + 1) * 86_400_000_000 for d in dates]
-    date_array = F.array(*[F.lit(d) for d in dates])
-    first = _first_run(F.unix_micros(landed_at), ends)
-    landed = (
-        parsed.withColumn("_first", first)
-        .filter(F.col("_first") < len(dates))
-        .withColumn("run_date", F.explode(F.slice(date_array, F.col("_first") + 1, len(dates))))
-    )
-    current = current_by_key(landed, payload, key=["run_date", "nric", "birth"])
-    answer = F.struct("capture_id", *payload)
-    per_key = current.groupBy("nric", "birth").agg(F.map_from_entries(F.collect_list(F.struct("run_date", answer))).alias("_runs"))
-    joined = lookup(drivers, per_key).withColumn("run_date", F.explode(date_array))
-    return joined.withColumn("_a", F.element_at(F.col("_runs"), F.col("run_date"))).select(
-        *drivers.columns, "run_date", *[F.col("_a")[c].alias(c) for c in ("capture_id", *payload)]
-    )
+    ends = [((d - epoch).days + 1) * 86_400_000_000 for d in sorted(run_dates)]
+    landed = captures.withColumn("first_run", _first_run(F.unix_micros(landed_at), ends)).filter(F.col("first_run") < len(ends))
+    return current_by_key(landed, payload, key=["nric", "birth", "first_run"])
+
+
+def _as_of_runs(drivers: DataFrame, answers: DataFrame, payload: list[str], run_dates: list[dt.date]) -> DataFrame:
+    """Roster rows once per run date, each with its key's newest answer that landed by the end of that day.
+
+    ``answers`` holds at most one row per key and run. They are gathered
+    per key, the roster is joined once, and each run then takes the newest
+    of the answers it could see.
+    """
+    answer = F.struct("captured_at", "capture_id", "first_run", *payload)
+    per_key = answers.groupBy("nric", "birth").agg(F.collect_list(answer).alias("_answers"))
+    dates = F.array(*[F.lit(d) for d in sorted(run_dates)])
+    runs = lookup(drivers, per_key).select("*", F.posexplode(dates).alias("_run", "run_date"))
+    seen = runs.withColumn("_a", F.array_max(F.filter("_answers", lambda a: a["first_run"] <= F.col("_run"))))
+    return seen.select(*drivers.columns, "run_date", *[F.col("_a")[c].alias(c) for c in ("capture_id", *payload)])
 
 
 def verify_json_as_of_runs(drivers: DataFrame, api_captures: DataFrame, run_dates: list[dt.date]) -> DataFrame:
     """run_date, row_no, expiry, remarks: each run's JSON verdict from the captures received by the end of that day (UTC)."""
-    parsed = with_parsed_body(api_captures.select("nric", "birth", "capture_id", "captured_at", "received_at", "body"))
-    picked = _as_of_runs(drivers, parsed, "received_at", _PAYLOAD, run_dates)
-    staged = stage(picked, R.JSON_RULES)
+    answers = with_parsed_body(_newest_per_interval(api_captures, "received_at", ["body"], run_dates))
+    staged = stage(_as_of_runs(drivers, answers, _PAYLOAD, run_dates), R.JSON_RULES)
     return resolve(staged, json_remark(), R.JSON_RULES).select("run_date", "row_no", "expiry", "remarks")
 
 
 def verify_html_as_of_runs(drivers: DataFrame, page_captures: DataFrame, run_dates: list[dt.date]) -> DataFrame:
-    """run_date, row_no, expiry, remarks: each run's page verdict from the pages captured by the end of that day (UTC)."""
-    parsed = with_parsed_page(page_captures.select("nric", "birth", "capture_id", "captured_at", "html"))
-    picked = _as_of_runs(drivers, parsed, "captured_at", ["has_div", "no_record", "readable", "licences"], run_dates)
-    staged = stage(picked, R.HTML_RULES)
+    """run_date, row_no, expiry, remarks: each run's page verdict from the pages captured by the end of that day (UTC).
+
+    Pages are read before they are reduced, so that only their few fields move between tasks.
+    """
+    payload = ["has_div", "no_record", "readable", "licences"]
+    pages = with_parsed_page(page_captures.select("nric", "birth", "capture_id", "captured_at", "html"))
+    answers = _newest_per_interval(pages, "captured_at", payload, run_dates)
+    staged = stage(_as_of_runs(drivers, answers, payload, run_dates), R.HTML_RULES)
     return resolve(staged, html_remark(R.HTML_RULES), R.HTML_RULES).select("run_date", "row_no", "expiry", "remarks")
 
 
 def merge_new_captures(api_captures: DataFrame, cutoff, store_path: str, buckets: int = 64) -> DataFrame:
-    """Build the stored current-response table from captures landed by ``cutoff``, then upsert the later ones.
+    """Build the stored current-response table from captures landed by ``cutoff``, then merge the later ones into it.
 
     Returns the stored table after the merge; it equals current_responses
     over all captures for any cutoff, and merging the same rows again
     changes nothing.
     """
     cols = ["nric", "birth", "capture_id", "captured_at", "http_status", "body"]
-    landed_by = api_captures.filter(F.col("received_at") <= F.lit(cutoff))
-    later = api_captures.filter(F.col("received_at") > F.lit(cutoff)).select(*cols)
-    first = current_responses(landed_by).select(*cols)
-    upsert_current(first, store_path, buckets)
-    upsert_current(later, store_path, buckets)
-    return read_store(api_captures.sparkSession, store_path, first.schema).select(*cols)
+    table = current_table(store_path, buckets)
+    table.start(current_responses(api_captures.filter(F.col("received_at") <= F.lit(cutoff))).select(*cols))
+    table.add(current_responses(api_captures.filter(F.col("received_at") > F.lit(cutoff))).select(*cols), 1)
+    return table.read(api_captures.sparkSession)

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall import rules as R
+from rollcall.functions.html_page import PARSED_COLUMNS
 from rollcall.functions.validate import dob_ok, id_ok
 from rollcall.functions.verdict import allowed_types, eligible_licences, licence_remark, missing_reason, reconcile, valid_expiry
-from rollcall.operators.captures import current_pages, current_responses
+from rollcall.operators.captures import current_by_key, current_responses
 from rollcall.operators.registry import lookup, with_parsed_body, with_parsed_page
 
 _PARSED = ("capture_id", "unreadable", "no_record", "no_licences", "licences")
@@ -32,8 +33,11 @@ def parsed_current_responses(api_captures: DataFrame) -> DataFrame:
 
 
 def parsed_current_pages(page_captures: DataFrame) -> DataFrame:
-    """current_pages with the page extracted (html kept)."""
-    return with_parsed_page(current_pages(page_captures))
+    """The current page per key as its extracted fields.
+
+    Pages are read before they are reduced to one per key, so that whole pages never move between tasks.
+    """
+    return current_by_key(with_parsed_page(page_captures), list(PARSED_COLUMNS))
 
 
 def key_check(ruleset: R.RuleSet) -> Column:

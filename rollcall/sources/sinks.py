@@ -54,11 +54,11 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).options(**_READ).csv(path)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write parquet; with ``partition_by``, replace only the partitions written."""
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, replace_all: bool = False) -> None:
+    """Write parquet; with ``partition_by``, replace only the partitions written unless ``replace_all``."""
     writer = _rebalanced(df, partition_by).write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static" if replace_all else "dynamic")
     writer.parquet(path)
 
 

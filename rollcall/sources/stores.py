@@ -1,112 +1,107 @@
-"""Stored tables updated in place by key.
-
-A stored table is parquet partitioned by ``bucket = pmod(xxhash64(key), n)``.
-An upsert reads only the buckets its changes touch (their numbers, at most
-``n`` of them, become a partition filter), merges them with the changes,
-stages the result and writes it back with dynamic partition overwrite, so
-untouched buckets are never read or rewritten. The merge
-functions used here are idempotent, so replaying a batch after a failure
-changes nothing.
+"""Stored tables that batches add to and never rewrite.
+
+Layout below a table's path:
+
+- ``rows/generation=<g>/batch=<b>/bucket=<k>/``: the rows that batch ``b`` added;
+- ``generations/``: one row per generation whose first rows are completely written;
+- ``schema/``: an empty file with the table's columns.
+
+A batch overwrites its own folder only, so a batch replayed after a failure
+replaces just itself and no stored row is ever deleted to make room. The
+table's state is a merge of all added rows, such as the newest row per key.
+Now and then the state so far becomes the first rows of a new generation,
+which readers use once it is recorded as complete. Older generations stay
+on disk and may be removed when no reader uses them.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
-from rollcall.operators.captures import merge_current
+from rollcall.operators.captures import KEY
 from rollcall.sources.sinks import read_table_if_exists, write_table
 
 DEFAULT_BUCKETS = 64
+FIRST = -1
 
 
-def bucket_of(key: list[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
-
-
-def touched_buckets(rows_with_bucket: DataFrame) -> list[int]:
-    """Bucket numbers present in the rows: at most the bucket count, so safe to bring to the driver.
-
-    Filtering the stored table on them prunes its partition folders
-    statically, so an upsert reads only the buckets it rewrites.
-    """
-    return sorted(r[0] for r in rows_with_bucket.select("bucket").distinct().collect())
-
-
-def _remove_dir(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this module created (through the Hadoop file system of ``path``)."""
-    jvm = getattr(spark, "_jvm", None)
-    if jvm is None:
-        return
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)
-
-
-def upsert(
-    changes: DataFrame,
-    path: str,
-    key: list[str],
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-    buckets: int = DEFAULT_BUCKETS,
-) -> None:
-    """Merge ``changes`` into the stored table at ``path`` by ``key``.
-
-    ``merge(old, new)`` returns the rows of the touched buckets after the
-    change (``old`` holds only rows of touched buckets; without ``bucket``).
-    """
-    spark = changes.sparkSession
-    # the changes are used twice (touched buckets, then the merge); keep them for this call
-    new = changes.withColumn("bucket", bucket_of(key, buckets)).persist()
-    try:
-        stored = read_table_if_exists(spark, path, new.schema)
-        if stored is None:
-            merged = merge(new.limit(0).drop("bucket"), new.drop("bucket"))
-        else:
-            old = stored.filter(F.col("bucket").isin(touched_buckets(new))).drop("bucket")
-            merged = merge(old, new.drop("bucket"))
-        stage = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-        staged = merged.withColumn("bucket", bucket_of(key, buckets))
-        write_table(staged, stage, ["bucket"])
-        write_table(spark.read.schema(staged.schema).parquet(stage), path, ["bucket"])
-        _remove_dir(spark, stage)
-    finally:
-        new.unpersist()
-
-
-def read_store(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """The stored table without its bucket column, or None when not yet written.
-
-    ``schema`` (without ``bucket``) lets an empty table be read.
-    """
-    if schema is not None:
-        schema = StructType([*schema.fields, StructField("bucket", IntegerType())])
-    stored = read_table_if_exists(spark, path, schema)
-    return None if stored is None else stored.drop("bucket")
-
-
-def newest_wins(key: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Merge keeping, per key, the newest capture by (captured_at, capture_id)."""
-
-    def merge(old: DataFrame, new: DataFrame) -> DataFrame:
-        return merge_current(old, new.select(*old.columns))
-
-    return merge
-
-
-def replace_rows(key: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Merge where a new row replaces the stored row of its key."""
+def newest(key: list[str], version: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Merge that keeps, per key, the row with the greatest ``version`` columns."""
 
-    def merge(old: DataFrame, new: DataFrame) -> DataFrame:
-        new = new.select(*old.columns)
-        return old.join(new.select(*key), key, "left_anti").unionByName(new)
+    def merge(rows: DataFrame) -> DataFrame:
+        best = F.max_by(F.struct(*rows.columns), F.struct(*version)).alias("best")
+        return rows.groupBy(*[F.col(k).alias(f"_{k}") for k in key]).agg(best).select("best.*")
 
     return merge
 
 
-def upsert_current(landed: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Upsert captures into a current-capture table keyed by (nric, birth)."""
-    upsert(landed, path, ["nric", "birth"], newest_wins(["nric", "birth"]), buckets)
+def summed(key: list[str], values: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Merge that adds up the ``values`` columns per key; a key whose first value comes to zero is gone."""
+    return lambda rows: rows.groupBy(*key).agg(*[F.sum(v).alias(v) for v in values]).filter(F.col(values[0]) != 0)
+
+
+@dataclass(frozen=True)
+class Store:
+    """The table at ``path``, bucketed by ``key``, whose state is ``merge`` of the rows added to it."""
+
+    path: str
+    key: list[str]
+    merge: Callable[[DataFrame], DataFrame]
+    buckets: int = DEFAULT_BUCKETS
+    batches_per_generation: int = 100
+
+    def start(self, rows: DataFrame) -> None:
+        """Make ``rows`` the first rows, unless the table has been started; a start that failed half way is repeated."""
+        if self._generation(rows.sparkSession) is None:
+            rows.limit(0).write.mode("overwrite").parquet(f"{self.path}/schema")
+            self._begin(rows, 0)
+
+    def add(self, rows: DataFrame, batch: int) -> None:
+        """Add the rows of ``batch``, replacing what an earlier attempt of the same batch added."""
+        spark = rows.sparkSession
+        generation = self._generation(spark)
+        if batch >= generation + self.batches_per_generation:
+            self._begin(self.read(spark, before=batch), batch)
+            generation = batch
+        self._write(rows, generation, batch)
+
+    def read(self, spark: SparkSession, like: DataFrame | None = None, before: int | None = None) -> DataFrame:
+        """The table's state, or its state before a batch; with ``like``, only the buckets that the keys of ``like`` fall in.
+
+        At most ``buckets`` numbers reach the driver. They become a filter on
+        the partition folders, so other buckets are not read.
+        """
+        schema = spark.read.parquet(f"{self.path}/schema").schema
+        stored = spark.read.schema(schema.add("batch", "long").add("bucket", "integer")).parquet(self._folder(self._generation(spark)))
+        if before is not None:
+            stored = stored.filter(F.col("batch") < before)
+        if like is not None:
+            stored = stored.filter(F.col("bucket").isin([r[0] for r in like.select(self._bucket()).distinct().collect()]))
+        return self.merge(stored.drop("batch", "bucket"))
+
+    def _bucket(self):
+        return F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int").alias("bucket")
+
+    def _folder(self, generation: int) -> str:
+        return f"{self.path}/rows/generation={generation}"
+
+    def _generation(self, spark: SparkSession) -> int | None:
+        complete = read_table_if_exists(spark, f"{self.path}/generations", "generation bigint")
+        return None if complete is None else complete.agg(F.max("generation")).first()[0]
+
+    def _begin(self, rows: DataFrame, generation: int) -> None:
+        self._write(rows, generation, FIRST)
+        number = rows.sparkSession.range(generation, generation + 1, 1, 1).withColumnRenamed("id", "generation")
+        number.write.mode("append").parquet(f"{self.path}/generations")
+
+    def _write(self, rows: DataFrame, generation: int, batch: int) -> None:
+        write_table(rows.select("*", self._bucket()), f"{self._folder(generation)}/batch={batch}", ["bucket"], replace_all=True)
+
+
+def current_table(path: str, buckets: int = DEFAULT_BUCKETS) -> Store:
+    """A stored table of captures that holds the newest one per lookup key."""
+    return Store(path, KEY, newest(KEY, ["captured_at", "capture_id"]), buckets)

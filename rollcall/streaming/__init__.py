@@ -1,10 +1,8 @@
 """Structured Streaming jobs over captures as they land.
 
-Captures arrive as an append-only stream of files in landing order. Each
-job runs ``foreachBatch`` into a stored table that is updated in place by
-key (see ``rollcall.sources.stores``); the stream's checkpoint records which
-files were processed, and every batch's merge is idempotent, so a restart
-after a failure resumes without loss and a replayed batch counts nothing
-twice. The quarantine job instead uses the file sink, whose commit log makes
-its appends exactly-once, with watermark-bounded de-duplication state.
+Captures arrive as an append-only stream of files, in any order. Each job
+runs ``foreachBatch`` and adds the batch's rows to stored tables under the
+batch's number (see ``rollcall.sources.stores``). The stream's checkpoint
+records which files were processed, so a restart resumes without loss, and
+a replayed batch replaces only what it added before.
 """

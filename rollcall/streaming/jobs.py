@@ -1,20 +1,25 @@
-"""Streaming jobs: current responses, verdict tables, live outcome counts, quarantine."""
+"""Streaming jobs: current responses, verdict tables, live outcome counts, quarantine.
+
+Each job adds a batch's rows to stored tables (``sources.stores``) under the
+batch's number. What a batch adds depends only on its input and on earlier
+batches, so a batch replayed after a failure ends in the same tables.
+"""
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.captures import KEY, current_by_key
-from rollcall.operators.registry import with_parsed_body, with_parsed_page
+from rollcall.operators.captures import KEY, current_by_key, current_responses
+from rollcall.operators.registry import unreadable_captures, with_parsed_body, with_parsed_page
 from rollcall.plans.verify import check_html, check_json
-from rollcall.sources.sinks import read_table_if_exists, write_table
-from rollcall.sources.stores import DEFAULT_BUCKETS, bucket_of, read_store, replace_rows, touched_buckets, upsert, upsert_current
+from rollcall.sources.stores import DEFAULT_BUCKETS, Store, current_table, newest, summed
 
 CAPTURE_COLUMNS = ["nric", "birth", "capture_id", "captured_at", "http_status", "body"]
-PAGE_COLUMNS = ["nric", "birth", "capture_id", "captured_at", "html"]
+VERDICT_VERSION = ["_captured_at", "_capture_id"]
+GROUP = ["type", "remarks"]
 
 
 def run(stream: DataFrame, on_batch, checkpoint: str, once: bool = True):
@@ -27,160 +32,121 @@ def run(stream: DataFrame, on_batch, checkpoint: str, once: bool = True):
     return query
 
 
-def current_responses_stream(captures: DataFrame, store: str, checkpoint: str, buckets: int = DEFAULT_BUCKETS, once: bool = True):
-    """Keep the current JSON response per key in ``store`` as captures land (late ones included)."""
+def quarantine_table(path: str, buckets: int = DEFAULT_BUCKETS) -> Store:
+    """Each distinct unreadable capture once."""
+    return Store(path, ["capture_id"], newest(["capture_id"], ["captured_at"]), buckets)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_current(batch.select(*CAPTURE_COLUMNS), store, buckets)
-
-    return run(captures, on_batch, checkpoint, once)
 
+def verdict_table(path: str, buckets: int = DEFAULT_BUCKETS) -> Store:
+    """Each roster row's verdict from the newest capture of its key, with that capture's time and id."""
+    return Store(path, ["row_no"], newest(["row_no"], VERDICT_VERSION), buckets)
 
-def unreadable_captures_stream(captures: DataFrame, store: str, checkpoint: str, buckets: int = DEFAULT_BUCKETS, once: bool = True):
-    """Keep each distinct unreadable capture in ``store`` once, however late it or its copies land.
 
-    The table is keyed by capture_id and a batch replaces the rows it
-    repeats, so nothing is dropped for being late and a replayed batch
-    changes nothing.
-    """
+def counts_table(path: str) -> Store:
+    """Rows and distinct IDs per (type, remarks), kept by adding up changes."""
+    return Store(path, GROUP, summed(GROUP, ["n_rows", "n_ids"]), 1)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = with_parsed_body(batch.select("capture_id", *(c for c in CAPTURE_COLUMNS if c != "capture_id")))
-        new = parsed.filter(F.col("unreadable")).select("capture_id", "nric", "birth", "captured_at", "http_status", "body").dropDuplicates(["capture_id"])
-        upsert(new, store, ["capture_id"], replace_rows(["capture_id"]), buckets)
 
-    return run(captures, on_batch, checkpoint, once)
+def _ids_table(path: str, buckets: int) -> Store:
+    key = [*GROUP, "nric"]
+    return Store(path, key, summed(key, ["n"]), buckets)
 
 
-def _verdict_store_init(roster: DataFrame, empty_answers: DataFrame, check, verdicts: str, buckets: int) -> None:
-    if read_table_if_exists(roster.sparkSession, verdicts) is None:
-        upsert(check(roster, empty_answers), verdicts, ["row_no"], replace_rows(["row_no"]), buckets)
+def _empty(like: DataFrame) -> DataFrame:
+    return like.sparkSession.createDataFrame([], like.schema)
 
 
-def _roster_by_key(drivers: DataFrame, path: str, buckets: int) -> DataFrame:
-    """The roster copied once into a table partitioned by key bucket (reused across restarts)."""
-    spark = drivers.sparkSession
-    stored = read_table_if_exists(spark, path)
-    if stored is None:
-        write_table(drivers.withColumn("bucket", bucket_of(KEY, buckets)), path, ["bucket"])
-        stored = spark.read.parquet(path)
-    return stored
+def current_responses_stream(captures: DataFrame, store: str, checkpoint: str, buckets: int = DEFAULT_BUCKETS, once: bool = True):
+    """Keep the current JSON response per key in ``current_table(store)`` as captures land (late ones included)."""
+    table = current_table(store, buckets)
+    table.start(_empty(captures.select(*CAPTURE_COLUMNS)))
 
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        table.add(current_responses(batch).select(*CAPTURE_COLUMNS), batch_id)
 
-def _changed_rows(roster_by_key: DataFrame, batch: DataFrame, columns: list[str], buckets: int) -> DataFrame:
-    """Roster rows whose key occurs in the batch, reading only the roster buckets those keys fall in."""
-    keys = batch.select(*KEY).distinct()
-    touched = touched_buckets(keys.withColumn("bucket", bucket_of(KEY, buckets)))
-    return roster_by_key.filter(F.col("bucket").isin(touched)).join(keys, KEY, "left_semi").select(*columns)
+    return run(captures, on_batch, checkpoint, once)
 
 
-def verify_json_stream(
-    drivers: DataFrame, captures: DataFrame, store: str, verdicts: str, checkpoint: str,
-    buckets: int = DEFAULT_BUCKETS, once: bool = True, before=None, after=None,
-):
-    """Maintain ``verdicts`` (one row per roster row) from the newest capture of each key as captures land.
-
-    ``before(fresh, batch_id)`` runs before the verdict table is updated and
-    ``after(fresh, token, batch_id)`` after, ``token`` being what ``before``
-    returned; the live counts job uses them.
-    """
-    spark = drivers.sparkSession
-    empty = with_parsed_body(spark.createDataFrame([], "nric string, birth string, capture_id bigint, body string"))
-    _verdict_store_init(drivers, empty, check_json, verdicts, buckets)
-    roster = _roster_by_key(drivers, f"{store}_roster", buckets)
+def unreadable_captures_stream(captures: DataFrame, store: str, checkpoint: str, buckets: int = DEFAULT_BUCKETS, once: bool = True):
+    """Keep each distinct unreadable capture in ``quarantine_table(store)`` once, however late it or its copies land."""
+    table = quarantine_table(store, buckets)
+    table.start(unreadable_captures(_empty(captures)))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select(*CAPTURE_COLUMNS).persist()
-        upsert_current(batch, store, buckets)
-        rows = _changed_rows(roster, batch, drivers.columns, buckets)
-        current = read_store(spark, store).join(batch.select(*KEY).distinct(), KEY, "left_semi")
-        fresh = check_json(rows, with_parsed_body(current)).checkpoint(eager=True)
-        token = before(fresh, batch_id) if before is not None else None
-        upsert(fresh, verdicts, ["row_no"], replace_rows(["row_no"]), buckets)
-        if after is not None:
-            after(fresh, token, batch_id)
-        batch.unpersist()
+        table.add(unreadable_captures(batch), batch_id)
 
     return run(captures, on_batch, checkpoint, once)
 
 
-def verify_html_stream(
-    drivers: DataFrame, pages: DataFrame, store: str, verdicts: str, checkpoint: str,
-    buckets: int = DEFAULT_BUCKETS, once: bool = True,
+def _verdict_stream(
+    drivers: DataFrame, captures: DataFrame, payload: str, parse: Callable, check: Callable,
+    verdicts: str, checkpoint: str, buckets: int, once: bool, counts: str | None = None,
 ):
-    """Maintain ``verdicts`` from the newest page of each key as page captures land."""
-    spark = drivers.sparkSession
-    empty = with_parsed_page(spark.createDataFrame([], "nric string, birth string, capture_id bigint, html string"))
-    _verdict_store_init(drivers, empty, check_html, verdicts, buckets)
-    roster = _roster_by_key(drivers, f"{store}_roster", buckets)
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select(*PAGE_COLUMNS).persist()
-        upsert(batch, store, KEY, _newest_page, buckets)
-        rows = _changed_rows(roster, batch, drivers.columns, buckets)
-        current = read_store(spark, store).join(batch.select(*KEY).distinct(), KEY, "left_semi")
-        upsert(check_html(rows, with_parsed_page(current)), verdicts, ["row_no"], replace_rows(["row_no"]), buckets)
-        batch.unpersist()
-
-    return run(pages, on_batch, checkpoint, once)
-
+    """Adds, per batch, the verdicts that its captures give the roster rows of their keys.
 
-def _newest_page(old: DataFrame, new: DataFrame) -> DataFrame:
-    cols = old.columns
-    return current_by_key(old.unionByName(new.select(*cols)), [c for c in cols if c not in KEY]).select(*cols)
+    A verdict depends on one roster row and one capture, so it carries the
+    capture's time and id: the newest wins, whatever the landing order, and
+    no table of current captures is needed.
+    """
+    table = verdict_table(verdicts, buckets)
+    roster = Store(f"{verdicts}_roster", KEY, lambda rows: rows, buckets)
+    roster.start(drivers)
+    unseen = drivers.withColumns({"_captured_at": F.lit(None).cast("timestamp"), "_capture_id": F.lit(None).cast("bigint")})
+    table.start(check(unseen, parse(_empty(captures))))
+    if counts is not None:
+        _start_counts(table, counts, buckets, drivers)
 
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        answers = current_by_key(batch, [payload]).persist()
+        versions = answers.select(*KEY, F.col("captured_at").alias("_captured_at"), F.col("capture_id").alias("_capture_id"))
+        rows = roster.read(drivers.sparkSession, answers).join(versions, KEY).select(*unseen.columns)
+        fresh = check(rows, parse(answers)).persist()
+        if counts is not None:
+            _add_counts(table, fresh, counts, buckets, batch_id)
+        table.add(fresh, batch_id)
+        fresh.unpersist()
+        answers.unpersist()
 
-GROUP = ["type", "remarks"]
+    return run(captures, on_batch, checkpoint, once)
 
 
-def _counts(verdict_rows: DataFrame) -> DataFrame:
-    return verdict_rows.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("nric").alias("n_ids"))
+def verify_json_stream(drivers: DataFrame, captures: DataFrame, verdicts: str, checkpoint: str, buckets: int = DEFAULT_BUCKETS, once: bool = True):
+    """Maintain ``verdict_table(verdicts)`` from the newest JSON capture of each key as captures land."""
+    return _verdict_stream(drivers, captures, "body", with_parsed_body, check_json, verdicts, checkpoint, buckets, once)
 
 
-def _replace_groups(old: DataFrame, new: DataFrame) -> DataFrame:
-    new = new.select(*old.columns)
-    match = [old[g].eqNullSafe(new[g]) for g in GROUP]
-    kept = old.join(new.select(*GROUP), match, "left_anti")
-    return kept.unionByName(new).filter(F.col("n_rows") > 0)
+def verify_html_stream(drivers: DataFrame, pages: DataFrame, verdicts: str, checkpoint: str, buckets: int = DEFAULT_BUCKETS, once: bool = True):
+    """Maintain ``verdict_table(verdicts)`` from the newest page of each key as page captures land."""
+    return _verdict_stream(drivers, pages, "html", with_parsed_page, check_html, verdicts, checkpoint, buckets, once)
 
 
 def remark_counts_stream(
-    drivers: DataFrame, captures: DataFrame, store: str, verdicts: str, counts: str, checkpoint: str,
-    buckets: int = DEFAULT_BUCKETS, once: bool = True,
+    drivers: DataFrame, captures: DataFrame, verdicts: str, counts: str, checkpoint: str, buckets: int = DEFAULT_BUCKETS, once: bool = True,
 ):
-    """Live (type, remarks) counts over the JSON verdict table, updated per batch.
-
-    Each batch recounts only the groups its changed rows left or entered,
-    from the updated verdict table; a group left empty disappears. Each
-    batch's updated counts are also appended to ``<counts>_updates``.
-    """
-    spark = drivers.sparkSession
-    empty = with_parsed_body(spark.createDataFrame([], "nric string, birth string, capture_id bigint, body string"))
-    _verdict_store_init(drivers, empty, check_json, verdicts, buckets)
-    if read_table_if_exists(spark, counts) is None:
-        upsert(_counts(read_store(spark, verdicts)), counts, GROUP, _replace_groups, 1)
-
-    def before(fresh: DataFrame, batch_id: int) -> DataFrame:
-        # The groups this batch's rows leave or enter are recorded under the batch id before the
-        # verdict table changes. A replay of the batch (after a failure past that change) sees the
-        # new verdicts only, so it also reads what earlier attempts recorded.
-        left = read_store(spark, verdicts).join(fresh.select("row_no"), "row_no", "left_semi").select(*GROUP)
-        groups = left.unionByName(fresh.select(*GROUP)).distinct()
-        pending = f"{counts}_pending/batch={batch_id}"
-        groups.write.mode("overwrite").parquet(f"{pending}/attempt={uuid.uuid4().hex}")
-        return spark.read.schema(groups.schema).parquet(f"{pending}/attempt=*").distinct()
-
-    def after(fresh: DataFrame, groups: DataFrame, batch_id: int) -> None:
-        match = [F.col("v." + g).eqNullSafe(F.col("g." + g)) for g in GROUP]
-        # groups is a written table, so its size is measured and adaptive execution broadcasts it when small
-        touched = read_store(spark, verdicts).alias("v").join(groups.alias("g"), match, "left_semi")
-        recounted = groups.alias("g").join(_counts(touched).alias("c"), [F.col("g." + g).eqNullSafe(F.col("c." + g)) for g in GROUP], "left")
-        update = recounted.select(
-            *[F.col("g." + g).alias(g) for g in GROUP],
-            F.coalesce(F.col("c.n_rows"), F.lit(0)).alias("n_rows"),
-            F.coalesce(F.col("c.n_ids"), F.lit(0)).alias("n_ids"),
-        ).checkpoint(eager=True)
-        update.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(counts + "_updates")
-        upsert(update, counts, GROUP, _replace_groups, 1)
-
-    return verify_json_stream(drivers, captures, store, verdicts, checkpoint, buckets, once, before, after)
+    """``verify_json_stream`` that also keeps ``counts_table(counts)``, to which each batch adds its changes."""
+    return _verdict_stream(drivers, captures, "body", with_parsed_body, check_json, verdicts, checkpoint, buckets, once, counts)
+
+
+def _start_counts(table: Store, counts: str, buckets: int, drivers: DataFrame) -> None:
+    ids = table.read(drivers.sparkSession).groupBy(*GROUP, "nric").agg(F.count(F.lit(1)).alias("n"))
+    _ids_table(f"{counts}_ids", buckets).start(ids)
+    counts_table(counts).start(ids.groupBy(*GROUP).agg(F.sum("n").alias("n_rows"), F.count("nric").alias("n_ids")))
+
+
+def _add_counts(table: Store, fresh: DataFrame, counts: str, buckets: int, batch_id: int) -> None:
+    """Add what ``fresh`` verdicts change: rows leave the group of their old verdict and enter that of the new one."""
+    spark = fresh.sparkSession
+    key = [*GROUP, "nric"]
+    old = table.read(spark, fresh, batch_id).join(fresh.select("row_no"), "row_no", "left_semi").select(*fresh.columns)
+    new = table.merge(old.unionByName(fresh))
+    moves = old.select(*key, F.lit(-1).alias("n")).unionByName(new.select(*key, F.lit(1).alias("n")))
+    changes = moves.groupBy(*key).agg(F.sum("n").alias("n")).filter("n != 0").persist()
+    ids = _ids_table(f"{counts}_ids", buckets)
+    held = ids.read(spark, changes, batch_id).withColumnRenamed("n", "held").alias("h")
+    both = changes.alias("c").join(held, [F.col(f"c.{k}").eqNullSafe(F.col(f"h.{k}")) for k in key], "left")
+    before = F.coalesce("held", F.lit(0))
+    present = ((before + F.col("n")) > 0).cast("bigint") - (before > 0).cast("bigint")
+    per_row = both.select(*[F.col(f"c.{k}").alias(k) for k in GROUP], "n", F.when(F.col("c.nric").isNotNull(), present).otherwise(0).alias("ids"))
+    counts_table(counts).add(per_row.groupBy(*GROUP).agg(F.sum("n").alias("n_rows"), F.sum("ids").alias("n_ids")), batch_id)
+    ids.add(changes, batch_id)
+    changes.unpersist()

@@ -14,9 +14,8 @@ from rollcall.plans import monthly
 from rollcall.plans.reports import publish
 from rollcall.sources.exports import collate
 from rollcall.sources.protect import encrypt_columns
-from rollcall.sources.stores import read_store
 from rollcall.sources.tables import read_table
-from rollcall.streaming.jobs import unreadable_captures_stream
+from rollcall.streaming.jobs import quarantine_table, unreadable_captures_stream
 
 
 @pytest.mark.parametrize("body, unreadable", [
@@ -76,4 +75,4 @@ def test_captures_landing_newest_first(spark, tables, scratch):
         captures.filter(part).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
         unreadable_captures_stream(spark.readStream.schema(captures.schema).parquet(f"{scratch}/landing"), f"{scratch}/store", f"{scratch}/checkpoint", buckets=2)
     ids = lambda df: sorted(r["capture_id"] for r in df.select("capture_id").collect())
-    assert ids(read_store(spark, f"{scratch}/store")) == ids(unreadable_captures(captures))
+    assert ids(quarantine_table(f"{scratch}/store", 2).read(spark)) == ids(unreadable_captures(captures))

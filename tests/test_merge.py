@@ -4,7 +4,7 @@ import pytest
 
 from rollcall.operators.captures import current_responses
 from rollcall.plans.history import merge_new_captures
-from rollcall.sources.stores import read_store, upsert_current
+from rollcall.sources.stores import current_table
 from rollcall.sources.tables import read_table
 
 
@@ -21,5 +21,6 @@ def test_merge_equals_current_for_any_cutoff(spark, data_dir, scratch, cutoff):
     assert canon(got) == want
     # merging the same rows again changes nothing
     later = caps.filter(caps.received_at > cutoff).select(*got.columns)
-    upsert_current(later, f"{scratch}/current", 8)
-    assert canon(read_store(spark, f"{scratch}/current", got.schema).select(*got.columns)) == want
+    table = current_table(f"{scratch}/current", 8)
+    table.add(later, 2)
+    assert canon(table.read(spark)) == want
