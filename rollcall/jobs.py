@@ -22,13 +22,16 @@ from rollcall.operators.registry import explode_licences as _explode
 from rollcall.operators.registry import extract_html_tables as _extract_html_tables
 from rollcall.operators.registry import lookup_registry as _lookup_registry
 from rollcall.operators.registry import parse_responses as _parse_responses
-from rollcall.operators.registry import with_parsed_body
+from rollcall.operators.registry import unreadable_captures, with_parsed_body
+from rollcall.operators.repairs import repair_roster_keys as _repair_roster_keys
 from rollcall.operators.shards import assign_shards as _assign_shards
 from rollcall.operators.shards import shard_manifest as _shard_manifest
 from rollcall.plans import history, monthly, reports, verify
 from rollcall.session import configure, job_dir
 from rollcall.sources import exports, protect
-from rollcall.sources.tables import read_table
+from rollcall.sources.sinks import write_table
+from rollcall.sources.tables import COMPANY_ROSTER, read_table
+from rollcall.sources.tables import roster_query as _roster_query
 
 RUN_DATES = [dt.date(2026, 7, 6), dt.date(2026, 8, 3), dt.date(2026, 9, 7), dt.date(2026, 10, 5), dt.date(2026, 11, 2), dt.date(2026, 12, 7)]
 
@@ -62,8 +65,10 @@ def current_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_responses(spark: SparkSession, root: str) -> DataFrame:
-    """Every distinct JSON capture's readability and record flags and licence list."""
-    return _parse_responses(load_table(spark, root, "api_captures"))
+    """Every distinct JSON capture's readability and record flags and licence list; unreadable captures are written to quarantine."""
+    captures = load_table(spark, root, "api_captures")
+    write_table(unreadable_captures(captures), f"{job_dir(spark, 'responses', root)}/quarantine")
+    return _parse_responses(captures)
 
 
 def extract_html_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -112,8 +117,9 @@ def verify_html(spark: SparkSession, root: str) -> DataFrame:
 
 
 def verify_preview(spark: SparkSession, root: str) -> DataFrame:
-    """The 50-row trial check."""
-    return verify.verify_preview(load_table(spark, root, "drivers"), load_table(spark, root, "api_captures"))
+    """The 50-row trial check; the whole extract and the checked rows are written as dated CSV."""
+    out = job_dir(spark, "trial", root)
+    return monthly.trial_run(load_table(spark, root, "drivers"), load_table(spark, root, "api_captures"), RUN_DATES[-1], out)
 
 
 def compare_json_html(spark: SparkSession, root: str) -> DataFrame:
@@ -188,8 +194,10 @@ def verify_json_as_of_runs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_roster_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Roster extract CSV lines as typed roster rows."""
-    return exports.read_roster_csv(load_table(spark, root, "export_lines")).rows
+    """Roster extract CSV lines as typed roster rows; malformed lines are written to quarantine."""
+    split = exports.read_roster_csv(load_table(spark, root, "export_lines"))
+    write_table(split.quarantine, f"{job_dir(spark, 'extract_files', root)}/quarantine")
+    return split.rows
 
 
 def collate_report(spark: SparkSession, root: str, run_date: dt.date = RUN_DATES[-1]) -> DataFrame:
@@ -241,7 +249,7 @@ def rerun_shards(spark: SparkSession, root: str, run_date: dt.date = RUN_DATES[-
     """Rerun two shards of a finished JSON run and return the run's whole results folder."""
     out = job_dir(spark, "rerun", root)
     drivers, caps = load_table(spark, root, "drivers"), load_table(spark, root, "api_captures")
-    monthly.write_shard_results(monthly.checked_shards(drivers, caps, run_date), out)
+    monthly.write_shard_results(monthly.checked_shards(drivers, caps), out, run_date)
     return monthly.rerun_shards(drivers, caps, run_date, set(shards), out)
 
 
@@ -275,3 +283,23 @@ def expiring_licences(spark: SparkSession, root: str, run_date: dt.date = RUN_DA
 def verify_html_as_of_runs(spark: SparkSession, root: str) -> DataFrame:
     """The page verdict of every roster row as it stood on each past run date."""
     return history.verify_html_as_of_runs(load_table(spark, root, "drivers"), load_table(spark, root, "page_captures"), RUN_DATES)
+
+
+def roster_query(spark: SparkSession, root: str, sql: str = COMPANY_ROSTER, company: str | None = None) -> DataFrame:
+    """A fresh roster by a saved query, by default of one company, or of all when ``company`` is None."""
+    return _roster_query(spark, sql, {"company": company}, drivers=load_table(spark, root, "drivers"))
+
+
+def repair_roster_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected lookup keys with slips of writing put right."""
+    return _repair_roster_keys(load_table(spark, root, "drivers"), load_table(spark, root, "api_captures"))
+
+
+def repeat_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Drivers who keep failing the monthly check, and since when."""
+    return reports.repeat_failures(reports.backfill_reports(load_table(spark, root, "export_lines")))
+
+
+def verdict_history(spark: SparkSession, root: str) -> DataFrame:
+    """Since when each driver has had which registry verdict."""
+    return history.verdict_history(load_table(spark, root, "drivers"), load_table(spark, root, "api_captures"))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollcall.functions.validate import dob_ok, id_ok
 from rollcall.operators.captures import current_by_key, current_responses
 from rollcall.operators.registry import lookup, with_parsed_body, with_parsed_page
 from rollcall import rules as R
@@ -86,3 +88,28 @@ def merge_new_captures(api_captures: DataFrame, cutoff, store_path: str, buckets
     table.start(current_responses(api_captures.filter(F.col("received_at") <= F.lit(cutoff))).select(*cols))
     table.add(current_responses(api_captures.filter(F.col("received_at") > F.lit(cutoff))).select(*cols), 1)
     return table.read(api_captures.sparkSession)
+
+
+def _changes(verdicts: DataFrame, *within: str) -> DataFrame:
+    """Rows whose verdict differs from the one before it, by time."""
+    earlier = F.lag(F.struct("verdict")).over(Window.partitionBy("row_no", *within).orderBy("captured_at"))
+    return verdicts.withColumn("_earlier", earlier).filter(~F.col("_earlier").eqNullSafe(F.struct("verdict"))).drop("_earlier")
+
+
+def verdict_history(drivers: DataFrame, api_captures: DataFrame) -> DataFrame:
+    """Periods in which a driver's registry verdict stayed the same: row_no, valid_from, valid_to, remarks, expiry.
+
+    Every readable capture of a valid key counts from its capture time; the
+    stored expiry plays no part. Repeats are dropped within each month
+    first, so a key with very many captures is spread over tasks.
+    """
+    valid = drivers.filter(id_ok(F.col("nric")) & dob_ok(F.col("birth"))).select("row_no", "nric", "birth", "type", "car_type")
+    answers = with_parsed_body(api_captures.select("nric", "birth", "capture_id", "captured_at", "body")).drop("body")
+    rules = replace(R.JSON_RULES, reconcile=False)
+    checked = resolve(stage(valid.join(answers, ["nric", "birth"]), rules), json_remark(rules), rules)
+    readable = checked.filter(~F.col("remarks").eqNullSafe(F.lit(R.ERROR)))
+    verdict = F.max_by(F.struct("remarks", "expiry"), "capture_id").alias("verdict")
+    verdicts = readable.groupBy("row_no", F.trunc("captured_at", "month").alias("month"), "captured_at").agg(verdict)
+    periods = _changes(_changes(verdicts, "month"))
+    until = F.lead("captured_at").over(Window.partitionBy("row_no").orderBy("captured_at"))
+    return periods.select("row_no", F.col("captured_at").alias("valid_from"), until.alias("valid_to"), "verdict.remarks", "verdict.expiry")

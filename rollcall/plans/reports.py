@@ -88,3 +88,25 @@ def publish(split: Split, out_root: str) -> DataFrame:
 def collate_files(spark, files_root: str, out_root: str) -> DataFrame:
     """Collate the shard result files found below ``files_root`` (a tree of ``data/<run date>/...`` folders) into ``out_root``."""
     return publish(collate(lines_from_files(spark, files_root)), out_root)
+
+
+def repeat_failures(reports: DataFrame) -> DataFrame:
+    """Drivers who failed the newest run, with the runs they have failed in succession up to it.
+
+    A driver passed a run if any of its rows there has no remarks. Runs that
+    do not list the driver are skipped. Each driver is first reduced to one
+    entry per run, so its array is as long as the number of runs.
+    """
+    newest = reports.agg(F.max("run_date")).scalar()
+    per_run = reports.filter("row_no is not null").groupBy("row_no", "run_date").agg(
+        F.bool_or(F.col("remarks").isNull()).alias("passed"), F.array_sort(F.collect_set("remarks")).alias("remarks")
+    )
+    runs = per_run.groupBy("row_no").agg(
+        F.max(F.when(F.col("passed"), F.col("run_date"))).alias("last_pass"), F.collect_list(F.struct("run_date", "remarks")).alias("runs")
+    )
+    since = F.filter("runs", lambda r: F.col("last_pass").isNull() | (r["run_date"] > F.col("last_pass")))
+    failed = runs.select("row_no", since.alias("failed")).withColumn("last", F.array_max("failed"))
+    return failed.filter(F.col("last")["run_date"] == newest).select(
+        "row_no", F.col("last")["run_date"].alias("last_run"), F.col("last")["remarks"].alias("remarks"),
+        F.size("failed").alias("failed_runs"), F.array_min("failed")["run_date"].alias("failing_since"),
+    )

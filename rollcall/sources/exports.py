@@ -131,23 +131,20 @@ def typed_columns(columns: tuple[str, ...]) -> list[Column]:
 def read_roster_csv(lines: DataFrame) -> Split:
     """Roster extract files (base name ``drivers.csv``) as typed roster rows.
 
-    Lines whose field count differs from their header's are quarantined. A
-    header without ``nric`` fails the job when the rows are computed.
+    Lines whose field count differs from their header's, and lines of files
+    without a header, are quarantined. Headers are checked before any row is
+    read: one without ``nric`` raises ``ValueError``.
     """
     extract = lines.filter(base_name(F.col("file")) == "drivers.csv")
     heads = file_headers(extract)
-    checked = heads.select(
-        "file",
-        F.when(~F.col("readable"), F.raise_error(F.lit("roster extract header lacks nric"))).otherwise(F.col("header")).alias("header"),
-        "n_header",
-    )
+    lacking = heads.filter(~F.col("readable")).first()
+    if lacking is not None:
+        raise ValueError(f"roster extract header lacks nric: {lacking['file']}")
     data = extract.filter(F.col("line_no") > 1).select("file", "line_no", "line", csv_fields(F.col("line")).alias("fields"))
-    joined = data.join(checked, "file")
-    good = joined.filter(F.size("fields") == F.col("n_header"))
-    rows = good.select("file", "line_no", *typed_columns(ROSTER_COLUMNS))
-    bad = joined.filter(F.size("fields") != F.col("n_header")).select(
-        "file", "line_no", "line", F.lit("field count differs from header").alias("reason")
-    )
+    joined = data.join(heads, "file", "left")
+    rows = joined.filter(F.size("fields") == F.col("n_header")).select("file", "line_no", *typed_columns(ROSTER_COLUMNS))
+    reason = F.when(F.col("n_header").isNull(), "no header").when(F.size("fields") != F.col("n_header"), "field count differs from header")
+    bad = joined.select("file", "line_no", "line", reason.alias("reason")).filter("reason is not null")
     return Split(rows, bad)
 
 

@@ -60,6 +60,10 @@ class Store:
             rows.limit(0).write.mode("overwrite").parquet(f"{self.path}/schema")
             self._begin(rows, 0)
 
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table; readers see them once they are complete."""
+        self._begin(rows, self._generation(rows.sparkSession) + 1)
+
     def add(self, rows: DataFrame, batch: int) -> None:
         """Add the rows of ``batch``, replacing what an earlier attempt of the same batch added."""
         spark = rows.sparkSession

@@ -17,14 +17,17 @@ ROSTER_TYPES = (
 )
 
 
-def roster_query(spark: SparkSession, sql: str, params: dict | None = None) -> DataFrame:
-    """A fresh roster from a parameterised query over catalog tables or views.
+COMPANY_ROSTER = "select * from {drivers} where :company is null or company = :company"
+
+
+def roster_query(spark: SparkSession, sql: str, params: dict | None = None, **tables: DataFrame) -> DataFrame:
+    """A fresh roster from a parameterised query over catalog tables, views, or ``tables`` named in braces.
 
     Named parameters are bound by Spark (``:name`` markers), never pasted
     into the text. Roster columns are typed; ``car_type`` goes through a
     decimal so a value written ``3001.0`` is 3001. Other columns pass through.
     """
-    df = spark.sql(sql, args=params or {})
+    df = spark.sql(sql, args=params or {}, **tables)
     cols = []
     for name in df.columns:
         kind = dict(ROSTER_TYPES).get(name)
