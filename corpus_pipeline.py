@@ -10,36 +10,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.llm import contamination, jobs, minhash, packing, substrings, toxicity
-from rollcall.llm.store import saved
+from rollcall.llm.store import passing_tables, saved
 from rollcall.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are likelier clean than toxic."""
     scores = toxicity.score_toxicity(docs, read_table(spark, folder, "labels"))
-    return _without(docs, scores.filter("score >= 0.5").select("doc_id"))
+    return _without(docs, scores.filter("score >= 0.5"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document of the smallest doc_id of each group of near copies."""
-    found = minhash.link_near_duplicates(docs)
-    return _without(docs, found.filter("doc_id != component_id").select("doc_id"))
+    with passing_tables(spark):
+        return _without(docs, minhash.link_near_duplicates(docs).filter("doc_id != component_id"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages that occur earlier; those left without a word go, those without repeats stay as they are."""
-    changed = saved(substrings.remove_repeats(docs).filter("n_removed > 0").select(F.col("doc_id").alias("_id"), F.col("kept").alias("_kept")), "cut_texts")
-    joined = docs.join(changed, F.col("doc_id") == F.col("_id"), "left").filter("_kept is null or _kept != ''")
-    new = {"text": F.coalesce("_kept", "text")}
+    cut = substrings.cut_repeats(docs)
     if "n_chars" in docs.columns:
-        new["n_chars"] = F.coalesce(F.length("_kept").cast(docs.schema["n_chars"].dataType), "n_chars")
-    return joined.withColumns(new).select(docs.columns)
+        cut = cut.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
+    return cut.select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    found = contamination.find_leaks(docs, read_table(spark, folder, "benchmark"))
-    return _without(docs, found.select("doc_id").distinct())
+    return _without(docs, contamination.find_leaks(docs, read_table(spark, folder, "benchmark")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -47,9 +44,9 @@ def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return packing.pack(docs, jobs.byte_bpe(), jobs.END_OF_TEXT, 1024)
 
 
-def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
+def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
     # the few ids are written first, so that the planner knows whether they can be broadcast
-    gone = saved(gone.withColumnRenamed("doc_id", "_id"), "dropped_ids")
+    gone = saved(found.select(F.col("doc_id").alias("_id")).distinct(), "dropped_ids", keep=True)
     return docs.join(gone, F.col("doc_id") == F.col("_id"), "left_anti")
 
 

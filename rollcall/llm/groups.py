@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.store import saved
+from rollcall.llm.store import passing_tables, saved
 
 
 def in_blocks(df: DataFrame, key: list[str], row: str, size: Column, most: int) -> DataFrame:
@@ -89,24 +89,25 @@ def components(links: DataFrame) -> DataFrame:
     with very many links is no one task's work. The number of steps grows
     with the logarithm of the longest chain.
     """
-    pairs = saved(links.filter("a != b").select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("to")).distinct(), "links")
-    state = _state(pairs)
-    while True:
-        both = pairs.unionAll(pairs.select(F.col("to").alias("id"), F.col("id").alias("to")))
-        least = saved(both.groupBy("id").agg(F.least("id", F.min("to")).alias("least")), "smallest")
-        pairs = saved(both.join(least, "id").filter("to > id").select(F.col("to").alias("id"), F.col("least").alias("to")).distinct(), "links")
-        least = saved(pairs.groupBy("id").agg(F.min("to").alias("least"), F.count("*").alias("n")), "smallest")
-        if least.filter("n > 1").isEmpty():
-            new = pairs
-        else:
-            onward = pairs.join(least, "id").filter("to != least").select(F.col("to").alias("id"), F.col("least").alias("to"))
-            new = saved(onward.unionAll(least.select("id", F.col("least").alias("to"))).distinct(), "links")
-        before, state = state, _state(new)
-        pairs = new
-        if state == before:
-            break
-    roots = pairs.select(F.col("to").alias("id")).distinct().select("id", F.col("id").alias("component"))
-    return pairs.select("id", F.col("to").alias("component")).unionAll(roots)
+    with passing_tables(links.sparkSession):
+        pairs = saved(links.filter("a != b").select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("to")).distinct(), "links")
+        state = _state(pairs)
+        while True:
+            both = pairs.unionAll(pairs.select(F.col("to").alias("id"), F.col("id").alias("to")))
+            least = saved(both.groupBy("id").agg(F.least("id", F.min("to")).alias("least")), "smallest")
+            pairs = saved(both.join(least, "id").filter("to > id").select(F.col("to").alias("id"), F.col("least").alias("to")).distinct(), "links")
+            least = saved(pairs.groupBy("id").agg(F.min("to").alias("least"), F.count("*").alias("n")), "smallest")
+            if least.filter("n > 1").isEmpty():
+                new = pairs
+            else:
+                onward = pairs.join(least, "id").filter("to != least").select(F.col("to").alias("id"), F.col("least").alias("to"))
+                new = saved(onward.unionAll(least.select("id", F.col("least").alias("to"))).distinct(), "links")
+            before, state = state, _state(new)
+            pairs = new
+            if state == before:
+                break
+        roots = pairs.select(F.col("to").alias("id")).distinct().select("id", F.col("id").alias("component"))
+        return saved(pairs.select("id", F.col("to").alias("component")).unionAll(roots), "components", keep=True)
 
 
 def _state(pairs: DataFrame) -> tuple:

@@ -13,8 +13,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from rollcall.llm.store import saved, small_batches
 from rollcall.llm.text import grams, hashes, mixed, slices, utf8, words
@@ -168,6 +170,18 @@ def _keep(texts: pa.Table, found: pa.Table) -> pa.Table:
     return pa.table({n: pa.array(c, k) for (n, k), c in zip(kinds.items(), zip(*rows) if rows else [()] * 4)})
 
 
+def _repeated(texts: DataFrame) -> tuple[DataFrame, Column]:
+    """Places of the windows that also start earlier, by part, and the part of a document."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(-(-size // PART_BYTES), int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    parts = next(n for n in range(parts, 2 * parts + 2) if all(n % d for d in range(2, int(n**0.5) + 1)))  # a prime deals regular ids evenly
+    part = F.pmod("doc_id", F.lit(parts)).cast("int").alias("part")
+
+    anchors = texts.mapInArrow(_anchors(parts), ANCHORS).groupBy("part").applyInArrow(_repeats(parts, later=False), PLACES)
+    windows = texts.select("doc_id", "text", part).groupBy("part").cogroup(anchors.groupBy("part")).applyInArrow(_windows(parts), PACKED)
+    return saved(windows.groupBy("part").applyInArrow(_repeats(parts, later=True), PLACES), "repeated_windows"), part
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """doc_id, n_words, n_removed and kept, the remaining words joined by one space, for every row of ``docs`` (doc_id, text).
 
@@ -183,12 +197,28 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     however common a passage is.
     """
     texts = small_batches(docs.select(F.col("doc_id").cast("long"), "text"))
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(-(-size // PART_BYTES), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    parts = next(n for n in range(parts, 2 * parts + 2) if all(n % d for d in range(2, int(n**0.5) + 1)))  # a prime deals regular ids evenly
+    later, part = _repeated(texts)
+    return texts.select("doc_id", "text", part).groupBy("part").cogroup(later.groupBy("part")).applyInArrow(_keep, KEPT)
 
-    dealt = texts.withColumn("part", F.pmod("doc_id", F.lit(parts)).cast("int")).groupBy("part")
-    anchors = texts.mapInArrow(_anchors(parts), ANCHORS).groupBy("part").applyInArrow(_repeats(parts, later=False), PLACES)
-    windows = dealt.cogroup(anchors.groupBy("part")).applyInArrow(_windows(parts), PACKED)
-    later = saved(windows.groupBy("part").applyInArrow(_repeats(parts, later=True), PLACES), "repeated_windows")
-    return dealt.cogroup(later.groupBy("part")).applyInArrow(_keep, KEPT)
+
+def cut_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` without the words that ``remove_repeats`` removes, all columns kept.
+
+    Texts that lose nothing, nulls among them, stay as they are; rows that
+    are left without a word go. The other columns travel with the texts, so
+    that the result needs no join.
+    """
+    texts = small_batches(docs.select(F.col("doc_id").cast("long"), "text"))
+    later, part = _repeated(texts)
+    rest = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text"))
+    dealt = docs.select(F.col("doc_id").cast("long"), "text", rest.alias("rest")).select("*", part)
+
+    def cut(table: pa.Table, found: pa.Table) -> pa.Table:
+        kept = _keep(table, found)
+        changed = pc.greater(kept["n_removed"], 0)
+        out = pa.table({"text": pc.if_else(changed, kept["kept"], table["text"]), "rest": table["rest"]})
+        return out.filter(pc.or_(pc.invert(changed), pc.not_equal(kept["kept"], "")))
+
+    schema = StructType([StructField("text", StringType()), dealt.schema["rest"]])
+    found = dealt.groupBy("part").cogroup(later.groupBy("part")).applyInArrow(cut, schema)
+    return found.select(*(F.col("text") if c == "text" else F.col("rest")[c].alias(c) for c in docs.columns))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.labels import sample
-from rollcall.llm.store import saved, small_batches
+from rollcall.llm.store import passing_tables, saved, small_batches
 from rollcall.llm.text import hashes, slices, utf8, words
 
 #: Everything but ASCII letters and digits ends a word; bytes of other alphabets are letters.
@@ -164,15 +164,16 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 30_000) -> Da
     scored in its task. Null, empty and term-free texts get the score of a
     text without listed terms; without toxic labels that is every text.
     """
-    known = saved(sample(docs, labels, "toxic", rows), "labelled_texts")
-    counter = Counter(lexicon(known))
+    with passing_tables(docs.sparkSession):
+        known = saved(sample(docs, labels, "toxic", rows), "labelled_texts")
+        counter = Counter(lexicon(known))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in counter(batch.column(0)).T], names)
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in counter(batch.column(0)).T], names)
 
-    names = [f"c{i}" for i in range(VOTERS + 1)]
-    counts = known.select("text").mapInArrow(run, ", ".join(f"{n} double" for n in names)).toPandas().to_numpy(np.float64)
+        names = [f"c{i}" for i in range(VOTERS + 1)]
+        counts = known.select("text").mapInArrow(run, ", ".join(f"{n} double" for n in names)).toPandas().to_numpy(np.float64)
     if len(counter.codes):
         model = fit_linear(counts, posterior(votes(counts)))
     else:

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.store import saved
+from rollcall.llm.store import passing_tables, saved
 
 
 class Rule(NamedTuple):
@@ -86,8 +86,9 @@ def judge_urls(pages: DataFrame, rules: list[Rule], margin: float = 1.0) -> Data
     read = pages.select("page_id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"), "html")
     ruled = read.withColumn("_rule", fitting_rule(rules, F.col("host"), F.col("path")))
     share = lambda verdict: F.avg(F.when(F.col("_rule.verdict") == verdict, 1.0).otherwise(0.0))
-    seeds = saved(ruled.filter("host != ''").groupBy("host").agg(share("allow").alias("trust"), share("block").alias("distrust")), "host_seeds")
-    rank = spread(host_links(read), seeds.filter("trust > 0 or distrust > 0"))
-    blocked = saved(rank.filter(F.col("distrust") > F.col("trust") * margin).select("host", F.lit("block").alias("_method")), "blocked_hosts")
+    with passing_tables(pages.sparkSession):
+        seeds = saved(ruled.filter("host != ''").groupBy("host").agg(share("allow").alias("trust"), share("block").alias("distrust")), "host_seeds")
+        rank = spread(host_links(read), seeds.filter("trust > 0 or distrust > 0"))
+        blocked = saved(rank.filter(F.col("distrust") > F.col("trust") * margin).select("host", F.lit("block").alias("_method")), "blocked_hosts", keep=True)
     verdict = F.coalesce(F.col("_rule.verdict"), F.col("_method"), F.lit("allow"))
     return ruled.drop("html").join(blocked, "host", "left").select("page_id", "host", "path", F.col("_rule.name").alias("rule"), verdict.alias("verdict"))

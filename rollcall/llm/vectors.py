@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.groups import Forest, components, in_blocks, whole_groups
-from rollcall.llm.store import saved, small_batches
+from rollcall.llm.store import passing_tables, saved, small_batches
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -76,27 +76,28 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.98, codewords: int = 16,
     values = F.col("embedding").cast("array<double>")
     sound = F.col("label").isNotNull() & (F.size(values) > 0) & F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(values, lambda x: x != 0)
     read = vectors.select(F.col("vec_id").cast("long"), F.when(F.coalesce(sound, F.lit(False)), values).alias("vector"), "label")
-    kinds = saved(read.filter("vector is not null").groupBy("label", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("n")), "distinct_vectors")
-    kinds = kinds.withColumn("width", F.size("vector"))
-
-    found = None
-    for width, total in sorted((r["width"], r["count"]) for r in kinds.groupBy("width").count().collect()):
-        part = kinds.filter(F.col("width") == width)
-        sample = part.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(min(1.0, rows / total) * 1_000_000) + 1)
-        points = unit(np.array([r["vector"] for r in sample.select("vector").collect()] or [[1.0] * width]))
-        books = codebook(points[:, : width // 2], codewords), codebook(points[:, width // 2 :], codewords)
-        labelled = small_batches(part.select(F.xxhash64("label").alias("label"), "id", "n", "vector"))
-        placed = labelled.mapInArrow(_place(books, cosine), "label long, cell int, id long, n long, home boolean, vector array<double>")
-        met = in_blocks(placed, ["label", "cell"], "id", F.lit(1), 2048).select("label", "cell", "lo", "hi", "block", "id", "n", "home", "vector")
-        links = small_batches(met).mapInArrow(_verify(cosine, width), "a long, b long, n long")
-        found = links if found is None else found.unionAll(links)
-
-    if found is None:
-        return read.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    found = saved(found, "vector_links")
-    counts = found.filter("a = b").groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("links"))
-    named = kinds.join(counts, "id", "left").join(components(found.select("a", "b")), "id", "left")
-    named = saved(named.select("label", "vector", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")), "vector_components")
+    with passing_tables(vectors.sparkSession):
+        kinds = saved(read.filter("vector is not null").groupBy("label", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("n")), "distinct_vectors")
+        kinds = kinds.withColumn("width", F.size("vector"))
+
+        found = None
+        for width, total in sorted((r["width"], r["count"]) for r in kinds.groupBy("width").count().collect()):
+            part = kinds.filter(F.col("width") == width)
+            sample = part.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(min(1.0, rows / total) * 1_000_000) + 1)
+            points = unit(np.array([r["vector"] for r in sample.select("vector").collect()] or [[1.0] * width]))
+            books = codebook(points[:, : width // 2], codewords), codebook(points[:, width // 2 :], codewords)
+            labelled = small_batches(part.select(F.xxhash64("label").alias("label"), "id", "n", "vector"))
+            placed = labelled.mapInArrow(_place(books, cosine), "label long, cell int, id long, n long, home boolean, vector array<double>")
+            met = in_blocks(placed, ["label", "cell"], "id", F.lit(1), 2048).select("label", "cell", "lo", "hi", "block", "id", "n", "home", "vector")
+            links = small_batches(met).mapInArrow(_verify(cosine, width), "a long, b long, n long")
+            found = links if found is None else found.unionAll(links)
+
+        if found is None:
+            return read.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+        found = saved(found, "vector_links")
+        counts = found.filter("a = b").groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("links"))
+        named = kinds.join(counts, "id", "left").join(components(found.select("a", "b")), "id", "left")
+        named = saved(named.select("label", "vector", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")), "vector_components", keep=True)
     return read.join(named, ["label", "vector"], "left").select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
 
 

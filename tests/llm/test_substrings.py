@@ -5,7 +5,7 @@ import random
 import re
 
 from rollcall.llm.jobs import repeated_passages
-from rollcall.llm.substrings import COVER, PERIOD, remove_repeats
+from rollcall.llm.substrings import COVER, PERIOD, cut_repeats, remove_repeats
 from rollcall.sources.tables import read_table
 
 
@@ -56,3 +56,13 @@ def test_passages_at_any_offset(spark):
         start = rng.randrange(27 - length)
         rows.append((i, "\n".join(words[:at] + passage[start : start + length] + words[at:])))
     check(spark.createDataFrame(rows, "doc_id long, text string"))
+
+
+def test_cut_keeps_other_columns(spark, odd_docs, no_docs):
+    """Rows that lose nothing stay exactly as they are, and rows that lose every word go."""
+    removed = {r["doc_id"]: (r["n_removed"], r["kept"]) for r in remove_repeats(odd_docs).collect()}
+    expected = [(*r[:1], kept if n else r["text"], *r[2:]) for r in odd_docs.collect() for n, kept in [removed[r["doc_id"]]] if not n or kept]
+    cut = cut_repeats(odd_docs)
+    assert cut.dtypes == odd_docs.dtypes
+    assert sorted(map(tuple, cut.collect())) == sorted(expected) and 0 < len(expected) < odd_docs.count()
+    assert cut_repeats(no_docs).count() == 0
