@@ -12,7 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.session import work_dir
 
-PACKAGE_ROOT = str(Path(__file__).resolve().parents[2])
+#: Environment of the executors' Python: where this package lies, and, so that
+#: reused workers return the memory of large arrays instead of holding it, when
+#: to take and give back memory in blocks of its own.
+WORKER_ENVIRONMENT = {
+    "PYTHONPATH": str(Path(__file__).resolve().parents[2]),
+    "ARROW_DEFAULT_MEMORY_POOL": "system",
+    "MALLOC_MMAP_THRESHOLD_": str(1 << 20),
+    "MALLOC_TRIM_THRESHOLD_": str(8 << 20),
+}
 
 
 #: Paths written so far within each open ``passing_tables`` block, the innermost last.
@@ -58,9 +66,11 @@ def small_batches(df: DataFrame, rows: int = 1000) -> DataFrame:
     """Prepare the session for Arrow functions over ``df``.
 
     They take ``rows`` rows at a time, so that batches of long texts stay
-    small in memory, and import this package from where it lies here, if the
-    Python of the executors does not have it anyway.
+    small in memory, and run in ``WORKER_ENVIRONMENT``, except for variables
+    that the session sets itself.
     """
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
-    df.sparkSession.sparkContext.environment.setdefault("PYTHONPATH", PACKAGE_ROOT)
+    environment = df.sparkSession.sparkContext.environment
+    for name, value in WORKER_ENVIRONMENT.items():
+        environment.setdefault(name, value)
     return df
