@@ -21,9 +21,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document of the smallest doc_id of each group of near copies."""
+    """The document of the smallest doc_id of each group of near copies, which share 80 % of their 5-word shingles."""
     with passing_tables(spark):
-        return _without(docs, minhash.link_near_duplicates(docs).filter("doc_id != component_id"))
+        return _without(docs, minhash.link_near_duplicates(docs, percent=80).filter("doc_id != component_id"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

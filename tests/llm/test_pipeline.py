@@ -5,6 +5,15 @@ import random
 import corpus_pipeline
 
 
+def test_near_copies(spark):
+    """Two texts of 100 words that share 87 of 105 shingles, 83 %, are near copies; those that share 84 of 108, 78 %, are not."""
+    words = [f"w{i}" for i in range(100)]
+    other = [f"v{i}" for i in range(100)]
+    rows = [(1, words), (2, words[:91] + [f"x{i}" for i in range(9)]), (3, other), (4, other[:88] + [f"y{i}" for i in range(12)])]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id long, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {1, 3, 4}
+
+
 def test_stages(spark, tmp_path):
     rng = random.Random(3)
     prose = lambda n: " ".join("".join(rng.choice("aeinrst") for _ in range(rng.randrange(2, 9))) for _ in range(n))
