@@ -21,9 +21,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document of the smallest doc_id of each group of near copies, which share 80 % of their 5-word shingles."""
+    """The document of the smallest doc_id of each group of near copies, which share 80 % of their 5-word shingles; rows stored twice stay once."""
     with passing_tables(spark):
-        return _without(docs, minhash.link_near_duplicates(docs, percent=80).filter("doc_id != component_id"))
+        return _without(_once(docs), minhash.link_near_duplicates(docs, percent=80).filter("doc_id != component_id"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,6 +44,15 @@ def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return packing.pack(docs, jobs.byte_bpe(), jobs.END_OF_TEXT, 1024)
 
 
+def _once(docs: DataFrame) -> DataFrame:
+    # only rows whose doc_id comes again are compared, so that the other texts need not move
+    again = saved(docs.groupBy(F.col("doc_id").alias("_id")).count().filter("count > 1").select("_id"), "repeated_ids", keep=True)
+    if again.isEmpty():
+        return docs
+    repeated = F.col("doc_id") == F.col("_id")
+    return docs.join(again, repeated, "left_anti").unionAll(docs.join(again, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
 def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
     # the few ids are written first, so that the planner knows whether they can be broadcast
     gone = saved(found.select(F.col("doc_id").alias("_id")).distinct(), "dropped_ids", keep=True)

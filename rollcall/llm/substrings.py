@@ -91,7 +91,7 @@ def _unpacked(table: pa.Table, names: tuple[str, ...]) -> list[np.ndarray]:
 
 
 def _repeats(parts: int, later: bool):
-    """Positions of hashes that come more than once; ``later``: without the first by document and position."""
+    """Positions of hashes that come more than once; ``later``: only those after the first by document and position."""
 
     def run(table: pa.Table) -> pa.Table:
         hashed, doc, at = _unpacked(table, ("hash", "doc", "at"))
@@ -99,7 +99,10 @@ def _repeats(parts: int, later: bool):
         hashed, doc, at = hashed[order], doc[order], at[order]
         same = hashed[1:] == hashed[:-1]
         repeated = np.append(np.zeros(min(1, len(hashed)), bool), same)
-        if not later:
+        if later:  # a row stored twice has the first position twice
+            first = np.maximum.accumulate(np.where(repeated, 0, np.arange(len(hashed))))
+            repeated = (doc != doc[first]) | (at != at[first])
+        else:
             repeated[:-1] |= same
         doc, at = doc[repeated], at[repeated]
         return _packed((doc % parts).astype(np.int32), doc=doc, at=at)

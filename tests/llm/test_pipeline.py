@@ -14,6 +14,15 @@ def test_near_copies(spark):
     assert {r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {1, 3, 4}
 
 
+def test_rows_stored_twice(spark):
+    """One of two equal rows stays, with its whole text."""
+    texts = {i: " ".join(f"w{i}x{j}" for j in range(50)) for i in range(4)}
+    docs = spark.createDataFrame([(i, texts[i], "en") for i in (0, 1, 1, 2, 3, 3, 3)], "doc_id long, text string, lang string")
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.cut_repeats):
+        docs = corpus_pipeline.saved(stage(spark, docs, ""), "test_stage")
+    assert sorted(map(tuple, docs.collect())) == [(i, t, "en") for i, t in texts.items()]
+
+
 def test_stages(spark, tmp_path):
     rng = random.Random(3)
     prose = lambda n: " ".join("".join(rng.choice("aeinrst") for _ in range(rng.randrange(2, 9))) for _ in range(n))

@@ -58,6 +58,14 @@ def test_passages_at_any_offset(spark):
     check(spark.createDataFrame(rows, "doc_id long, text string"))
 
 
+def test_rows_stored_twice(spark):
+    """Rows stored twice lose what one row would: only passages that start earlier elsewhere."""
+    passage = " ".join(f"p{i}" for i in range(25))
+    rows = [(1, f"a b {passage}"), (2, f"{passage} c {passage}"), (3, " ".join(f"w{i}" for i in range(30)))]
+    got = sorted((r["doc_id"], r["n_removed"], r["kept"]) for r in remove_repeats(spark.createDataFrame(rows * 2, "doc_id long, text string")).collect())
+    assert got == [x for x in ((1, 0, rows[0][1]), (2, 50, "c"), (3, 0, rows[2][1])) for _ in range(2)]
+
+
 def test_cut_keeps_other_columns(spark, odd_docs, no_docs):
     """Rows that lose nothing stay exactly as they are, and rows that lose every word go."""
     removed = {r["doc_id"]: (r["n_removed"], r["kept"]) for r in remove_repeats(odd_docs).collect()}
