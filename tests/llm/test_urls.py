@@ -1,7 +1,9 @@
 """URL rules against a plain reading of each URL, and verdicts spread over made-up links."""
 
+import numpy as np
+
 from rollcall.llm.jobs import URL_RULES, url_verdicts
-from rollcall.llm.urls import Rule, judge_urls
+from rollcall.llm.urls import Rule, judge_urls, spread
 from rollcall.sources.tables import read_table
 
 
@@ -47,3 +49,25 @@ def test_links_carry_trust_and_distrust(spark):
     df = spark.createDataFrame([(i, f"http://{h}/", html) for i, (h, html) in enumerate(pages)], "page_id long, url string, html string")
     got = {r["host"]: r["verdict"] for r in judge_urls(df, [Rule("allow", "good.test"), Rule("block", "bad.test")]).collect()}
     assert got == {"good.test": "allow", "friend.test": "allow", "bad.test": "block", "fan.test": "block", "alone.test": "allow"}
+
+
+def test_long_chain(spark):
+    """Distrust reaches every host of a chain of links that ends at a blocked one."""
+    pages = [(i, f"http://h{i}.test/", f'<a href="http://h{i + 1}.test/">') for i in range(12)] + [(12, "http://h12.test/", "")]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    assert {r["verdict"] for r in judge_urls(df, [Rule("block", "h12.test")]).collect()} == {"block"}
+
+
+def test_spread_solves_the_equations(spark):
+    """Trust and distrust against the linear equations of PageRank, on random links; in one row also with cycles."""
+    rng, n = np.random.default_rng(2), 7
+    seeds = spark.createDataFrame([("0", 1.0, 0.0), ("6", 0.0, 1.0)], "host string, trust double, distrust double")
+    for small, weight in ((100, rng.random((n, n))), (0, np.triu(rng.random((n, n))))):
+        np.fill_diagonal(weight, 0)
+        weight /= np.maximum(weight.sum(1, keepdims=True), 1e-9)
+        links = spark.createDataFrame([(str(i), str(j), float(weight[i, j])) for i, j in np.argwhere(weight)], "source string, target string, weight double")
+        got = np.zeros((n, 2))
+        for r in spread(links, seeds, small=small).collect():
+            got[int(r["host"])] = r["trust"], r["distrust"]
+        want = [np.linalg.solve(np.eye(n) - 0.85 * way, 0.15 * np.eye(n)[at]) for way, at in ((weight.T, 0), (weight, 6))]
+        assert np.allclose(got, np.stack(want, 1), rtol=1e-4, atol=1e-12)
