@@ -4,15 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import ahocorasick
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.store import small_batches
 
 HITS = "doc_id long, item_id long, distance int, start long, end long"
+#: Items of fewer characters must be held unchanged and as whole words, as parts and variants of them are in ordinary prose.
+SHORT = 40
+#: Unicode's word boundaries, which scripts without spaces have too.
+_BOUNDARY = regex.compile(r"(?w)\b")
 
 
 def plain(text: str) -> str:
@@ -21,8 +27,8 @@ def plain(text: str) -> str:
 
 
 def budget(length: int) -> int:
-    """Changed characters allowed in an item of ``length`` characters: one in twenty."""
-    return length // 20
+    """Changed characters allowed in an item of ``length`` characters: one in twenty, none in short items."""
+    return length // 20 if length >= SHORT else 0
 
 
 def split(item: str) -> list[tuple[int, str]]:
@@ -69,6 +75,10 @@ def _finder(items: tuple[tuple[int, str], ...]) -> ahocorasick.Automaton:
     return finder
 
 
+def _between_words(text: str, at: int) -> bool:
+    return at in (0, len(text)) or _BOUNDARY.match(text, at) is not None or " " in text[at - 1 : at + 1]
+
+
 def matches(items: tuple[tuple[int, str], ...], text: str) -> list[tuple[int, int, int, int]]:
     """(item_id, distance, start, end) of each item's best match within its budget; ``text`` and items are plain."""
     starts: dict[int, set[int]] = {}
@@ -78,6 +88,10 @@ def matches(items: tuple[tuple[int, str], ...], text: str) -> list[tuple[int, in
     found = []
     for number, guesses in starts.items():
         item_id, item = items[number]
+        if len(item) < SHORT:
+            whole = (at for at in sorted(guesses) if _between_words(text, at) and _between_words(text, at + len(item)))
+            found += [(item_id, 0, at, at + len(item)) for at in islice(whole, 1)]
+            continue
         errors, best, done = budget(len(item)), None, None
         for guess in sorted(guesses):
             if done is not None and guess - done <= errors:  # within the window that was just compared
@@ -92,24 +106,24 @@ def matches(items: tuple[tuple[int, str], ...], text: str) -> list[tuple[int, in
     return found
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, least: int = 40, block: int = 4_000_000) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, block: int = 4_000_000) -> DataFrame:
     """One row for each document and benchmark item that it holds: doc_id, item_id, distance, start, end.
 
     An item counts as held if its text, in lower case and with plain spaces,
     is in the document's with at most one changed, added or missing
     character in twenty. start and end are places in that form of the text.
-    Items shorter than ``least`` characters, which would match ordinary
-    prose, and null items are left out; null texts hold nothing. Items go to
-    the tasks in blocks of about ``block`` characters, one pass over the
+    Items shorter than ``SHORT`` characters must be there unchanged, from one
+    word boundary to another. Null and blank items are left out; null texts
+    hold nothing. Items go to the tasks in blocks of about ``block`` characters, one pass over the
     documents for each block, so a large benchmark needs no more memory.
     """
-    items = benchmark.filter(F.length("text") >= least).select(F.col("item_id").cast("long"), "text")
-    blocks = max(1, -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // block))
+    items = benchmark.filter("text is not null").select(F.col("item_id").cast("long"), "text")
+    blocks = max(1, -(-(items.agg(F.sum(F.greatest(F.length("text"), F.lit(SHORT)))).first()[0] or 0) // block))
     texts = small_batches(docs.select(F.col("doc_id").cast("long"), "text"))
     found = None
     for number in range(blocks):
         part = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == number).collect()
-        listed = tuple(sorted({(r["item_id"], plain(r["text"])) for r in part if len(plain(r["text"])) >= least}))
+        listed = tuple(sorted({(r["item_id"], plain(r["text"])) for r in part if plain(r["text"])}))
         hits = texts.mapInArrow(_search(listed), HITS)
         found = hits if found is None else found.unionAll(hits)
     return found

@@ -64,3 +64,12 @@ def test_changed_passages_and_odd_rows(spark, odd_docs, no_docs):
     for block in (10**6, 300):
         assert {(r["doc_id"], r["item_id"]) for r in find_leaks(docs, benchmark, block=block).collect()} == want
     assert find_leaks(odd_docs, benchmark).count() == find_leaks(no_docs, benchmark).count() == find_leaks(docs, benchmark.limit(0)).count() == 0
+
+
+def test_short_items(spark):
+    """Items under 40 characters are found unchanged and between word boundaries only."""
+    items = ["What is 2+2?", "capital of France", "3", "首都は", "  "]
+    texts = ["Q: what  is 2+2? A: 4", "The CAPITAL of\nFrance.", "capital of Frances", "a capital if France", "pi is 3.14", "3", "日本の首都は東京", None]
+    benchmark, docs = (spark.createDataFrame(list(enumerate(x)), f"{name} long, text string") for x, name in ((items, "item_id"), (texts, "doc_id")))
+    got = sorted(tuple(r) for r in find_leaks(docs, benchmark).collect())
+    assert got == [(0, 0, 0, 3, 15), (1, 1, 0, 4, 21), (5, 2, 0, 0, 1), (6, 3, 0, 3, 6)]
