@@ -51,3 +51,19 @@ def test_odd_rows(spark):
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int, id int")
     assert got(link_vectors(df)) == brute(rows_of(df))
     assert link_vectors(df.limit(0)).count() == 0
+
+
+def test_recall_on_clusters(spark):
+    """Thousands of near copies with cosines of 0.98 to 0.999 in clustered vectors: at least nine in ten links are found, and no others."""
+    rng, width = np.random.default_rng(4), 64
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    topics = rng.normal(size=(20, width))
+    first = unit(topics[rng.integers(20, size=2000)] + 0.7 * rng.normal(size=(2000, width)))
+    aside = rng.normal(size=first.shape)
+    aside = unit(aside - np.sum(aside * first, 1, keepdims=True) * first)
+    cosine = rng.uniform(0.98, 0.999, (2000, 1))
+    copies = cosine * first + np.sqrt(1 - cosine**2) * aside
+    rows = [(i, x.tolist(), 1) for i, x in enumerate(np.concatenate([first, copies]))]
+    want, found = brute(rows), got(link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")))
+    assert all(found[i][0] <= n for i, (n, _) in want.items())
+    assert sum(n for n, _ in found.values()) >= 0.9 * sum(n for n, _ in want.values()) >= 0.9 * 3900
