@@ -6,13 +6,16 @@ Tokenizer files are looked up in the folder that TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+import string
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm import contamination, minhash, packing, quality, substrings, tokens, toxicity, urls, vectors
+from rollcall.llm import audit, contamination, manifest, minhash, packing, personal, quality, substrings, tokens, toxicity, urls, vectors
 from rollcall.llm.labels import held_out
 from rollcall.llm.store import small_batches
+from rollcall.session import work_dir
 from rollcall.sources.tables import read_table
 
 URL_RULES = [
@@ -83,3 +86,29 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page's URL is allowed, by rules and, where none fits, by the links between hosts."""
     return urls.judge_urls(read_table(spark, root, "pages"), URL_RULES)
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: numbers and a digest of what is written plainly, and all spans with disguised ones."""
+    found = personal.find_personal_data(read_table(spark, root, "documents"))
+    plain = F.filter("spans", lambda s: ~s["disguised"])
+    number = lambda kind: F.size(F.filter("_plain", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.withColumn("_plain", plain).select(
+        "doc_id", *map(number, personal.KINDS), F.sha2(personal.written(F.col("_plain")), 256).alias("base_sha256"), personal.written(F.col("spans")).alias("spans")
+    )
+
+
+def manifest_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """A proof for every document against a manifest of all, checked on a copy in which a fifth of the texts lost their capitals."""
+    lost = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    received = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, lost).otherwise(F.col("text"))
+    return manifest.verify_copy(read_table(spark, root, "documents"), {"text": received})
+
+
+def filter_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five filters removes from each source, in every order of the filters."""
+    documents = read_table(spark, root, "documents")
+    folder = f"{work_dir(spark)}/rollcall/llm/filter_audit-{uuid.uuid4().hex}"
+    arriving = audit.arriving(documents, f"{root.rstrip('/')}/documents.parquet")
+    audit.count_failures(arriving, read_table(spark, root, "labels"), folder)
+    return audit.report(audit.counters(folder).read(spark))
