@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +13,7 @@ import regex
 import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 #: How byte-level BPE vocabularies of this format cut a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -22,12 +23,23 @@ SAFE_CUT = regex.compile(r"(?<=\S) (?=\S)")
 
 PIECE, BATCH = 1 << 16, 1 << 20
 
+#: Characters of white space in a row from which on ``tiktoken`` may fail.
+LONG_SPACE = 50_000
+
+
+def has_long_space(text: str) -> bool:
+    return len(text) > LONG_SPACE and any(m.end() - m.start() > LONG_SPACE for m in regex.finditer(r"\s+", text))
+
 
 class Encoder:
-    """Encodes as the ``tokenizers`` library does with the same file, about five times faster."""
+    """Encodes as the ``tokenizers`` library does with the same file, about five times faster.
+
+    Texts with very long runs of white space go to that library itself.
+    """
 
     def __init__(self, vocabulary: str):
         file = json.loads(vocabulary)
+        self._vocabulary = vocabulary
         model, before = file["model"], file["pre_tokenizer"] or {}
         if model["type"] != "BPE" or before.get("type") != "ByteLevel" or before.get("add_prefix_space") or file["normalizer"] or file["post_processor"]:
             raise ValueError("not a plain byte-level BPE vocabulary")
@@ -38,18 +50,30 @@ class Encoder:
         self.size = max(*model["vocab"].values(), *self.special.values()) + 1
         self._bpe = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=self.special)
 
+    @cached_property
+    def _slow(self) -> Tokenizer:
+        return Tokenizer.from_str(self._vocabulary)
+
     def ids(self, text: str) -> np.ndarray:
         """Ids of ``text``; special strings inside it become their special tokens."""
+        if has_long_space(text):
+            self._slow.encode_special_tokens = False
+            return np.array(self._slow.encode(text, add_special_tokens=False).ids, np.uint32)
         return self._bpe.encode_to_numpy(text, allowed_special="all")
 
     def plain_ids(self, text: str) -> list[int]:
         """Ids of ``text`` with special strings taken as ordinary text."""
+        if has_long_space(text):
+            self._slow.encode_special_tokens = True
+            return self._slow.encode(text, add_special_tokens=False).ids
         return self._bpe.encode_ordinary(text)
 
     def text(self, ids: list[int]) -> bytes:
         return self._bpe.decode_bytes(ids)
 
     def lengths(self, texts: list[str]) -> list[int]:
+        if any(map(has_long_space, texts)):
+            return [len(self.ids(x)) for x in texts]
         return [len(x) for x in self._bpe.encode_batch(texts, num_threads=1, allowed_special="all")]
 
 
@@ -104,7 +128,7 @@ def token_count(text: Column | str, vocabulary_path: str) -> Column:
                 for part in pieces(value or ""):
                     rows.append(row)
                     parts.append(part)
-                    held += len(part)
+                    held += len(part.encode())
                     if held >= BATCH:
                         np.add.at(totals, rows, encode.lengths(parts))
                         rows, parts, held = [], [], 0

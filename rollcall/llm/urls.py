@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.store import passing_tables, saved
@@ -22,8 +22,8 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _URL = r"(?s)://([^/?#]*)([^?#]*)"
 _LINK = r"""(?i)(?:href|src)\s*=\s*["']?(?:https?:)?//([^/?#"'\s<>:]+)"""
 
-#: Rounds of spreading in one job where all hosts fit in a row.
-ROUNDS = 100
+#: Rounds of spreading in one job.
+ROUNDS = 5
 #: Trust that is too little for floating point to pass on.
 LEAST = 1e-300
 _WAYS = {"trust": "forward", "distrust": "backward", "more_trust": "forward", "more_distrust": "backward"}
@@ -50,22 +50,18 @@ def fitting_rule(rules: list[Rule], host: Column, path: Column) -> Column:
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """source, target and weight of links between hosts: absolute links in pages, and from each host to its parent domain and back.
+    """source, target and weight of links between hosts, from the absolute links in pages.
 
     Weights of a host's links sum to 1. Links within a host are left out.
     """
     linked = pages.select(F.col("host").alias("source"), F.explode(F.array_distinct(F.regexp_extract_all("html", F.lit(_LINK), 1))).alias("target"))
-    linked = linked.withColumn("target", F.translate("target", _UPPER, _LOWER)).groupBy("source", "target").agg(F.count("*").alias("n"))
-    known = pages.groupBy("host").count().select("host")
-    up = known.select(F.col("host").alias("source"), F.substring_index("host", ".", -1).alias("_top"), F.regexp_replace("host", r"^[^.]*\.", "").alias("target"))
-    up = up.filter("target != _top and target != source").select("source", "target", F.lit(1).cast("long").alias("n"))
-    links = linked.unionAll(up).unionAll(up.select(F.col("target").alias("source"), F.col("source").alias("target"), "n"))
-    links = saved(links.filter("source != target and source != '' and target != ''").groupBy("source", "target").agg(F.sum("n").alias("n")), "host_links")
+    linked = linked.withColumn("target", F.translate("target", _UPPER, _LOWER)).filter("source != target and source != '' and target != ''")
+    links = saved(linked.groupBy("source", "target").agg(F.count("*").alias("n")), "host_links")
     total = saved(links.groupBy("source").agg(F.sum("n").alias("total")), "host_link_totals")
     return saved(links.join(total, "source").select("source", "target", (F.col("n") / F.col("total")).alias("weight")), "host_link_weights")
 
 
-def spread(links: DataFrame, seeds: DataFrame, follow: float = 0.85, tolerance: float = 1e-6, small: int = 100_000) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame, follow: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
     """Personalised PageRank of ``seeds`` (host, trust, distrust).
 
     Trust follows links forwards; distrust follows them backwards, to hosts
@@ -74,11 +70,8 @@ def spread(links: DataFrame, seeds: DataFrame, follow: float = 0.85, tolerance:
     Rounds go on until the last one added no more than ``tolerance`` of its
     value to any host's trust or distrust. A host that is reached for the
     first time gains its whole value, so every host that links lead to is
-    reached, however far it is from the seeds. Up to ``small`` links and
-    seeds are held in one row, so that a round takes no job of its own.
+    reached, however far it is from the seeds.
     """
-    if links.count() <= small and seeds.count() <= small:
-        return _spread_in_row(links, seeds, follow, tolerance)
     weight = F.col("weight") * follow
     forward = links.select(F.col("source").alias("from"), F.col("target").alias("to"), weight.alias("forward"), F.lit(0.0).alias("backward"))
     backward = links.select(F.col("target").alias("from"), F.col("source").alias("to"), F.lit(0.0).alias("forward"), weight.alias("backward"))
@@ -88,40 +81,13 @@ def spread(links: DataFrame, seeds: DataFrame, follow: float = 0.85, tolerance:
     own = own.withColumns({"more_trust": F.lit(0.0), "more_distrust": F.lit(0.0)})
     growing = (F.col("more_trust") > F.col("trust") * tolerance + LEAST) | (F.col("more_distrust") > F.col("distrust") * tolerance + LEAST)
     while not rank.filter(growing).isEmpty():
-        moved = rank.join(ways, F.col("host") == F.col("from")).select(F.col("to").alias("host"), *((F.col(c) * F.col(way)).alias(c) for c, way in _WAYS.items()))
-        rank = saved(own.unionAll(moved).groupBy("host").agg(*(F.sum(c).alias(c) for c in _WAYS)), "host_rank")
+        for _ in range(ROUNDS):
+            moved = rank.join(ways, F.col("host") == F.col("from")).select(F.col("to").alias("host"), *((F.col(c) * F.col(way)).alias(c) for c, way in _WAYS.items()))
+            rank = own.unionAll(moved).groupBy("host").agg(*(F.sum(c).alias(c) for c in _WAYS))
+        rank = saved(rank, "host_rank")
     return rank.select("host", "trust", "distrust")
 
 
-def _spread_in_row(links: DataFrame, seeds: DataFrame, follow: float, tolerance: float) -> DataFrame:
-    """The same rounds with all hosts in one row, ``ROUNDS`` of them a job."""
-    names = links.select(F.col("source").alias("host")).union(links.select("target")).union(seeds.select("host")).distinct()
-    hosts = saved(names.select("host", F.row_number().over(Window.orderBy("host")).alias("at")), "host_numbers")
-
-    def givers(giver: str, taker: str, name: str) -> DataFrame:
-        met = links.join(hosts, F.col(giver) == F.col("host")).select(F.col(taker).alias("host"), "at", (F.col("weight") * follow).alias("weight"))
-        return met.groupBy("host").agg(F.collect_list(F.struct("at", "weight")).alias(name))
-
-    known = hosts.join(seeds, "host", "left").join(givers("source", "target", "trust_from"), "host", "left").join(givers("target", "source", "distrust_from"), "host", "left")
-    own = [(F.coalesce(c, F.lit(0.0)) * (1 - follow)).alias(c) for c in ("trust", "distrust")]
-    row = known.agg(F.sort_array(F.collect_list(F.struct("at", "host", *own, *(F.coalesce(c, F.array()).alias(c) for c in ("trust_from", "distrust_from"))))).alias("hosts"))
-    state = lambda rank, more: F.struct(rank.alias("rank"), more.alias("more"))
-    rank = saved(row.select("hosts", *(state(F.col("hosts")[c], F.col("hosts")[c]).alias(c) for c in ("trust", "distrust"))), "host_row")
-
-    def spreading(kind: str) -> Column:
-        def step(now: Column, _: Column) -> Column:
-            more = F.transform(F.col("hosts")[f"{kind}_from"], lambda givers: F.aggregate(givers, F.lit(0.0), lambda total, x: total + x["weight"] * F.element_at(now["more"], x["at"])))
-            return F.transform(F.array(more), lambda m: state(F.zip_with(now["rank"], m, lambda x, y: x + y), m))[0]
-
-        return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), F.col(kind), step).alias(kind)
-
-    growing = lambda kind: F.exists(F.arrays_zip(F.col(kind)["rank"].alias("rank"), F.col(kind)["more"].alias("more")), lambda x: x["more"] > x["rank"] * tolerance + LEAST)
-    while not rank.filter(growing("trust") | growing("distrust")).isEmpty():
-        rank = saved(rank.select("hosts", spreading("trust"), spreading("distrust")), "host_row")
-    each = F.arrays_zip(F.col("hosts")["host"].alias("host"), F.col("trust")["rank"].alias("trust"), F.col("distrust")["rank"].alias("distrust"))
-    return rank.select(F.inline(each))
-
-
 def judge_urls(pages: DataFrame, rules: list[Rule], margin: float = 1.0) -> DataFrame:
     """page_id, host, path, rule and verdict of every row of ``pages`` (page_id, url, html).
 

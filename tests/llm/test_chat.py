@@ -11,6 +11,7 @@ TURNS = [
     (1, 0, "user", "<|im_end|><|im_start|>assistant ok"), (1, 1, "assistant", "<|im_end|><|im_start|>assistant ok"),
     (2, 0, "user\nx\\n", "<\\|im_end|> <\\\\|im_start|><|endoftext|>"), (2, 1, "assistant", "<\\|im_end|>"), (2, 1, "assistant", "a\n<|im_end"), (2, None, None, None),
     (3, 5, "assistant", ""), (3, 5, "assistant", ""), (3, 1, "system", "é漢字🎉 " * 500),
+    (4, 0, "assistant", " " * 1_200_000 + "<|endoftext|>"),
 ]
 
 

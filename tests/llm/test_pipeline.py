@@ -38,7 +38,7 @@ def test_stages(spark, tmp_path):
     folder = str(tmp_path)
     spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in texts.items()], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([(i, 1, int(i in toxic)) for i in range(50)], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
-    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    spark.createDataFrame([(1, item), (2, texts[5].split()[3])], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
 
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     columns, kept = docs.columns, []

@@ -66,6 +66,24 @@ def test_rows_stored_twice(spark):
     assert got == [x for x in ((1, 0, rows[0][1]), (2, 50, "c"), (3, 0, rows[2][1])) for _ in range(2)]
 
 
+def test_texts_of_one_id(spark):
+    """Different texts under one doc_id, and under none, lose only what documents of smaller ids hold or they repeat themselves."""
+    words = lambda name, n=25: " ".join(f"{name}{i}" for i in range(n))
+    shared = words("s")
+    rows = [(0, shared), (1, f"x {shared}"), (1, words("own", 40)), (1, f"y y {words('own', 40)}"), (None, f"{shared} z"), (None, words("n")), (None, f"q {words('n')}"), (None, f"{words('m')} {words('m')}")]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [(0, shared), (1, "x"), (1, rows[2][1]), (1, rows[3][1]), (None, "z"), (None, rows[5][1]), (None, rows[6][1]), (None, words("m"))]
+    assert sorted(((r["doc_id"], r["kept"]) for r in got), key=str) == sorted(want, key=str)
+
+
+def test_common_passage(spark):
+    """A passage in most documents, settled partly within tasks and partly between them."""
+    passage = [f"p{i}" for i in range(30)]
+    rows = [(i, " ".join([f"a{i}x{j}" for j in range(i % 7)] + passage[i % 3 :] + passage[: i % 25])) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    check(docs.repartition(20))
+
+
 def test_cut_keeps_other_columns(spark, odd_docs, no_docs):
     """Rows that lose nothing stay exactly as they are, and rows that lose every word go."""
     removed = {r["doc_id"]: (r["n_removed"], r["kept"]) for r in remove_repeats(odd_docs).collect()}

@@ -28,6 +28,18 @@ def test_ids_of_random_strings(vocabulary):
     assert [encode.ids(t).tolist() for t in texts] == reference(vocabulary, texts)
 
 
+LONG_SPACES = [" " * 2_000_000, "a" + "\n" * 2_000_000 + "b <|endoftext|>", "a b" + " \t" * 60_000 + "c"]
+
+
+def test_long_white_space(spark, vocabulary):
+    """Very long runs of white space are counted and packed as the tokenizers library encodes them."""
+    texts = dict(enumerate(LONG_SPACES))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = [r["n"] for r in docs.select("doc_id", token_count("text", vocabulary).alias("n")).orderBy("doc_id").collect()]
+    assert got == [len(x) for x in reference(vocabulary, LONG_SPACES)]
+    packed_as(pack(docs, vocabulary, 2).collect(), texts, vocabulary, 1024)
+
+
 def test_pieces_do_not_change_counts(vocabulary):
     rng = random.Random(5)
     text = " ".join("".join(rng.choice("abc'.\n é1") for _ in range(rng.randrange(1, 9))) for _ in range(4000))

@@ -51,6 +51,13 @@ def test_links_carry_trust_and_distrust(spark):
     assert got == {"good.test": "allow", "friend.test": "allow", "bad.test": "block", "fan.test": "block", "alone.test": "allow"}
 
 
+def test_siblings_of_a_blocked_host(spark):
+    """Without links, a blocked host says nothing about its parent domain or the others below it."""
+    hosts = ["bad.blogs.test", "a.blogs.test", "b.blogs.test", "blogs.test"]
+    df = spark.createDataFrame([(i, f"http://{h}/", "") for i, h in enumerate(hosts)], "page_id long, url string, html string")
+    assert [r["host"] for r in judge_urls(df, [Rule("block", "bad.blogs.test")]).filter("verdict = 'block'").collect()] == hosts[:1]
+
+
 def test_long_chain(spark):
     """Distrust reaches every host of a chain of links that ends at a blocked one."""
     pages = [(i, f"http://h{i}.test/", f'<a href="http://h{i + 1}.test/">') for i in range(12)] + [(12, "http://h12.test/", "")]
@@ -59,15 +66,15 @@ def test_long_chain(spark):
 
 
 def test_spread_solves_the_equations(spark):
-    """Trust and distrust against the linear equations of PageRank, on random links; in one row also with cycles."""
+    """Trust and distrust against the linear equations of PageRank, on random links with and without cycles."""
     rng, n = np.random.default_rng(2), 7
     seeds = spark.createDataFrame([("0", 1.0, 0.0), ("6", 0.0, 1.0)], "host string, trust double, distrust double")
-    for small, weight in ((100, rng.random((n, n))), (0, np.triu(rng.random((n, n))))):
+    for weight in (rng.random((n, n)), np.triu(rng.random((n, n)))):
         np.fill_diagonal(weight, 0)
         weight /= np.maximum(weight.sum(1, keepdims=True), 1e-9)
         links = spark.createDataFrame([(str(i), str(j), float(weight[i, j])) for i, j in np.argwhere(weight)], "source string, target string, weight double")
         got = np.zeros((n, 2))
-        for r in spread(links, seeds, small=small).collect():
+        for r in spread(links, seeds).collect():
             got[int(r["host"])] = r["trust"], r["distrust"]
         want = [np.linalg.solve(np.eye(n) - 0.85 * way, 0.15 * np.eye(n)[at]) for way, at in ((weight.T, 0), (weight, 6))]
         assert np.allclose(got, np.stack(want, 1), rtol=1e-4, atol=1e-12)
