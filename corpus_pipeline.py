@@ -35,8 +35,9 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    return _without(docs, contamination.find_leaks(docs, read_table(spark, folder, "benchmark")))
+    """Documents that hold no benchmark item; items too short to tell a leak from ordinary prose remove nothing."""
+    leaks = contamination.find_leaks(docs, read_table(spark, folder, "benchmark"))
+    return _without(docs, leaks.filter(F.col("end") - F.col("start") >= contamination.SHORT))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
