@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 LICENCE_TYPE = "array<struct<type:string,status:string,expiryDate:string>>"
 PARSED_COLUMNS = ("unreadable", "no_record", "no_licences", "licences")
 _OBJ = "map<string,variant>"
+_END = "end of the registry's answer"
 
 
 def enable_json(spark: SparkSession) -> None:
@@ -42,13 +43,12 @@ def as_object(value: Column) -> Column:
 def sole_document(body: Column) -> Column:
     """The JSON value that ``body`` consists of; null if anything but white space follows it.
 
-    The parser stops after the first value, so the body is read as the only
-    element of a list and, as a list could be closed and opened again inside
-    it, also as a member of an object.
+    The parser stops after the first value, so the body is read as the first
+    element of a list that ends with a mark of its own: only a sole value is
+    followed by that mark and nothing else.
     """
-    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
-    member = F.try_parse_json(F.concat(F.lit('{"b":'), body, F.lit("}")))
-    return F.when((F.size(listed) == 1) & member.isNotNull(), F.get(listed, 0))
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END}"]'))), "$", "array<variant>")
+    return F.when((F.size(listed) == 2) & ~body.contains(_END), F.get(listed, 0))
 
 
 def string_member(obj: Column, name: str) -> Column:

@@ -13,22 +13,23 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.functions.registry_json import PARSED_COLUMNS
 from rollcall.functions.validate import dob_ok, id_ok
 from rollcall.operators import profiling
 from rollcall.operators.captures import current_pages as _current_pages
 from rollcall.operators.captures import current_responses as _current_responses
 from rollcall.operators.eligibility import match_eligible as _match_eligible
+from rollcall.operators.near_misses import near_miss_keys as _near_miss_keys
 from rollcall.operators.registry import explode_licences as _explode
 from rollcall.operators.registry import extract_html_tables as _extract_html_tables
 from rollcall.operators.registry import lookup_registry as _lookup_registry
-from rollcall.operators.registry import parse_responses as _parse_responses
-from rollcall.operators.registry import unreadable_captures, with_parsed_body
+from rollcall.operators.registry import QUARANTINE, read_answers, with_parsed_body
 from rollcall.operators.repairs import repair_roster_keys as _repair_roster_keys
 from rollcall.operators.shards import assign_shards as _assign_shards
 from rollcall.operators.shards import shard_manifest as _shard_manifest
 from rollcall.plans import history, monthly, reports, verify
 from rollcall.session import configure, job_dir
-from rollcall.sources import exports, protect
+from rollcall.sources import exports, extracts, protect
 from rollcall.sources.sinks import write_table
 from rollcall.sources.tables import COMPANY_ROSTER, read_table
 from rollcall.sources.tables import roster_query as _roster_query
@@ -66,9 +67,11 @@ def current_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_responses(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct JSON capture's readability and record flags and licence list; unreadable captures are written to quarantine."""
-    captures = load_table(spark, root, "api_captures")
-    write_table(unreadable_captures(captures), f"{job_dir(spark, 'responses', root)}/quarantine")
-    return _parse_responses(captures)
+    out = job_dir(spark, "responses", root)
+    write_table(read_answers(load_table(spark, root, "api_captures")), f"{out}/answers")
+    answers = spark.read.parquet(f"{out}/answers")
+    write_table(answers.filter("unreadable").select(*QUARANTINE), f"{out}/quarantine")
+    return answers.select("capture_id", *PARSED_COLUMNS)
 
 
 def extract_html_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -303,3 +306,31 @@ def repeat_failures(spark: SparkSession, root: str) -> DataFrame:
 def verdict_history(spark: SparkSession, root: str) -> DataFrame:
     """Since when each driver has had which registry verdict."""
     return history.verdict_history(load_table(spark, root, "drivers"), load_table(spark, root, "api_captures"))
+
+
+def near_miss_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Drivers without licences at the registry, with the captured keys they were probably meant to have."""
+    path = f"{job_dir(spark, 'known_keys', root)}/keys"
+    answers = verify.parsed_current_responses(load_table(spark, root, "api_captures"))
+    write_table(answers.filter("licences is not null").select("nric", "birth"), path)
+    return _near_miss_keys(load_table(spark, root, "drivers"), spark.read.parquet(path))
+
+
+def source_disagreement_history(spark: SparkSession, root: str) -> DataFrame:
+    """When JSON answers and the pages before them gave a driver different verdicts."""
+    return history.source_disagreement_history(load_table(spark, root, "drivers"), load_table(spark, root, "api_captures"), load_table(spark, root, "page_captures"))
+
+
+def time_to_clearance(spark: SparkSession, root: str) -> DataFrame:
+    """How long failing drivers take to be cleared, by cause."""
+    return history.time_to_clearance(load_table(spark, root, "drivers"), load_table(spark, root, "api_captures"))
+
+
+def extract_differences(spark: SparkSession, root: str, old: dt.date = RUN_DATES[-2], new: dt.date = RUN_DATES[-1]) -> DataFrame:
+    """Roster rows that were added, removed or changed between the extracts of two past runs."""
+    lines = load_table(spark, root, "export_lines")
+    out = job_dir(spark, "stored_extracts", root)
+    for day in (old, new):
+        rows = exports.read_roster_csv(lines.filter(F.col("file").contains(f"/{day.isoformat()}/"))).rows
+        extracts.store_extract(rows.drop("file", "line_no").dropna(subset=["row_no"]).dropDuplicates(["row_no"]), f"{out}/{day.isoformat()}")
+    return extracts.extract_differences(spark, f"{out}/{old.isoformat()}", f"{out}/{new.isoformat()}")

@@ -67,7 +67,18 @@ def lookup_registry(drivers: DataFrame, current: DataFrame) -> DataFrame:
     return lookup(drivers.select("row_no", *KEY), answers).select("row_no", *KEY, "capture_id", "captured_at")
 
 
+QUARANTINE = ["capture_id", *KEY, "captured_at", "http_status", "body"]
+
+
+def read_answers(api_captures: DataFrame) -> DataFrame:
+    """Each distinct capture with its flags and licences; only unreadable ones keep their body.
+
+    Written once, it serves both ``parse_responses`` and ``unreadable_captures``.
+    """
+    distinct = api_captures.select(*QUARANTINE).dropDuplicates(["capture_id"])
+    return with_parsed_body(distinct).withColumn("body", F.when(F.col("unreadable"), F.col("body")))
+
+
 def unreadable_captures(api_captures: DataFrame) -> DataFrame:
     """Quarantine: each distinct capture whose body cannot be read, with its key, time, status and body."""
-    distinct = api_captures.dropDuplicates(["capture_id"]).select("capture_id", "nric", "birth", "captured_at", "http_status", "body")
-    return with_parsed_body(distinct).filter(F.col("unreadable")).select("capture_id", "nric", "birth", "captured_at", "http_status", "body")
+    return read_answers(api_captures).filter("unreadable").select(*QUARANTINE)

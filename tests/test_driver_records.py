@@ -56,6 +56,30 @@ def test_verdict_history(spark, root):
     assert rows_of(jobs.verdict_history(spark, root), ["row_no", "valid_from"]) == sorted(want, key=lambda r: (str(r[0]), str(r[1])))
 
 
+def test_time_to_clearance(spark, root):
+    """Spells of failing walked through row by row, and the share still failing multiplied up."""
+    periods, seen = defaultdict(list), {}
+    for r in jobs.verdict_history(spark, root).collect():
+        periods[r["row_no"]].append(r)
+    for r in jobs.history._verdicts(jobs.load_table(spark, root, "drivers"), jobs.load_table(spark, root, "api_captures")).collect():
+        seen[r["row_no"]] = max(r["captured_at"], seen.get(r["row_no"], r["captured_at"]))
+    spells = []
+    for row_no, own in periods.items():
+        begun = None
+        for p in [*sorted(own, key=lambda p: p["valid_from"]), None]:
+            if begun and (p is None or p["remarks"] is None):
+                spells.append((begun["remarks"], ((p["valid_from"] if p else seen[row_no]) - begun["valid_from"]).days, p is not None))
+                begun = None
+            elif p and not begun and p["remarks"] is not None:
+                begun = p
+    want, left = {}, defaultdict(lambda: 1.0)
+    for cause, days in sorted({(c, n) for c, n, ended in spells if ended}):
+        at_risk, cleared = sum(c == cause and n >= days for c, n, _ in spells), spells.count((cause, days, True))
+        left[cause] *= 1 - cleared / at_risk
+        want[cause, days] = (at_risk, cleared, pytest.approx(left[cause]))
+    assert want and {(r["cause"], r["days"]): tuple(r)[2:] for r in jobs.time_to_clearance(spark, root).collect()} == want
+
+
 def test_repeat_failures(spark, root):
     reports = jobs.reports.backfill_reports(jobs.load_table(spark, root, "export_lines")).collect()
     runs = defaultdict(lambda: defaultdict(set))
