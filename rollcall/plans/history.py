@@ -13,7 +13,7 @@ from rollcall.operators.as_of import as_of
 from rollcall.operators.captures import current_by_key, current_responses
 from rollcall.operators.registry import lookup, with_parsed_body, with_parsed_page
 from rollcall import rules as R
-from rollcall.plans.verify import html_remark, json_remark, resolve, stage
+from rollcall.plans.verify import computed_once, html_remark, json_remark, resolve, stage
 from rollcall.sources.stores import current_table
 
 _PAYLOAD = ["unreadable", "no_record", "no_licences", "licences"]
@@ -103,6 +103,7 @@ def _verdicts(drivers: DataFrame, api_captures: DataFrame) -> DataFrame:
     answers = with_parsed_body(api_captures.select("nric", "birth", "capture_id", "captured_at", "body")).drop("body")
     rules = replace(R.JSON_RULES, reconcile=False)
     checked = resolve(stage(valid.join(answers, ["nric", "birth"]), rules), json_remark(rules), rules)
+    checked = computed_once(checked.select("row_no", "capture_id", "captured_at", "remarks", "expiry"), "remarks", "expiry")
     readable = checked.filter(~F.col("remarks").eqNullSafe(F.lit(R.ERROR)))
     verdict = F.max_by(F.struct("remarks", "expiry"), "capture_id").alias("verdict")
     return readable.groupBy("row_no", F.to_date("captured_at").alias("day"), "captured_at").agg(verdict)
@@ -165,8 +166,9 @@ def source_disagreement_history(drivers: DataFrame, api_captures: DataFrame, pag
     answers before the first page, are left out.
     """
     shown = ["capture_id", "captured_at", *_PAYLOAD]
-    answers = with_parsed_body(api_captures.select("nric", "birth", "capture_id", "captured_at", "body").dropDuplicates(["capture_id"]))
-    pages = with_parsed_page(page_captures.select("nric", "birth", "capture_id", "captured_at", "html")).filter("readable or no_record")
+    # copies are dropped once bodies and pages are read: that keeps the filters after it from reading them again
+    answers = with_parsed_body(api_captures.select("nric", "birth", "capture_id", "captured_at", "body")).drop("body").dropDuplicates(["capture_id"])
+    pages = with_parsed_page(page_captures.select("nric", "birth", "capture_id", "captured_at", "html")).drop("html").dropDuplicates(["capture_id"]).filter("readable or no_record")
     empty = F.coalesce(F.size("licences") == 0, F.lit(False))
     pages = pages.withColumns({"unreadable": F.lit(False), "no_licences": empty, "licences": F.when(~empty, F.col("licences"))}).select("nric", "birth", *shown)
     met = as_of(answers.filter("not unreadable").select("nric", "birth", *shown), pages, ["nric", "birth"], "captured_at", "capture_id").filter("latest is not null")
@@ -175,9 +177,11 @@ def source_disagreement_history(drivers: DataFrame, api_captures: DataFrame, pag
     checked = stage(drivers.join(both, ["nric", "birth"]), rules, ("json_", "html_"))
     for source in ("json_", "html_"):
         checked = resolve(checked, json_remark(rules, source), rules, source, source)
-        checked = checked.filter(~F.col(f"{source}remarks").eqNullSafe(F.lit(R.ERROR)))
+    verdicts = ["json_remarks", "json_expiry", "html_remarks", "html_expiry"]
+    found = computed_once(checked.select(
+        "row_no", F.col("json_captured_at").alias("answered_at"), F.col("json_capture_id").alias("capture_id"),
+        F.col("html_captured_at").alias("page_at"), F.col("html_capture_id").alias("page_id"), *verdicts,
+    ), *verdicts)
     same = F.col("json_remarks").eqNullSafe(F.col("html_remarks")) & F.col("json_expiry").eqNullSafe(F.col("html_expiry"))
-    return checked.filter(~same).select(
-        "row_no", F.col("json_captured_at").alias("answered_at"), F.col("json_capture_id").alias("capture_id"), F.col("html_captured_at").alias("page_at"),
-        F.col("html_capture_id").alias("page_id"), "json_remarks", "json_expiry", "html_remarks", "html_expiry",
-    )
+    unread = F.lit(R.ERROR).eqNullSafe(F.col("json_remarks")) | F.lit(R.ERROR).eqNullSafe(F.col("html_remarks"))
+    return found.filter(~same & ~unread)

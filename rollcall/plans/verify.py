@@ -97,6 +97,12 @@ def resolve(staged: DataFrame, remark: Column, ruleset: R.RuleSet, prefix: str =
     return with_expiry.withColumn(f"{name}remarks", final)
 
 
+def computed_once(df: DataFrame, *names: str) -> DataFrame:
+    """``df`` with columns ``names`` in a form that a filter on them can't be moved below, where Spark would compute them again."""
+    others = [c for c in df.columns if c not in names]
+    return df.select(*others, F.inline(F.array(F.struct(*names))))
+
+
 def check_json(roster: DataFrame, parsed: DataFrame, ruleset: R.RuleSet = R.JSON_RULES, remark_col: str = "remarks") -> DataFrame:
     """Roster columns plus expiry and remarks, from parsed current answers."""
     answers = parsed.select("nric", "birth", *_PARSED)
