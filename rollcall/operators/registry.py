@@ -10,12 +10,6 @@ from rollcall.functions.registry_json import with_parsed_body
 from rollcall.operators.captures import KEY
 
 
-def parse_responses(api_captures: DataFrame) -> DataFrame:
-    """One row per distinct capture_id with its readability flags and licence list."""
-    distinct = api_captures.select("capture_id", "body").dropDuplicates(["capture_id"])
-    return with_parsed_body(distinct).drop("body")
-
-
 def extract_html_tables(page_captures: DataFrame) -> DataFrame:
     """One row per distinct capture_id with the results area's flags and licence list."""
     return with_parsed_page(page_captures.select("capture_id", "html")).drop("html").dropDuplicates(["capture_id"])
@@ -73,7 +67,7 @@ QUARANTINE = ["capture_id", *KEY, "captured_at", "http_status", "body"]
 def read_answers(api_captures: DataFrame) -> DataFrame:
     """Each distinct capture with its flags and licences; only unreadable ones keep their body.
 
-    Written once, it serves both ``parse_responses`` and ``unreadable_captures``.
+    Written once, it serves both the parsed answers and the quarantine.
     """
     distinct = api_captures.select(*QUARANTINE).dropDuplicates(["capture_id"])
     return with_parsed_body(distinct).withColumn("body", F.when(F.col("unreadable"), F.col("body")))
