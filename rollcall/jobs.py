@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.registry_json import PARSED_COLUMNS
 from rollcall.functions.validate import dob_ok, id_ok
 from rollcall.operators import profiling
+from rollcall.operators.answer_schema import response_schema_changes as _response_schema_changes
 from rollcall.operators.captures import current_pages as _current_pages
 from rollcall.operators.captures import current_responses as _current_responses
 from rollcall.operators.eligibility import match_eligible as _match_eligible
@@ -27,7 +28,7 @@ from rollcall.operators.registry import QUARANTINE, read_answers, with_parsed_bo
 from rollcall.operators.repairs import repair_roster_keys as _repair_roster_keys
 from rollcall.operators.shards import assign_shards as _assign_shards
 from rollcall.operators.shards import shard_manifest as _shard_manifest
-from rollcall.plans import history, monthly, reports, verify
+from rollcall.plans import anonymous, erasure, history, monthly, reports, verify
 from rollcall.session import configure, job_dir
 from rollcall.sources import exports, extracts, protect
 from rollcall.sources.sinks import write_table
@@ -334,3 +335,19 @@ def extract_differences(spark: SparkSession, root: str, old: dt.date = RUN_DATES
         rows = exports.read_roster_csv(lines.filter(F.col("file").contains(f"/{day.isoformat()}/"))).rows
         extracts.store_extract(rows.drop("file", "line_no").dropna(subset=["row_no"]).dropDuplicates(["row_no"]), f"{out}/{day.isoformat()}")
     return extracts.extract_differences(spark, f"{out}/{old.isoformat()}", f"{out}/{new.isoformat()}")
+
+
+def anonymous_report(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Check outcomes by groups of at least ``k`` drivers, for a report that can be shared."""
+    return anonymous.anonymous_report(verify_json(spark, root), job_dir(spark, "anonymous", root), k)
+
+
+def response_schema_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The members and types seen in the registry's JSON answers, with when they were first and last seen."""
+    return _response_schema_changes(load_table(spark, root, "api_captures"), job_dir(spark, "answer_schema", root))
+
+
+def erase_departed_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """What is stored about drivers who have left the roster; the data without it is written to the work folder."""
+    tables = (load_table(spark, root, name) for name in ("drivers", "api_captures", "page_captures", "export_lines"))
+    return erasure.erase_departed_drivers(*tables, job_dir(spark, "erasure", root))
