@@ -17,6 +17,8 @@ from rollcall.llm.store import small_batches
 HITS = "doc_id long, item_id long, distance int, start long, end long"
 #: Items of fewer characters must be held unchanged and as whole words, as parts and variants of them are in ordinary prose.
 SHORT = 40
+#: Characters of the small parts that tell apart items which share a phrase.
+PART = 5
 #: Unicode's word boundaries, which scripts without spaces have too.
 _BOUNDARY = regex.compile(r"(?w)\b")
 
@@ -79,6 +81,17 @@ def _between_words(text: str, at: int) -> bool:
     return at in (0, len(text)) or _BOUNDARY.match(text, at) is not None or " " in text[at - 1 : at + 1]
 
 
+def _may_match(item: str, text: str, start: int, errors: int) -> bool:
+    """Whether the item can be in ``text`` from about ``start`` on: each small part that is missing near its place takes an error of its own."""
+    missing = 0
+    for at in range(start, start + len(item), PART):
+        part = item[at - start : at - start + PART]
+        missing += text.find(part, max(0, at - errors), max(0, at + len(part) + errors)) < 0
+        if missing > errors:
+            return False
+    return True
+
+
 def matches(items: tuple[tuple[int, str], ...], text: str) -> list[tuple[int, int, int, int]]:
     """(item_id, distance, start, end) of each item's best match within its budget; ``text`` and items are plain."""
     starts: dict[int, set[int]] = {}
@@ -96,6 +109,8 @@ def matches(items: tuple[tuple[int, str], ...], text: str) -> list[tuple[int, in
         for guess in sorted(guesses):
             if done is not None and guess - done <= errors:  # within the window that was just compared
                 continue
+            if not _may_match(item, text, guess, errors):
+                continue
             done = guess
             low = max(0, guess - errors)
             distance, end = nearest(item, text[low : guess + len(item) + 2 * errors])

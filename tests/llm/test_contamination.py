@@ -2,6 +2,7 @@
 
 import random
 
+from rollcall.llm import contamination
 from rollcall.llm.contamination import budget, find_leaks, nearest, plain, split
 from rollcall.llm.jobs import benchmark_leaks
 from rollcall.sources.tables import read_table
@@ -73,3 +74,18 @@ def test_short_items(spark):
     benchmark, docs = (spark.createDataFrame(list(enumerate(x)), f"{name} long, text string") for x, name in ((items, "item_id"), (texts, "doc_id")))
     got = sorted(tuple(r) for r in find_leaks(docs, benchmark).collect())
     assert got == [(0, 0, 0, 3, 15), (1, 1, 0, 4, 21), (5, 2, 0, 0, 1), (6, 3, 0, 3, 6)]
+
+
+def test_items_with_one_stem(monkeypatch):
+    """Thousands of items begin alike: a document with that phrase is compared only with those that it may hold."""
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("aeinrst") for _ in range(6))
+    stem = "which of the following statements about the text is true: "
+    items = tuple((i, stem + " ".join(word() for _ in range(12))) for i in range(2000))
+    compared = []
+    monkeypatch.setattr(contamination, "nearest", lambda item, text: compared.append(item) or nearest(item, text))
+    texts = [f"{word()} {stem}{word()} and more", f"{word()} {changed(rng, items[7][1], 3)} {word()}", items[9][1][4:], f"{stem}{stem}{items[3][1]}"]
+    for text in texts:
+        got = {(i, d) for i, d, _, _ in contamination.matches(items, text)}
+        assert got == {(i, d) for i, item in items[:20] if (d := distance(item, text)) <= budget(len(item))}
+    assert len(compared) < 20
