@@ -35,12 +35,21 @@ def codebook(points: np.ndarray, size: int, rounds: int = 12) -> np.ndarray:
     return centres
 
 
-def crossings(half: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each vector's nearest codeword, and how far it must move before each other one is nearer."""
-    far = np.sum(centres**2, 1) - 2 * half @ centres.T
+def borders(half: np.ndarray, centres: np.ndarray, limit: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each vector's codewords in order of how far it must move before they are the nearest, as far as ``limit``.
+
+    Returns the codewords and squared distances of all vectors in one row,
+    where each vector's begin (the number of all last), and its nearest one.
+    """
+    length = np.sum(centres**2, 1)
+    far = length - 2 * half @ centres.T
     nearest = far.argmin(1)
-    apart = np.sqrt(np.maximum(np.sum((centres[nearest][:, None] - centres) ** 2, 2), 1e-30))
-    return nearest, (far - far[np.arange(len(half)), nearest][:, None]) / (2 * apart)
+    apart = np.maximum(length[nearest][:, None] + length - 2 * centres[nearest] @ centres.T, 1e-30)
+    moved = (far - far[np.arange(len(half)), nearest][:, None]) ** 2 / (4 * apart)
+    moved[np.arange(len(half)), nearest] = 0
+    row, word = np.nonzero(moved <= limit)
+    order = np.lexsort((moved[row, word], row))
+    return word[order], moved[row, word][order], np.searchsorted(row, np.arange(len(half) + 1)), nearest
 
 
 def visits(vectors: np.ndarray, books: tuple[np.ndarray, np.ndarray], cosine: float, spread: float = 4.5) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -50,16 +59,30 @@ def visits(vectors: np.ndarray, books: tuple[np.ndarray, np.ndarray], cosine: fl
     of its own that distance shows as its share of one axis. Cells are taken
     in order of the squared distances to both their borders, summed, until
     ``spread`` such shares are passed; over nine in ten thousand links lie
-    beyond with a spread of 3, and hardly any with 4.5.
+    beyond with a spread of 3, and hardly any with 4.5. Each codeword of the
+    first half goes on to the next nearest one of the second half while that
+    is in reach, so no more of the grid is looked at than is visited.
     """
     width = vectors.shape[1]
-    (one, a), (two, b) = (crossings(h, c) for h, c in zip((vectors[:, : width // 2], vectors[:, width // 2 :]), books))
     limit = spread**2 * (2 - 2 * cosine) / width
-    row, i, j = np.nonzero(a[:, :, None] ** 2 + b[:, None, :] ** 2 <= limit)
-    return row, i * len(books[1]) + j, (i == one[row]) & (j == two[row])
+    (one, near, first, home), (two, onward, second, other) = (borders(h, c, limit) for h, c in zip((vectors[:, : width // 2], vectors[:, width // 2 :]), books))
+    row = np.repeat(np.arange(len(vectors)), np.diff(first))
+    at, found = second[row], []
+    while len(row):
+        found.append((row, one * len(books[1]) + two[at], (one == home[row]) & (two[at] == other[row])))
+        at = at + 1
+        more = at < second[row + 1]
+        more[more] = near[more] + onward[at[more]] <= limit
+        row, one, near, at = row[more], one[more], near[more], at[more]
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def codewords(total: int, per_cell: int, least: int = 16) -> int:
+    """Codewords per half that give ``total`` vectors a grid with ``per_cell`` vectors a cell, ``least`` for few vectors."""
+    return max(least, round((total / per_cell) ** 0.5))
 
 
-def link_vectors(vectors: DataFrame, cosine: float = 0.98, codewords: int = 16, rows: int = 20_000) -> DataFrame:
+def link_vectors(vectors: DataFrame, cosine: float = 0.98, per_cell: int = 2000, rows: int = 20_000) -> DataFrame:
     """vec_id, n_links and component_id for every row of ``vectors`` (vec_id, embedding, label).
 
     Vectors of one label are linked if their cosine, in double precision, is
@@ -69,9 +92,10 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.98, codewords: int = 16,
     label, are linked with nothing. Vectors of different lengths are never
     compared. Copies are reduced to one vector with a count first.
 
-    The codebooks are fitted on the driver to about ``rows`` vectors, picked
-    by hash; every vector is indexed. Cells with many vectors are compared
-    in blocks.
+    The grid grows with the vectors, to about ``per_cell`` a cell. Its
+    codebooks are fitted on the driver to about ``rows`` vectors, or 20 per
+    codeword if that is more, picked by hash; every vector is indexed. Cells
+    with many vectors are compared in blocks.
     """
     values = F.col("embedding").cast("array<double>")
     sound = F.col("label").isNotNull() & (F.size(values) > 0) & F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(values, lambda x: x != 0)
@@ -83,9 +107,10 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.98, codewords: int = 16,
         found = None
         for width, total in sorted((r["width"], r["count"]) for r in kinds.groupBy("width").count().collect()):
             part = kinds.filter(F.col("width") == width)
-            sample = part.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(min(1.0, rows / total) * 1_000_000) + 1)
+            size = codewords(total, per_cell)
+            sample = part.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_000_000)) <= int(min(1.0, max(rows, 20 * size) / total) * 1_000_000_000))
             points = unit(np.array([r["vector"] for r in sample.select("vector").collect()] or [[1.0] * width]))
-            books = codebook(points[:, : width // 2], codewords), codebook(points[:, width // 2 :], codewords)
+            books = codebook(points[:, : width // 2], size), codebook(points[:, width // 2 :], size)
             labelled = small_batches(part.select(F.xxhash64("label").alias("label"), "id", "n", "vector"))
             placed = labelled.mapInArrow(_place(books, cosine), "label long, cell int, id long, n long, home boolean, vector array<double>")
             met = in_blocks(placed, ["label", "cell"], "id", F.lit(1), 2048).select("label", "cell", "lo", "hi", "block", "id", "n", "home", "vector")

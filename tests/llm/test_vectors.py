@@ -5,7 +5,7 @@ import os
 import numpy as np
 
 from rollcall.llm.jobs import near_duplicate_vectors
-from rollcall.llm.vectors import link_vectors
+from rollcall.llm.vectors import codebook, codewords, link_vectors, unit, visits
 from rollcall.sources.tables import read_table
 
 
@@ -56,7 +56,6 @@ def test_odd_rows(spark):
 def test_recall_on_clusters(spark):
     """Thousands of near copies with cosines of 0.98 to 0.999 in clustered vectors: at least nine in ten links are found, and no others."""
     rng, width = np.random.default_rng(4), 64
-    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
     topics = rng.normal(size=(20, width))
     first = unit(topics[rng.integers(20, size=2000)] + 0.7 * rng.normal(size=(2000, width)))
     aside = rng.normal(size=first.shape)
@@ -64,6 +63,40 @@ def test_recall_on_clusters(spark):
     cosine = rng.uniform(0.98, 0.999, (2000, 1))
     copies = cosine * first + np.sqrt(1 - cosine**2) * aside
     rows = [(i, x.tolist(), 1) for i, x in enumerate(np.concatenate([first, copies]))]
-    want, found = brute(rows), got(link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")))
-    assert all(found[i][0] <= n for i, (n, _) in want.items())
-    assert sum(n for n, _ in found.values()) >= 0.9 * sum(n for n, _ in want.values()) >= 0.9 * 3900
+    want, df = brute(rows), spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    for per_cell in (2000, 2):  # a grid of 16 by 16 cells, and one of 45 by 45
+        found = got(link_vectors(df, per_cell=per_cell))
+        assert all(found[i][0] <= n for i, (n, _) in want.items())
+        assert sum(n for n, _ in found.values()) >= 0.9 * sum(n for n, _ in want.values()) >= 0.9 * 3900
+
+
+def grid(rng, n, per_cell=30):
+    topics = np.random.default_rng(1).normal(size=(400, 64))
+    vectors = unit(topics[rng.integers(400, size=n)] + 0.7 * rng.normal(size=(n, 64)))
+    size = codewords(n, per_cell)
+    return vectors, (codebook(vectors[:8000, :32], size), codebook(vectors[:8000, 32:], size))
+
+
+def test_visited_cells():
+    """Visits are the cells whose summed squared distances to both borders are in reach, looked up in the whole grid."""
+    vectors, books = grid(np.random.default_rng(2), 500)
+    reach, want = 4.5**2 * 0.04 / 64, set()
+    for row, vector in enumerate(vectors):
+        moved, home = [], []
+        for half, centres in zip((vector[:32], vector[32:]), books):
+            far = np.linalg.norm(centres - half, axis=1) ** 2
+            home.append(far.argmin())
+            apart = np.linalg.norm(centres - centres[home[-1]], axis=1)
+            moved.append(np.divide(far - far.min(), 2 * apart, out=np.zeros_like(far), where=apart > 0) ** 2)
+        want |= {(row, i * len(books[1]) + j, [i, j] == home) for i, j in np.argwhere(moved[0][:, None] + moved[1] <= reach)}
+    assert set(zip(*(x.tolist() for x in visits(vectors, books, 0.98)))) == want
+
+
+def test_grid_grows():
+    """Four times the vectors take far less than four times the comparisons for each."""
+    per_vector = []
+    for n in (8000, 32000):
+        vectors, books = grid(np.random.default_rng(3), n)
+        _, cell, home = visits(vectors, books, 0.98)
+        per_vector.append(np.bincount(cell[home], minlength=cell.max() + 1)[cell].sum() / n)
+    assert per_vector[1] < 1.6 * per_vector[0]
