@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,47 @@ def in_blocks(df: DataFrame, key: list[str], row: str, size: Column, most: int)
     return dealt.drop("_parts", "_other").repartition(*key, "lo", "hi").sortWithinPartitions(*key, "lo", "hi")
 
 
+def connected(df: DataFrame, key: list[str], row: str, size: Column, most: int, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Components of the links that ``compare`` finds between rows of ``df`` that share ``key``.
+
+    ``compare`` takes the rows sorted by key, lo and hi and returns links (a,
+    b) that connect what is linked within each such block. Groups whose
+    ``size`` sums to more than ``most`` are dealt into parts, and one row of
+    the group is a member of all of them. That mostly connects the group, with each
+    row moved once. Only rows that are still apart from the largest
+    component then meet all others. Pairs within that component are never
+    looked for, as they would connect nothing new.
+    """
+
+    def linked(dealt: DataFrame) -> DataFrame:
+        sorted_blocks = dealt.select(*df.columns, "lo", "hi").repartition(*key, "lo", "hi").sortWithinPartitions(*key, "lo", "hi")
+        return saved(compare(sorted_blocks), "block_links")
+
+    def dealt_into(parts: str) -> Column:
+        return F.pmod(F.xxhash64(row), parts).cast("int")
+
+    sizes = df.groupBy(*key).agg(F.ceil(F.sum(size) / most).cast("int").alias("_parts"), F.min(F.xxhash64(row)).alias("_shared"))
+    large = saved(sizes.filter("_parts > 1"), "large_groups")
+    parts = F.when(F.xxhash64(row) == F.col("_shared"), F.sequence(F.lit(0), F.col("_parts") - 1)).otherwise(F.array(F.coalesce(dealt_into("_parts"), F.lit(0))))
+    found = linked(df.join(large, key, "left").withColumn("lo", F.explode(parts)).withColumn("hi", F.col("lo")))
+    known = components(found)
+    if large.isEmpty():
+        return known
+
+    placed = df.join(large.select(*key), key).join(known.select(F.col("id").alias(row), F.col("component").alias("_own")), row, "left").withColumn("_own", F.coalesce("_own", row))
+    shares = placed.groupBy(*key, "_own").agg(F.sum(size).alias("_size"))
+    pieces = lambda total: F.ceil(2 * total / most).cast("int")
+    split = shares.groupBy(*key).agg(
+        F.max_by("_own", F.struct("_size", "_own")).alias("_main"), pieces(F.sum("_size") - F.max("_size")).alias("_few"), pieces(F.max("_size")).alias("_many")
+    )
+    apart = placed.join(saved(split.filter("_few > 0"), "groups_apart"), key)
+    outside = F.col("_own") != F.col("_main")
+    block = F.when(outside, dealt_into("_few")).otherwise(F.col("_few") + dealt_into("_many"))
+    others = F.sequence(F.lit(0), F.col("_few") - 1 + F.when(outside, F.col("_many")).otherwise(0))
+    met = apart.withColumn("_block", block).withColumn("_other", F.explode(others)).withColumns({"lo": F.least("_block", "_other"), "hi": F.greatest("_block", "_other")})
+    return components(found.unionAll(linked(met)))
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Tables of whole groups with the rows at which the groups begin, and the number of rows last.
 

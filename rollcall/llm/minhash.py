@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.groups import Forest, components, fixed, in_blocks, whole_groups
+from rollcall.llm.groups import Forest, connected, fixed, whole_groups
 from rollcall.llm.store import passing_tables, saved, small_batches
 from rollcall.llm.text import grams, hashes, mixed, slices, utf8, words
 
@@ -77,7 +77,8 @@ def link_near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> D
     leave pairs of an estimate within 4 standard errors of the threshold;
     what these connect is a group. Within a group, again in blocks, full
     sets confirm each link that could still connect two parts. No step lists
-    the pairs of a group.
+    the pairs of a group, and large groups are compared only where they are
+    still apart.
     """
     with passing_tables(docs.sparkSession):
         measured = saved(small_batches(docs.select(F.col("doc_id").cast("long"), "text")).mapInArrow(_measure(size), "doc_id long, n_shingles long, digest binary, keys array<long>, bits binary"), "signatures", keep=True)
@@ -89,12 +90,12 @@ def link_near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> D
         meeting = saved(banded.join(shared, "key"), "band_members").join(kinds.select("doc_id", "bits"), "doc_id")
         share = percent / 100
         cutoff = share - 4 * (share * (1 - share) / PERMUTATIONS / (1 - 2.0**-BITS)) ** 0.5
-        near = in_blocks(meeting, ["key"], "doc_id", F.lit(1), 2048).select("key", "lo", "hi", "doc_id", "bits")
-        groups = components(near.mapInArrow(_candidates(cutoff), "a long, b long"))
+        near = lambda blocks: blocks.select("key", "lo", "hi", "doc_id", "bits").mapInArrow(_candidates(cutoff), "a long, b long")
+        groups = connected(meeting, ["key"], "doc_id", F.lit(1), 2048, near)
 
         texts = saved(docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(groups, "id"), "candidate_texts")
-        full = in_blocks(texts, ["component"], "id", F.greatest(F.octet_length("text"), F.lit(4096)), 4_000_000).select("component", "lo", "hi", "id", "text")
-        links = components(small_batches(full).mapInArrow(_confirm(percent, size), "a long, b long"))
+        full = lambda blocks: small_batches(blocks.select("component", "lo", "hi", "id", "text")).mapInArrow(_confirm(percent, size), "a long, b long")
+        links = connected(texts, ["component"], "id", F.greatest(F.octet_length("text"), F.lit(4096)), 4_000_000, full)
 
         named = saved(kinds.select("digest", F.col("doc_id").alias("id")).join(links, "id", "left").select("digest", F.coalesce("component", "id").alias("component")), "set_components", keep=True)
     return measured.join(named, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
