@@ -60,12 +60,18 @@ def connected(df: DataFrame, key: list[str], row: str, size: Column, most: int,
     split = shares.groupBy(*key).agg(
         F.max_by("_own", F.struct("_size", "_own")).alias("_main"), pieces(F.sum("_size") - F.max("_size")).alias("_few"), pieces(F.max("_size")).alias("_many")
     )
-    apart = placed.join(saved(split.filter("_few > 0"), "groups_apart"), key)
+    open_groups = saved(split.filter("_few > 0"), "groups_apart")
+    if open_groups.isEmpty():
+        return known
+    apart = placed.join(open_groups, key)
     outside = F.col("_own") != F.col("_main")
     block = F.when(outside, dealt_into("_few")).otherwise(F.col("_few") + dealt_into("_many"))
     others = F.sequence(F.lit(0), F.col("_few") - 1 + F.when(outside, F.col("_many")).otherwise(0))
     met = apart.withColumn("_block", block).withColumn("_other", F.explode(others)).withColumns({"lo": F.least("_block", "_other"), "hi": F.greatest("_block", "_other")})
-    return components(found.unionAll(linked(met)))
+    # rows go by the name of their component here, so what is found are links between components
+    merged = components(linked(met.withColumn(row, F.col("_own"))))
+    renamed = known.join(merged.select(F.col("id").alias("component"), F.col("component").alias("_merged")), "component", "left")
+    return renamed.select("id", F.coalesce("_merged", "component").alias("component")).unionAll(merged.join(known, "id", "left_anti"))
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[pa.Table, np.ndarray]]:
