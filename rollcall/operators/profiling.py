@@ -111,11 +111,17 @@ def approx_capture_delay_quantiles(api_captures: DataFrame, accuracy: int = 10_0
 
 
 def approx_distinct_captured_keys(api_captures: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per UTC capture day: exact distinct captures and approximate distinct keys."""
-    return api_captures.groupBy(utc_date(F.col("captured_at")).alias("day")).agg(
-        F.countDistinct("capture_id").alias("n_captures"),
-        F.approx_count_distinct(F.struct(*KEY), rsd).cast("double").alias("approx_keys"),
+    """Per UTC capture day: exact distinct captures and approximate distinct keys.
+
+    Aggregated apart and joined by day: beside a distinct count, Spark would
+    hold one sketch per capture instead of one per day.
+    """
+    day = utc_date(F.col("captured_at"))
+    counts = api_captures.groupBy(day.alias("day")).agg(F.countDistinct("capture_id").alias("n_captures"))
+    keys = api_captures.groupBy(day.alias("_day")).agg(
+        F.approx_count_distinct(F.struct(*KEY), rsd).cast("double").alias("approx_keys")
     )
+    return counts.join(keys, F.col("day").eqNullSafe(F.col("_day"))).drop("_day")
 
 
 def licence_status_counts(exploded: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from rollcall import jobs
-from rollcall.operators.profiling import utc_date
+from rollcall.operators.profiling import approx_distinct_captured_keys, utc_date
 
 
 def test_approx_distinct_ids_by_remark(spark, sf001):
@@ -31,6 +31,19 @@ def test_approx_distinct_captured_keys(spark, sf001):
         assert abs(got[d][1] - keys) <= 0.05 * keys
 
 
+def test_captured_keys_are_sketched_per_day_not_per_capture(spark):
+    # made-up captures: a copy, one key asked twice, one capture without a time
+    rows = [(1, "A", "x", 0), (1, "A", "x", 0), (2, "A", "x", 5), (3, "B", "x", 86_400), (4, "B", "y", 86_401), (5, "C", "x", None)]
+    captures = spark.createDataFrame(rows, "capture_id long, nric string, birth string, s long").withColumn("captured_at", F.timestamp_seconds("s"))
+    daily = approx_distinct_captured_keys(captures)
+    assert {(str(r["day"]), r["n_captures"], r["approx_keys"]) for r in daily.collect()} == {("1970-01-01", 2, 1.0), ("1970-01-02", 2, 2.0), ("None", 1, 1.0)}
+    plan = daily._jdf.queryExecution().executedPlan().toString().splitlines()
+    sketches = [line for line in plan if "approx_count_distinct" in line and "keys=[" in line]
+    assert sketches
+    for line in sketches:
+        assert "capture_id" not in line.split("keys=[")[1].split("]")[0]
+
+
 def test_approx_capture_delay_quantiles(spark, sf001):
     caps = jobs.load_table(spark, sf001, "api_captures").dropDuplicates(["capture_id"])
     delays = caps.select(
